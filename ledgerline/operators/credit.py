@@ -273,8 +273,10 @@ def running_disbursed(disbursals: DataFrame) -> DataFrame:
                      cents_to_usd("amount").alias("amount_usd")))
     daily = loans.groupBy("facility_id", "effective").agg(F.sum("amount_usd").alias("_day_usd"))
     w = Window.partitionBy("facility_id").orderBy(F.col("effective").asc_nulls_first())
-    daily = daily.withColumn("running_usd", F.sum("_day_usd").over(w).cast(USD)).drop("_day_usd")
-    return loans.join(daily, ["facility_id", "effective"], "left").select(
+    daily = daily.select(F.col("facility_id").alias("_f"), F.col("effective").alias("_e"),
+                         F.sum("_day_usd").over(w).cast(USD).alias("running_usd"))
+    on = F.col("facility_id").eqNullSafe(F.col("_f")) & F.col("effective").eqNullSafe(F.col("_e"))
+    return loans.join(daily, on, "left").select(
         "disbursal_id", "facility_id", "effective", "amount_usd", "running_usd")
 
 

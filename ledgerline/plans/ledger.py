@@ -164,3 +164,108 @@ def current_load_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance snapshots from loads at or after the ledger's initialization load."""
     from ledgerline.operators.loads import current_load_only as keep_current
     return keep_current(read_raw(spark, data_dir, "balance_history"), _members(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their names (UTC session).
+# The closure enumerates every route with a recursive walk and keeps the best one, which is
+# independent of the level-by-level plan above; statement layouts are read from the bundled files.
+
+LEDGER_EDGES_SQL = """
+SELECT DISTINCT account_set_id, member_id, member_type
+FROM ledger_members WHERE account_set_id IS NOT NULL AND member_id IS NOT NULL
+"""
+
+HIERARCHY_CLOSURE_SQL = f"""
+WITH RECURSIVE e AS ({LEDGER_EDGES_SQL}),
+walk(ancestor_set_id, member_id, member_type, path) AS (
+  SELECT account_set_id, member_id, member_type, [account_set_id] FROM e
+  UNION ALL
+  SELECT w.ancestor_set_id, e.member_id, e.member_type, list_append(w.path, e.account_set_id)
+  FROM walk w JOIN e ON e.account_set_id = w.member_id
+  WHERE NOT list_contains(w.path, w.member_id))
+SELECT ancestor_set_id, member_id, member_type, path, CAST(len(path) AS INTEGER) AS depth
+FROM walk
+QUALIFY row_number() OVER (PARTITION BY ancestor_set_id, member_id, member_type
+                           ORDER BY len(path) DESC, path DESC) = 1
+"""
+
+_SET_NAMES = """
+names AS (SELECT member_id AS set_id, min(member_name) AS name FROM ledger_members
+          WHERE member_type = 'AccountSet' AND member_name IS NOT NULL GROUP BY 1)
+"""
+
+HIERARCHY_PATHS_SQL = f"""
+WITH c AS ({HIERARCHY_CLOSURE_SQL}), {_SET_NAMES},
+steps AS (SELECT ancestor_set_id, member_id, member_type, unnest(path) AS set_id,
+                 generate_subscripts(path, 1) AS pos FROM c)
+SELECT s.ancestor_set_id, s.member_id, s.member_type, string_agg(n.name, ':' ORDER BY s.pos) AS path_names
+FROM steps s JOIN names n USING (set_id)
+GROUP BY 1, 2, 3
+"""
+
+ACCOUNT_BALANCES_SQL = """
+WITH v AS (SELECT *, CASE WHEN json_valid("values") THEN CAST("values" AS JSON) END AS j FROM balance_history),
+x AS (SELECT j ->> '$.account_id' AS account_id, j ->> '$.currency' AS currency,
+             CAST(j ->> '$.settled.dr_balance' AS DECIMAL(28,8)) AS dr_balance,
+             CAST(j ->> '$.settled.cr_balance' AS DECIMAL(28,8)) AS cr_balance,
+             version, recorded_at, _row_id
+      FROM v WHERE j ->> '$.account_id' IS NOT NULL)
+SELECT account_id, currency, dr_balance, cr_balance, version, recorded_at FROM x
+QUALIFY row_number() OVER (PARTITION BY account_id, currency ORDER BY recorded_at DESC, version DESC, _row_id DESC) = 1
+"""
+
+MEMBER_BALANCES_SQL = f"""
+WITH c AS ({HIERARCHY_CLOSURE_SQL}),
+b AS ({ACCOUNT_BALANCES_SQL}),
+sides AS (SELECT member_id AS account_id, min(normal_balance_type) AS normal_balance_type
+          FROM ledger_members WHERE normal_balance_type IS NOT NULL GROUP BY 1)
+SELECT c.ancestor_set_id, c.member_id AS account_id, s.normal_balance_type,
+       CAST(COALESCE(CASE WHEN s.normal_balance_type = 'credit' THEN b.cr_balance - b.dr_balance
+                          WHEN s.normal_balance_type = 'debit' THEN b.dr_balance - b.cr_balance
+                          ELSE 0 END, 0) AS DECIMAL(28,8)) AS balance
+FROM c LEFT JOIN sides s ON s.account_id = c.member_id
+LEFT JOIN b ON b.account_id = c.member_id AND b.currency = 'USD'
+WHERE c.member_type = 'Account'
+"""
+
+CHART_BALANCES_SQL = f"""
+WITH mb AS ({MEMBER_BALANCES_SQL}),
+coded AS (SELECT member_id AS set_id, min(member_code) AS code, min(member_name) AS name FROM ledger_members
+          WHERE member_type = 'AccountSet' AND member_code IS NOT NULL GROUP BY 1),
+sums AS (SELECT ancestor_set_id AS set_id, sum(balance) AS s FROM mb GROUP BY 1)
+SELECT coded.set_id, code, name, CAST(COALESCE(s, 0) AS DECIMAL(28,8)) AS balance
+FROM coded LEFT JOIN sums USING (set_id)
+"""
+
+TRIAL_BALANCE_SQL = f"""
+WITH cb AS ({CHART_BALANCES_SQL})
+SELECT set_id, right(code, 10) AS code_10,
+       upper(left(regexp_replace(name, '[&<>"]', '_', 'g'), 80)) AS name_80, balance
+FROM cb
+"""
+
+STATEMENT_LINES_SQL = f"""
+WITH cb AS ({CHART_BALANCES_SQL}),
+lines AS (SELECT order_by AS line_no, CAST(source_account_codes AS VARCHAR[]) AS codes
+          FROM read_csv('{seeds.SEED_DIR}/balance_sheet_lines.csv', header = true, all_varchar = true,
+                        quote = '"', escape = '"')),
+codes AS (SELECT DISTINCT line_no, unnest(codes) AS code FROM lines),
+per_code AS (SELECT code, sum(balance) AS b FROM cb GROUP BY code),
+totals AS (SELECT line_no, sum(b) AS t FROM codes JOIN per_code USING (code) GROUP BY line_no)
+SELECT CAST(l.line_no AS INTEGER) AS line_no, CAST(COALESCE(t.t, 0) AS DECIMAL(28,8)) AS total
+FROM lines l LEFT JOIN totals t USING (line_no)
+"""
+
+LIQUIDITY_RESERVE_SQL = f"""
+WITH cb AS ({CHART_BALANCES_SQL}),
+lines AS (SELECT CAST(order_by AS INTEGER) AS line_no, CAST(sum_account_codes AS VARCHAR[]) AS add_codes,
+                 CAST(diff_account_codes AS VARCHAR[]) AS sub_codes
+          FROM read_csv('{seeds.SEED_DIR}/liquidity_lines.csv', header = true, all_varchar = true,
+                        quote = '"', escape = '"')),
+terms AS (SELECT line_no, unnest(add_codes) AS code FROM lines
+          UNION ALL SELECT line_no, unnest(sub_codes) FROM lines),
+per_code AS (SELECT code, sum(balance) AS b FROM cb GROUP BY code)
+SELECT line_no, count(*) AS term_count, CAST(sum(COALESCE(b, 0)) AS DECIMAL(28,8)) AS total
+FROM terms LEFT JOIN per_code USING (code)
+GROUP BY line_no
+"""
