@@ -79,6 +79,28 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+# Further questionnaire answers used by the regulatory customer files: (output column, item key).
+PROFILE_FIELDS: tuple[tuple[str, str], ...] = (
+    ("relationship_to_bank", "relationshipToBank"),
+    ("economic_activity", "economicActivity"),
+    ("municipality", "municipality"),
+    ("source_of_funds", "sourceOfFunds"),
+    ("marital_status", "maritalStatus"),
+)
+
+
+def customer_profile(applicants: DataFrame) -> DataFrame:
+    """The flattened document plus passport number and the further answers the filings use."""
+    docs = kyc_latest_documents(applicants)
+    flat = flatten_documents(docs)
+    items = (F.get(js.parse("content", js.KYC_CONTENT).getField("questionnaires"), 0)
+             .getField("sections").getField("personalInformation").getField("items"))
+    extra = docs.select("customer_id", *[F.element_at(items, F.lit(k)).getField("value").alias(n)
+                                         for n, k in PROFILE_FIELDS])
+    return (flat.join(extra, "customer_id", "left")
+            .withColumn("passport_number", F.get(F.col("id_docs"), 0).getField("number")))
+
+
 def kyc_flatten(applicants: DataFrame) -> DataFrame:
     return flatten_documents(kyc_latest_documents(applicants))
 
