@@ -46,6 +46,13 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """True when a path or glob pattern matches at least one file or folder."""
+    fs, p, _ = _hadoop_fs(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def publish(spark: SparkSession, df: DataFrame, name: str, schema_dir: str | None = None,
             mode: str = "overwrite") -> str:
     """Publish ``df`` as table ``name`` under ``schema_dir``; returns the folder now current.
