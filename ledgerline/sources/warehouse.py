@@ -25,7 +25,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p, _ = _hadoop_fs(spark, path)
     out = fs.create(p, True)
     try:
@@ -34,7 +34,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p, jvm = _hadoop_fs(spark, path)
     if not fs.exists(p):
         return None
@@ -64,20 +64,20 @@ def publish(spark: SparkSession, df: DataFrame, name: str, schema_dir: str | Non
     table_dir = f"{schema_dir}/{name}"
     version_dir = f"{table_dir}/v-{uuid.uuid4().hex}"
     if mode == "append":
-        previous = _read_text(spark, f"{table_dir}/{_POINTER}")
+        previous = read_text(spark, f"{table_dir}/{_POINTER}")
         df.write.mode("errorifexists").parquet(version_dir)
         paths = (previous.split("|") if previous else []) + [version_dir]
-        _write_text(spark, f"{table_dir}/{_POINTER}", "|".join(paths))
+        write_text(spark, f"{table_dir}/{_POINTER}", "|".join(paths))
     else:
         df.write.mode("errorifexists").parquet(version_dir)
-        _write_text(spark, f"{table_dir}/{_POINTER}", version_dir)
+        write_text(spark, f"{table_dir}/{_POINTER}", version_dir)
     return version_dir
 
 
 def read_published(spark: SparkSession, name: str, schema_dir: str | None = None) -> DataFrame:
     """Read the current copy of a published table by name."""
     schema_dir = (schema_dir or f"{work_root(spark)}/warehouse").rstrip("/")
-    current = _read_text(spark, f"{schema_dir}/{name}/{_POINTER}")
+    current = read_text(spark, f"{schema_dir}/{name}/{_POINTER}")
     if current is None:
         raise FileNotFoundError(f"no published table {name} under {schema_dir}")
     return spark.read.parquet(*current.split("|"))
