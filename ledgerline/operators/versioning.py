@@ -22,8 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-NEWEST_FIRST = (F.col("version").desc_nulls_last(), F.col("modified_at").desc_nulls_last(),
-                F.col("_row_id").desc_nulls_last())
+
+def newest_first() -> list[Column]:
+    """Highest version first, then the later modified_at, then the larger _row_id."""
+    return [F.col("version").desc_nulls_last(), F.col("modified_at").desc_nulls_last(),
+            F.col("_row_id").desc_nulls_last()]
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -34,7 +37,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 def current_rows(df: DataFrame, key: str = "id") -> DataFrame:
     """Current state of each entity: highest version, ties to later modified_at then larger _row_id."""
-    return latest_per_key(df, [key], NEWEST_FIRST)
+    return latest_per_key(df, [key], newest_first())
 
 
 def top_version_rows(df: DataFrame, key: str = "id") -> DataFrame:
