@@ -137,15 +137,17 @@ def loan_book(facilities: DataFrame, disbursals: DataFrame, accruals: DataFrame,
                .join(posted_interest(accruals), "facility_id", "full")
                .join(collateral_updated, "facility_id", "full"))
 
-    totals = loans.groupBy("facility_id").agg(F.sum("disbursed_usd").alias("_facility_disbursed"))
-    step = (loans.join(totals, "facility_id")
-            .join(figures, "facility_id", "left")
-            .withColumn("share", try_ratio(F.col("disbursed_usd"), F.col("_facility_disbursed")))
+    # One facility aggregate gives both normalisers: the total disbursed and the
+    # total of disbursed x days (share x days summed over the facility, times the total).
+    step = (loans.join(figures, "facility_id", "left")
             .withColumn("_days", F.datediff(F.col("last_interest_payment"), F.col("effective")))
-            .withColumn("_weight", F.col("share") * F.col("_days")))
-    weights = step.groupBy("facility_id").agg(F.sum("_weight").alias("_facility_weight"))
-    step = (step.join(weights, "facility_id")
-            .withColumn("_interest_share", try_ratio(F.col("_weight"), F.col("_facility_weight"))))
+            .withColumn("_disbursed_days", F.col("disbursed_usd") * F.col("_days")))
+    totals = step.groupBy("facility_id").agg(F.sum("disbursed_usd").alias("_facility_disbursed"),
+                                             F.sum("_disbursed_days").alias("_facility_disbursed_days"))
+    step = (step.join(totals, "facility_id")
+            .withColumn("share", try_ratio(F.col("disbursed_usd"), F.col("_facility_disbursed")))
+            .withColumn("_interest_share", F.when(F.col("share").isNotNull(), try_ratio(
+                F.col("_disbursed_days"), F.col("_facility_disbursed_days")))))
 
     def zero_if_null(c: Column) -> Column:
         return F.coalesce(c, F.lit(0.0))

@@ -27,6 +27,9 @@ from ledgerline.operators.versioning import latest_per_key
 # A set-to-set closure larger than this is joined by shuffle instead of broadcast.
 BROADCAST_CLOSURE_ROWS = 2_000_000
 
+# Closure levels larger than this are checkpointed rather than kept in memory.
+CHECKPOINT_LEVEL_ROWS = 1_000_000
+
 
 class LedgerCycleError(ValueError):
     """The set-to-set membership graph contains a cycle."""
@@ -43,57 +46,70 @@ def _best(path: Column) -> Column:
     return F.struct(F.size(path).alias("depth"), path.alias("path"))
 
 
-def set_closure(edges: DataFrame, max_levels: int = 10_000) -> DataFrame:
-    """(ancestor, set, path) for every set reachable through set-to-set edges.
+def _materialize(df: DataFrame, large: bool) -> DataFrame:
+    """Checkpoint a large level to the shared checkpoint folder; keep a small one in memory."""
+    return df.checkpoint(eager=False) if large else df.cache()
+
+
+def set_closure(edges: DataFrame, max_levels: int = 10_000,
+                checkpoint_rows: int = CHECKPOINT_LEVEL_ROWS) -> tuple[DataFrame, int]:
+    """(ancestor, set, path) for every set reachable through set-to-set edges, and an upper bound of its size.
 
     Only inner nodes (members that hold members themselves) are walked.
     Each level extends the previous level's frontier by one edge and keeps
     the greatest path per (ancestor, set); the longest level wins in the
-    end. Each level is checkpointed to the shared checkpoint folder, which
-    bounds the plan and survives lost executors. A path that reaches its
-    own start raises ``LedgerCycleError``.
+    end. One job per level counts the frontier and looks for a path that
+    returns to its own node (a cycle raises ``LedgerCycleError``). Levels
+    larger than ``checkpoint_rows`` are checkpointed to the shared
+    checkpoint folder, which bounds the plan and survives lost executors;
+    smaller ones are kept in memory.
     """
     parents = edges.select(F.col("account_set_id").alias("_inner")).distinct()
     set_edges = (edges.join(parents, edges.member_id == parents._inner, "left_semi")
                  .select(F.col("account_set_id").alias("parent"), F.col("member_id").alias("child")))
-    set_edges = set_edges.checkpoint(eager=True)
-
+    n_edges = set_edges.count()
+    set_edges = _materialize(set_edges, n_edges > checkpoint_rows)
     frontier = set_edges.select(F.col("parent").alias("ancestor_set_id"), F.col("child").alias("node"),
                                 F.array(F.col("parent")).alias("path"))
-    frontier = frontier.checkpoint(eager=True)
-    levels = [frontier]
+    levels, total, size = [], 0, n_edges
     for _ in range(max_levels):
-        cyclic = frontier.filter(F.array_contains("path", F.col("node")))
-        if not cyclic.isEmpty():
-            sample = cyclic.select("node").first()[0]
-            raise LedgerCycleError(f"ledger set {sample} is its own ancestor")
-        step = (frontier.join(set_edges, frontier.node == set_edges.parent)
-                .select("ancestor_set_id", F.col("child").alias("node"),
-                        F.concat("path", F.array("parent")).alias("path"))
-                .groupBy("ancestor_set_id", "node").agg(F.max("path").alias("path")))
-        step = step.checkpoint(eager=True)
-        if step.isEmpty():
+        frontier = _materialize(frontier, size > checkpoint_rows)
+        stats = frontier.agg(F.count(F.lit(1)).alias("rows"),
+                             F.max(F.when(F.array_contains("path", F.col("node")), F.col("node"))).alias("cyclic")
+                             ).first()
+        if stats["cyclic"] is not None:
+            raise LedgerCycleError(f"ledger set {stats['cyclic']} is its own ancestor")
+        if stats["rows"] == 0:
             break
-        levels.append(step)
-        frontier = step
+        size = stats["rows"]
+        total += size
+        levels.append(frontier)
+        frontier = (frontier.join(set_edges, frontier.node == set_edges.parent)
+                    .select("ancestor_set_id", F.col("child").alias("node"),
+                            F.concat("path", F.array("parent")).alias("path"))
+                    .groupBy("ancestor_set_id", "node").agg(F.max("path").alias("path")))
     else:
         raise LedgerCycleError("ledger set graph deeper than the level limit")
+    if not levels:
+        return frontier.select("ancestor_set_id", F.col("node").alias("set_id"), "path"), 0
     union = levels[0]
     for lvl in levels[1:]:
         union = union.unionByName(lvl)
-    return (union.groupBy("ancestor_set_id", "node").agg(F.max(_best(F.col("path"))).alias("_b"))
-            .select("ancestor_set_id", F.col("node").alias("set_id"), F.col("_b.path").alias("path")))
+    closure = (union.groupBy("ancestor_set_id", "node").agg(F.max(_best(F.col("path"))).alias("_b"))
+               .select("ancestor_set_id", F.col("node").alias("set_id"), F.col("_b.path").alias("path")))
+    return closure, total
 
 
 def hierarchy_closure(edges: DataFrame) -> DataFrame:
     """Every (ancestor set, member, type) reachable by one or more edges, once, with its longest path.
 
     ``path`` runs from the ancestor to the member's parent, both included;
-    among equally long routes the lexicographically greatest wins.
+    among equally long routes the lexicographically greatest wins. The
+    set-to-set closure is broadcast to the edge join only when its size
+    (bounded by the level counts) is under ``BROADCAST_CLOSURE_ROWS``.
     """
-    closure = set_closure(edges)
-    n = closure.count()
-    via = closure if n > BROADCAST_CLOSURE_ROWS else F.broadcast(closure)
+    closure, bound = set_closure(edges)
+    via = closure if bound > BROADCAST_CLOSURE_ROWS else F.broadcast(closure)
     direct = edges.select("account_set_id", "member_id", "member_type",
                           F.array("account_set_id").alias("path"))
     routed = (edges.join(via, edges.account_set_id == via.set_id)

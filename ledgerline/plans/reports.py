@@ -14,7 +14,7 @@ from ledgerline.operators.versioning import current_rows
 from ledgerline.plans.lending import DEFAULT_AS_OF, LOAN_BOOK_SQL, LOAN_RESERVES_SQL
 from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_raw
-from ledgerline.sources.warehouse import publish, read_published
+from ledgerline.sources.warehouse import publish_many
 
 
 class _Inputs:
@@ -139,13 +139,12 @@ def apply_layout(spark: SparkSession, data_dir: str, target_dir: str | None = No
         "nrsf_03_02_depositos": insured_deposits(spark, data_dir),
         "uif_07_otros_medios_electronicos": large_transaction_filing(spark, data_dir),
     }
-    parts = []
-    for name, df in filings.items():
-        rendered = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-        publish(spark, rendered, name, target_dir)
-        back = read_published(spark, name, target_dir)
-        parts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("filing"), F.lit(len(df.columns)).alias("field_count"), "row_count"))
+    rendered = {name: df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+                for name, df in filings.items()}
+    published = publish_many(spark, rendered, target_dir)
+    parts = [published[name].agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("filing"), F.lit(len(filings[name].columns)).alias("field_count"), "row_count")
+        for name in filings]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -10,6 +10,7 @@ and reading it back also cuts the lineage of long plans.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,3 +89,15 @@ def publish_and_read(spark: SparkSession, df: DataFrame, name: str, schema_dir:
     schema_dir = schema_dir or new_run_dir(spark, "warehouse")
     publish(spark, df, name, schema_dir)
     return read_published(spark, name, schema_dir)
+
+
+def publish_many(spark: SparkSession, tables: dict[str, DataFrame], schema_dir: str,
+                 parallel: int = 4) -> dict[str, DataFrame]:
+    """Publish independent tables concurrently (one Spark job each) and read each back by name.
+
+    The jobs share the cluster's executors; running them side by side keeps
+    executors busy while other jobs plan, write their last task or commit.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        list(pool.map(lambda item: publish(spark, item[1], item[0], schema_dir), tables.items()))
+    return {name: read_published(spark, name, schema_dir) for name in tables}
