@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import BTC, USD, btc_value_usd, cents_to_usd, sats_to_btc, try_ratio, usd_sum
 from ledgerline.operators.entities import as_of_date, facility_terms, obligation_aging
+from ledgerline.operators.relational import running_total
 from ledgerline.operators.versioning import current_rows
 
 # Regulator's reserve bands by days overdue, inclusive at both ends:
@@ -115,14 +116,21 @@ def facility_summary(facilities: DataFrame, disbursals: DataFrame, accruals: Dat
 
 
 def loan_book(facilities: DataFrame, disbursals: DataFrame, accruals: DataFrame,
-              allocations: DataFrame) -> DataFrame:
+              allocations: DataFrame, payment_split: str = "allocations") -> DataFrame:
     """One row per settled disbursal of an activated facility, with facility figures split onto it.
 
     share = disbursed / facility total; collateral and principal paid are
     split by share. Interest incurred and paid are split by
     share x days from the loan's effective date to the facility's last
     interest payment, normalised over the facility. NULL figures become 0.
+
+    ``payment_split="allocations"`` takes interest and principal paid from
+    the payment allocations by obligation type; ``"none"`` reproduces the
+    source system, where a payment's interest and principal parts are
+    always 0 (no payment dates, every balance equals its disbursed amount).
     """
+    if payment_split not in ("allocations", "none"):
+        raise ValueError(f"unknown payment_split {payment_split!r}")
     fac = current_facilities(facilities).filter(F.col("activated_at").isNotNull()).select(
         F.col("id").alias("facility_id"), "customer_id", "maturity", "annual_rate", "accrual_cycle_interval",
         btc_value_usd("collateral", "price").alias("_collateral_value"),
@@ -133,7 +141,12 @@ def loan_book(facilities: DataFrame, disbursals: DataFrame, accruals: DataFrame,
              .join(fac, "facility_id"))
     collateral_updated = facilities.groupBy(F.col("id").alias("facility_id")).agg(
         F.max("modified_at").alias("collateral_updated_at"))
-    figures = (allocation_totals(allocations)
+    paid = allocation_totals(allocations)
+    if payment_split == "none":
+        paid = paid.select("facility_id", *[F.lit(None).cast(t).alias(c) for c, t in
+                                            (("interest_paid_usd", USD), ("principal_paid_usd", USD),
+                                             ("last_interest_payment", "date"), ("last_principal_payment", "date"))])
+    figures = (paid
                .join(posted_interest(accruals), "facility_id", "full")
                .join(collateral_updated, "facility_id", "full"))
 
@@ -209,13 +222,14 @@ def loan_reserves(loans: DataFrame, delinquency: DataFrame, as_of: str = "2026-0
     )
 
 
-def projected_cash_flows(loans: DataFrame) -> DataFrame:
+def projected_cash_flows(loans: DataFrame, daily_periods: bool = False) -> DataFrame:
     """Monthly projected interest (360-day year) and one principal row per loan.
 
     Interest rows run per calendar month from the loan's effective month to
     its maturity month, each clipped to the loan's dates. Cycles of type
     ``end_of_day`` step per day to the end of the maturity month and carry
-    their month's figures, so months repeat (as in the source system).
+    their month's figures, so months repeat (as in the source system);
+    ``daily_periods=True`` gives those cycles one-day periods instead.
     """
     start = F.col("effective")
     end = F.col("maturity")
@@ -229,9 +243,11 @@ def projected_cash_flows(loans: DataFrame) -> DataFrame:
     base = loans.select("disbursal_id", "facility_id", "effective", "maturity", "annual_rate",
                         "accrual_cycle_interval", "disbursed_usd")
     month = F.col("_step")
+    one_day = F.lit(daily_periods) & daily
     interest = (base.withColumn("_step", F.explode(steps))
-                .withColumn("period_start", F.greatest(F.trunc(month, "month"), start))
-                .withColumn("period_end", F.least(F.last_day(month), end)))
+                .withColumn("period_start", F.when(one_day, month)
+                            .otherwise(F.greatest(F.trunc(month, "month"), start)))
+                .withColumn("period_end", F.when(one_day, month).otherwise(F.least(F.last_day(month), end))))
     days = (F.datediff(F.col("period_end"), F.col("period_start")) + 1).cast("int")
     interest = interest.select(
         "disbursal_id", "facility_id", F.lit(INTEREST_FLOW).alias("flow_type"), "period_start", "period_end",
@@ -273,13 +289,9 @@ def running_disbursed(disbursals: DataFrame) -> DataFrame:
     loans = (current_rows(disbursals).filter(F.col("is_settled"))
              .select(F.col("id").alias("disbursal_id"), "facility_id", "effective",
                      cents_to_usd("amount").alias("amount_usd")))
-    daily = loans.groupBy("facility_id", "effective").agg(F.sum("amount_usd").alias("_day_usd"))
-    w = Window.partitionBy("facility_id").orderBy(F.col("effective").asc_nulls_first())
-    daily = daily.select(F.col("facility_id").alias("_f"), F.col("effective").alias("_e"),
-                         F.sum("_day_usd").over(w).cast(USD).alias("running_usd"))
-    on = F.col("facility_id").eqNullSafe(F.col("_f")) & F.col("effective").eqNullSafe(F.col("_e"))
-    return loans.join(daily, on, "left").select(
-        "disbursal_id", "facility_id", "effective", "amount_usd", "running_usd")
+    out = running_total(loans, ["facility_id"], "effective", "amount_usd", "running_usd")
+    return out.select("disbursal_id", "facility_id", "effective", "amount_usd",
+                      F.col("running_usd").cast(USD).alias("running_usd"))
 
 
 def payment_summary(allocations: DataFrame) -> DataFrame:

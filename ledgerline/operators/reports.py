@@ -8,13 +8,14 @@ with ``layout.apply_layout``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json_schemas as js
 from ledgerline.functions.money import USD, btc_value_usd, cents_to_usd, try_ratio, two_decimal_text
 from ledgerline.operators.credit import LOAN_STATUS_BANDS, allocation_totals, band_lookup, latest_price
 from ledgerline.operators.entities import as_of_date
+from ledgerline.operators.relational import running_total
 from ledgerline.operators.versioning import current_rows
 
 # Regulator code values used by the credit register (NRP-41): portfolio type, risk asset type,
@@ -275,9 +276,9 @@ def loan_statement(loans: DataFrame, payments: DataFrame, names: DataFrame, net_
     rows = disb.unionByName(pays)
     signed = F.when((F.col("entry_type") == "payment") & F.lit(net_payments), -F.col("amount_usd")).otherwise(
         F.col("amount_usd"))
-    w = (Window.partitionBy("disbursal_id").orderBy(F.col("entry_date").asc_nulls_first())
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return (rows.withColumn("running_usd", F.sum(signed).over(w).cast("decimal(20,2)"))
+    rows = running_total(rows.withColumn("_signed", signed), ["disbursal_id"], "entry_date", "_signed",
+                         "running_usd")
+    return (rows.withColumn("running_usd", F.col("running_usd").cast("decimal(20,2)"))
             .join(names, "customer_id", "left")
             .select("disbursal_id", "facility_id", "customer_id", "borrower_name", "entry_date", "entry_type",
                     "payment_id", "amount_usd", F.lit(None).cast(USD).alias("fee_usd"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.kyc import upsert_by_key
+from ledgerline.operators.relational import first_present
 from ledgerline.operators.versioning import current_rows
 from ledgerline.session import new_run_dir
 from ledgerline.sources.warehouse import publish, read_published
@@ -49,3 +50,16 @@ def upsert_documents(spark: SparkSession, target: DataFrame, updates: DataFrame,
     return read_published(spark, "kyc_applicants", schema_dir).select(
         "customer_id", "recorded_at", "content", "_load_id",
         F.coalesce(F.size("document_images"), F.lit(0)).cast("int").alias("image_count"))
+
+
+def backfill_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Customer ids to backfill from a text list: one id per line, or a two-column CSV line.
+
+    The id is the first non-blank of the two columns, trimmed; blank lines
+    and lines starting with ``#`` are skipped; each id once.
+    """
+    lines = spark.read.text(path).select(F.trim("value").alias("line"))
+    lines = lines.filter((F.col("line") != "") & ~F.col("line").startswith("#"))
+    parts = F.split(F.col("line"), ",")
+    return (lines.select(first_present(F.get(parts, 0), F.get(parts, 1)).alias("customer_id"))
+            .filter(F.col("customer_id").isNotNull()).distinct())

@@ -141,3 +141,20 @@ def test_zero_total_disbursed_gives_null_share_and_zero_figures(spark):
     none = table(spark, "allocation_versions", [])
     row = credit.loan_book(facilities, disbursals, empty, none).first()
     assert row.share is None and row.collateral_usd == 0.0 and row.interest_paid_usd == 0.0
+
+
+def test_payment_split_none_reproduces_zero_payments(two_loans):
+    book = {r.disbursal_id: r for r in credit.loan_book(*two_loans, payment_split="none").collect()}
+    assert book["d1"].principal_paid_usd == 0.0 and book["d1"].interest_paid_usd == 0.0
+    assert book["d1"].interest_incurred_usd == 0.0
+
+
+def test_daily_periods_gives_one_day_rows(spark):
+    loans = spark.createDataFrame(
+        [("daily", "f", d("2024-02-27"), d("2024-02-28"), "end_of_day")],
+        "disbursal_id string, facility_id string, effective date, maturity date, accrual_cycle_interval string",
+    ).selectExpr("*", "cast(36 as decimal(12,6)) annual_rate", "cast(1000 as decimal(18,2)) disbursed_usd")
+    rows = [r for r in credit.projected_cash_flows(loans, daily_periods=True).collect()
+            if r.flow_type == credit.INTEREST_FLOW]
+    assert sorted((r.period_start.day, r.days) for r in rows) == [(27, 1), (28, 1), (29, 1)]
+    assert rows[0].amount_usd == pytest.approx(1.0)
