@@ -20,18 +20,31 @@ CENTS_PER_USD = 100
 SATS_PER_BTC = 100_000_000
 
 
+def _sql(c: Column | str) -> str | None:
+    """SQL text for a column name or a dotted struct path (each part quoted); None for a Column."""
+    if isinstance(c, Column):
+        return None
+    return ".".join("`" + part.replace("`", "``") + "`" for part in c.split("."))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def cents_to_usd(c: Column | str) -> Column:
     """Integer cents to ``decimal(18,2)`` dollars, exactly; NULL stays NULL."""
-    return (_col(c).cast("decimal(20,0)") / F.lit(CENTS_PER_USD)).cast(USD)
+    name = _sql(c)
+    if name is not None:
+        return F.expr(f"CAST(CAST({name} AS DECIMAL(20,0)) / {CENTS_PER_USD} AS {USD})")
+    return (c.cast("decimal(20,0)") / F.lit(CENTS_PER_USD)).cast(USD)
 
 
 def sats_to_btc(c: Column | str) -> Column:
     """Integer sats to ``decimal(18,8)`` bitcoin, exactly; NULL stays NULL."""
-    return (_col(c).cast("decimal(20,0)") / F.lit(SATS_PER_BTC)).cast(BTC)
+    name = _sql(c)
+    if name is not None:
+        return F.expr(f"CAST(CAST({name} AS DECIMAL(20,0)) / {SATS_PER_BTC} AS {BTC})")
+    return (c.cast("decimal(20,0)") / F.lit(SATS_PER_BTC)).cast(BTC)
 
 
 def usd_sum(c: Column | str) -> Column:
@@ -39,12 +52,13 @@ def usd_sum(c: Column | str) -> Column:
     return F.sum(_col(c)).cast(USD)
 
 
-def btc_value_usd(sats: Column | str, price_cents: Column | str) -> Column:
+def btc_value_usd(sats: str, price_cents: str) -> Column:
     """Value in dollars of an amount of sats at a price in cents per BTC, as a double.
 
     The product is taken in exact decimals and converted once.
     """
-    return (sats_to_btc(sats) * cents_to_usd(price_cents)).cast("double")
+    return F.expr(f"CAST(CAST(CAST({_sql(sats)} AS DECIMAL(20,0)) / {SATS_PER_BTC} AS {BTC}) * "
+                  f"CAST(CAST({_sql(price_cents)} AS DECIMAL(20,0)) / {CENTS_PER_USD} AS {USD}) AS DOUBLE)")
 
 
 def try_ratio(numerator: Column, denominator: Column) -> Column:

@@ -43,25 +43,36 @@ INTEREST_FLOW = "projected_interest_cash_flow"
 PRINCIPAL_FLOW = "projected_principal_cash_flow"
 
 
-def band_lookup(value: Column, bands: Sequence[tuple], default: Column | None = None) -> list[Column]:
-    """Inclusive range lookup of ``value`` in a short band list, as ``CASE`` chains.
+def _sql_literal(v: object) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("'", "''") + "'"
+    return str(v)
+
+
+def band_lookup(value: Column | str, bands: Sequence[tuple], default: str | None = None) -> list[Column]:
+    """Inclusive range lookup of ``value`` in a short band list, as ``CASE`` expressions.
 
     Returns one column per payload field of the bands (all fields except
     the two trailing bounds). The band list is a fixed, tiny lookup, so a
     conditional expression replaces a nested-loop join and stays inside
-    generated code.
+    generated code. ``value`` is a column name (or a Column); ``default`` is
+    the text given outside every band (NULL when omitted).
     """
-    n_payload = len(bands[0]) - 2
+    if isinstance(value, Column):
+        outs = []
+        for i in range(len(bands[0]) - 2):
+            expr = None
+            for band in bands:
+                cond = value.between(band[-2], band[-1])
+                expr = F.when(cond, F.lit(band[i])) if expr is None else expr.when(cond, F.lit(band[i]))
+            outs.append(expr.otherwise(F.lit(default)) if default is not None else expr)
+        return outs
+    name = "`" + value.replace("`", "``") + "`"
     outs = []
-    for i in range(n_payload):
-        expr = None
-        for band in bands:
-            lo, hi = band[-2], band[-1]
-            cond = value.between(lo, hi)
-            expr = F.when(cond, F.lit(band[i])) if expr is None else expr.when(cond, F.lit(band[i]))
-        if default is not None:
-            expr = expr.otherwise(default)
-        outs.append(expr)
+    for i in range(len(bands[0]) - 2):
+        whens = " ".join(f"WHEN {name} BETWEEN {b[-2]} AND {b[-1]} THEN {_sql_literal(b[i])}" for b in bands)
+        tail = f" ELSE {_sql_literal(default)}" if default is not None else ""
+        outs.append(F.expr(f"CASE {whens}{tail} END"))
     return outs
 
 
@@ -212,7 +223,7 @@ def loan_reserves(loans: DataFrame, delinquency: DataFrame, as_of: str = "2026-0
            .withColumn("days_overdue", F.coalesce("days_overdue", F.lit(0)).cast("int"))
            .withColumn("balance_usd", balance)
            .withColumn("net_risk_usd", F.col("balance_usd") - F.col("collateral_usd")))
-    category, rate = band_lookup(F.col("days_overdue"), RESERVE_BANDS)
+    category, rate = band_lookup("days_overdue", RESERVE_BANDS)
     out = out.withColumn("category", category).withColumn("reserve_rate", rate.cast("decimal(5,2)"))
     return out.select(
         "disbursal_id", "facility_id", "balance_usd", "collateral_usd", "net_risk_usd", "days_overdue",

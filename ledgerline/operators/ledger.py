@@ -67,11 +67,11 @@ def set_closure(edges: DataFrame, max_levels: int = 10_000,
     parents = edges.select(F.col("account_set_id").alias("_inner")).distinct()
     set_edges = (edges.join(parents, edges.member_id == parents._inner, "left_semi")
                  .select(F.col("account_set_id").alias("parent"), F.col("member_id").alias("child")))
-    n_edges = set_edges.count()
-    set_edges = _materialize(set_edges, n_edges > checkpoint_rows)
+    # The set-to-set edges are the chart's inner structure: kept in memory, reused by every level.
+    set_edges = set_edges.cache()
     frontier = set_edges.select(F.col("parent").alias("ancestor_set_id"), F.col("child").alias("node"),
                                 F.array(F.col("parent")).alias("path"))
-    levels, total, size = [], 0, n_edges
+    levels, total, size = [], 0, 0
     for _ in range(max_levels):
         frontier = _materialize(frontier, size > checkpoint_rows)
         stats = frontier.agg(F.count(F.lit(1)).alias("rows"),

@@ -226,7 +226,7 @@ def loan_portfolio(loans: DataFrame, reserves: DataFrame, delinquency: DataFrame
     overdue are whole 30-day periods; percent guaranteed is NULL on a zero balance.
     """
     days = F.coalesce(F.col("days_overdue"), F.lit(0))
-    (status,) = band_lookup(days, LOAN_STATUS_BANDS, F.lit("Canceled"))
+    (status,) = band_lookup(days, LOAN_STATUS_BANDS, "Canceled")
     balance = (F.col("disbursed_usd").cast("double") + F.col("interest_incurred_usd")
                - F.col("interest_paid_usd") - F.col("principal_paid_usd"))
     base = (loans.join(delinquency.select("facility_id", "days_overdue"), "facility_id", "left")

@@ -23,16 +23,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def newest_first() -> list[Column]:
+def newest_first() -> list[str]:
     """Highest version first, then the later modified_at, then the larger _row_id."""
-    return [F.col("version").desc_nulls_last(), F.col("modified_at").desc_nulls_last(),
-            F.col("_row_id").desc_nulls_last()]
+    return ["version DESC NULLS LAST", "modified_at DESC NULLS LAST", "_row_id DESC NULLS LAST"]
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Exactly one row per key: the first under ``order`` (a total order is the caller's job)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Exactly one row per key: the first under ``order`` (a total order is the caller's job).
+
+    ``order`` holds SQL ordering terms (``"version DESC"``) or Columns.
+    """
+    if all(isinstance(o, str) for o in order):
+        part = ", ".join(f"`{k}`" for k in keys)
+        rank = F.expr(f"row_number() OVER (PARTITION BY {part} ORDER BY {', '.join(order)})")
+    else:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rank", rank).filter("_rank = 1").drop("_rank")
 
 
 def current_rows(df: DataFrame, key: str = "id") -> DataFrame:
@@ -47,8 +53,8 @@ def top_version_rows(df: DataFrame, key: str = "id") -> DataFrame:
     ``(key, _row_id)``. That grouping contains the window's partitioning,
     so it needs no second shuffle.
     """
-    w = Window.partitionBy(key).orderBy(F.col("version").desc_nulls_last())
-    top = df.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    rank = F.expr(f"rank() OVER (PARTITION BY `{key}` ORDER BY version DESC NULLS LAST)")
+    top = df.withColumn("_rank", rank).filter("_rank = 1").drop("_rank")
     return top.dropDuplicates([key, "_row_id"])
 
 
