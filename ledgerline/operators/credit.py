@@ -137,7 +137,7 @@ def loan_book(facilities: DataFrame, disbursals: DataFrame, accruals: DataFrame,
 
     ``payment_split="allocations"`` takes interest and principal paid from
     the payment allocations by obligation type; ``"none"`` reproduces the
-    source system, where a payment's interest and principal parts are
+    established figures, where a payment's interest and principal parts are
     always 0 (no payment dates, every balance equals its disbursed amount).
     """
     if payment_split not in ("allocations", "none"):
@@ -239,7 +239,7 @@ def projected_cash_flows(loans: DataFrame, daily_periods: bool = False) -> DataF
     Interest rows run per calendar month from the loan's effective month to
     its maturity month, each clipped to the loan's dates. Cycles of type
     ``end_of_day`` step per day to the end of the maturity month and carry
-    their month's figures, so months repeat (as in the source system);
+    their month's figures, so months repeat (as in the established projections);
     ``daily_periods=True`` gives those cycles one-day periods instead.
     """
     start = F.col("effective")

@@ -19,7 +19,7 @@ LARGE_TRANSACTION_USD = "25000.00"
 def deposit_balances(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """Per account: current deposits (any status) minus current approved withdrawals.
 
-    As in the source system, an approved withdrawal counts even when later
+    As in the established balances, an approved withdrawal counts even when later
     cancelled; callers that want otherwise filter the inputs first.
     """
     dep = current_rows(deposits).select("deposit_account_id", cents_to_usd("amount").alias("_usd"), "modified_at")

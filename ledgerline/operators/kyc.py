@@ -141,7 +141,7 @@ def changed_keys(inbox: DataFrame, since: str | None = None) -> DataFrame:
 
 
 def enrich_changed(keys: DataFrame, responses: DataFrame, images: DataFrame | None = None) -> DataFrame:
-    """Attach each changed customer's provider document (and images), with the source's failure rules.
+    """Attach each changed customer's provider document (and images), with the sync's failure rules.
 
     ``responses`` holds (customer_id, status, body). Keys are taken in event
     time order: a 404 or a body that is not valid JSON skips only that key;

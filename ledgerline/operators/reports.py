@@ -263,7 +263,7 @@ def loan_statement(loans: DataFrame, payments: DataFrame, names: DataFrame, net_
     Each payment of the facility appears on the statement of every loan of
     that facility. By default it is added to the running total, as the
     established statement does; ``net_payments=True`` subtracts it.
-    Fee and VAT columns are not carried by the source and stay NULL.
+    Fee and VAT columns are not carried by the raw tables and stay NULL.
     """
     disb = loans.select("disbursal_id", "facility_id", "customer_id", F.col("effective").alias("entry_date"),
                         F.lit("disbursement").alias("entry_type"), F.lit(None).cast("string").alias("payment_id"),
