@@ -65,3 +65,25 @@ def test_enrich_cuts_off_at_first_hard_failure(spark):
                                       "customer_id string, status int, body string")
     got = {r.customer_id: r.outcome for r in kyc.enrich_changed(keys, responses).collect()}
     assert got == {"a": "landed", "b": "skipped", "c": "deferred", "d": "deferred"}
+
+
+def test_kyc_sync_resumes_after_a_rate_limit(spark):
+    import tempfile
+
+    from ledgerline.streaming import kyc as sync
+
+    # Inbox events and provider replies are made up for the test.
+    inbox = spark.createDataFrame(
+        [('{"externalUserId": "a"}', ts("2024-01-01 00:00:00")), ('{"externalUserId": "b"}', ts("2024-01-02 00:00:00")),
+         ('{"externalUserId": "c"}', ts("2024-01-03 00:00:00"))], "payload string, recorded_at timestamp")
+    limited = spark.createDataFrame([("a", 200, GOOD), ("b", 429, None), ("c", 200, GOOD)],
+                                    "customer_id string, status int, body string")
+    healthy = spark.createDataFrame([("a", 200, GOOD), ("b", 200, GOOD), ("c", 200, GOOD)],
+                                    "customer_id string, status int, body string")
+    state = tempfile.mkdtemp(prefix="kyc-sync-")
+    first = {r.customer_id for r in sync.kyc_sync(spark, inbox, limited, None, state).collect()}
+    assert first == {"a"}
+    second = {r.customer_id for r in sync.kyc_sync(spark, inbox, healthy, None, state).collect()}
+    assert second == {"a", "b", "c"}
+    landed = sync.landed_documents(spark, state)
+    assert landed.count() == 3
