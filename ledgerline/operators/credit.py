@@ -211,12 +211,21 @@ def unmatured(loans: DataFrame, as_of: str) -> DataFrame:
     return loans.filter(F.col("maturity").isNotNull() & (F.col("maturity") >= as_of_date(as_of)))
 
 
-def loan_reserves(loans: DataFrame, delinquency: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
-    """Reserve per unmatured loan: balance, net risk over collateral, band and reserve.
+RESERVE_COLUMNS = ("disbursal_id", "facility_id", "balance_usd", "collateral_usd", "net_risk_usd", "days_overdue",
+                   "category", "reserve_rate", "reserve_usd")
+
 
-    Every loan inherits its facility's days overdue (0 when none).
+def reserve_positions(loans: DataFrame, delinquency: DataFrame, as_of: str = "2026-01-01",
+                      unmatured_only: bool = True) -> DataFrame:
+    """The loan book with reserve figures added to every loan's own columns.
+
+    balance = disbursed + interest incurred - interest paid - principal paid;
+    net risk = balance - collateral (may be negative); every loan inherits
+    its facility's days overdue (0 when none); reserve = band rate x
+    max(0, net risk). Reports that need both the book and the reserves read
+    this one frame, so the book is computed once.
     """
-    book = unmatured(loans, as_of)
+    book = unmatured(loans, as_of) if unmatured_only else loans
     balance = (F.col("disbursed_usd").cast("double") + F.col("interest_incurred_usd")
                - F.col("interest_paid_usd") - F.col("principal_paid_usd"))
     out = (book.join(delinquency.select("facility_id", "days_overdue"), "facility_id", "left")
@@ -224,13 +233,16 @@ def loan_reserves(loans: DataFrame, delinquency: DataFrame, as_of: str = "2026-0
            .withColumn("balance_usd", balance)
            .withColumn("net_risk_usd", F.col("balance_usd") - F.col("collateral_usd")))
     category, rate = band_lookup("days_overdue", RESERVE_BANDS)
-    out = out.withColumn("category", category).withColumn("reserve_rate", rate.cast("decimal(5,2)"))
-    return out.select(
-        "disbursal_id", "facility_id", "balance_usd", "collateral_usd", "net_risk_usd", "days_overdue",
-        "category", "reserve_rate",
-        (F.col("reserve_rate").cast("double") / 100 * F.greatest(F.col("net_risk_usd"), F.lit(0.0)))
-        .alias("reserve_usd"),
-    )
+    return out.withColumns({
+        "category": category,
+        "reserve_rate": rate.cast("decimal(5,2)"),
+        "reserve_usd": rate.cast("double") / 100 * F.greatest(F.col("net_risk_usd"), F.lit(0.0)),
+    })
+
+
+def loan_reserves(loans: DataFrame, delinquency: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
+    """Reserve per unmatured loan: balance, net risk over collateral, band and reserve."""
+    return reserve_positions(loans, delinquency, as_of).select(*RESERVE_COLUMNS)
 
 
 def projected_cash_flows(loans: DataFrame, daily_periods: bool = False) -> DataFrame:

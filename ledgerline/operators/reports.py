@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import json_schemas as js
 from ledgerline.functions.money import USD, btc_value_usd, cents_to_usd, try_ratio, two_decimal_text
-from ledgerline.operators.credit import LOAN_STATUS_BANDS, allocation_totals, band_lookup, latest_price
+from ledgerline.operators.credit import (LOAN_STATUS_BANDS, allocation_totals, band_lookup, latest_price,
+                                         reserve_positions)
 from ledgerline.operators.entities import as_of_date
 from ledgerline.operators.relational import running_total
 from ledgerline.operators.versioning import current_rows
@@ -53,22 +54,20 @@ def public_ids(df: DataFrame, id_column: str, alias: str) -> DataFrame:
     return current_rows(df).select(F.col("id").alias(id_column), F.col("public_id").alias(alias))
 
 
-def loan_positions(loans: DataFrame, reserves: DataFrame, delinquency: DataFrame, facilities: DataFrame,
+def loan_positions(reserved: DataFrame, delinquency: DataFrame, facilities: DataFrame,
                    disbursals: DataFrame, customers: DataFrame, allocations: DataFrame) -> DataFrame:
-    """Unmatured loans with reserve figures, delinquency, payment dates and public ids."""
+    """Unmatured loans (``credit.reserve_positions``) with delinquency, payment dates and public ids."""
     fac = current_rows(facilities).select(F.col("id").alias("facility_id"), F.col("public_id").alias("facility_public_id"),
                                           js.parse("terms", js.TERMS).getField("duration").getField("value")
                                           .alias("duration_value"))
     pay = allocation_totals(allocations).select("facility_id", "last_interest_payment", "last_principal_payment")
     late = delinquency.select("facility_id", "principal_days", "interest_days", "principal_overdue_since",
                               "interest_overdue_since")
-    out = (reserves.join(loans.drop("collateral_usd"), ["disbursal_id", "facility_id"])
-           .join(fac, "facility_id", "left")
-           .join(pay, "facility_id", "left")
-           .join(late, "facility_id", "left")
-           .join(public_ids(disbursals, "disbursal_id", "loan_public_id"), "disbursal_id", "left")
-           .join(public_ids(customers, "customer_id", "customer_public_id"), "customer_id", "left"))
-    return out
+    return (reserved.join(fac, "facility_id", "left")
+            .join(pay, "facility_id", "left")
+            .join(late, "facility_id", "left")
+            .join(public_ids(disbursals, "disbursal_id", "loan_public_id"), "disbursal_id", "left")
+            .join(public_ids(customers, "customer_id", "customer_public_id"), "customer_id", "left"))
 
 
 def credit_register_frame(pos: DataFrame) -> DataFrame:
@@ -218,32 +217,33 @@ def borrower_names(flat: DataFrame) -> DataFrame:
                        .alias("borrower_name"))
 
 
-def loan_portfolio(loans: DataFrame, reserves: DataFrame, delinquency: DataFrame, names: DataFrame,
-                   disbursals: DataFrame, customers: DataFrame, facilities: DataFrame) -> DataFrame:
+def loan_portfolio(loans: DataFrame, delinquency: DataFrame, names: DataFrame, disbursals: DataFrame,
+                   customers: DataFrame, facilities: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
     """Portfolio report for every loan in the book: borrower, amounts, instalments, status band, risk.
 
     Status bands come from days overdue (no band: ``Canceled``); instalments
-    overdue are whole 30-day periods; percent guaranteed is NULL on a zero balance.
+    overdue are whole 30-day periods; percent guaranteed is NULL on a zero
+    balance. Risk category, net risk and reserve are given for unmatured
+    loans only, as the reserve figures are.
     """
-    days = F.coalesce(F.col("days_overdue"), F.lit(0))
-    (status,) = band_lookup(days, LOAN_STATUS_BANDS, "Canceled")
-    balance = (F.col("disbursed_usd").cast("double") + F.col("interest_incurred_usd")
-               - F.col("interest_paid_usd") - F.col("principal_paid_usd"))
-    base = (loans.join(delinquency.select("facility_id", "days_overdue"), "facility_id", "left")
-            .join(reserves.select("disbursal_id", "category", "net_risk_usd", "reserve_usd"), "disbursal_id", "left")
-            .join(names, "customer_id", "left")
+    reserved = reserve_positions(loans, delinquency, as_of, unmatured_only=False)
+    open_loan = F.col("maturity").isNotNull() & (F.col("maturity") >= as_of_date(as_of))
+    (status,) = band_lookup("days_overdue", LOAN_STATUS_BANDS, "Canceled")
+    base = (reserved.join(names, "customer_id", "left")
             .join(public_ids(disbursals, "disbursal_id", "loan_public_id"), "disbursal_id", "left")
             .join(public_ids(facilities, "facility_id", "facility_public_id"), "facility_id", "left")
             .join(public_ids(customers, "customer_id", "customer_public_id"), "customer_id", "left"))
     return base.select(
         "disbursal_id", "facility_id", "customer_id", "loan_public_id", "facility_public_id", "customer_public_id",
         "borrower_name", "effective", "maturity", "annual_rate", "disbursed_usd",
-        F.col("principal_paid_usd"), F.col("interest_incurred_usd"), F.col("interest_paid_usd"),
-        balance.alias("balance_usd"), F.col("collateral_usd"),
-        days.cast("int").alias("days_overdue"),
-        F.expr("cast(coalesce(days_overdue, 0) div 30 as int)").alias("instalments_overdue"),
-        status.alias("status"), "category", "net_risk_usd", "reserve_usd",
-        (try_ratio(F.col("collateral_usd"), balance) * 100).alias("percent_guaranteed"),
+        "principal_paid_usd", "interest_incurred_usd", "interest_paid_usd", "balance_usd", "collateral_usd",
+        "days_overdue",
+        F.expr("cast(days_overdue div 30 as int)").alias("instalments_overdue"),
+        status.alias("status"),
+        F.when(open_loan, F.col("category")).alias("category"),
+        F.when(open_loan, F.col("net_risk_usd")).alias("net_risk_usd"),
+        F.when(open_loan, F.col("reserve_usd")).alias("reserve_usd"),
+        (try_ratio(F.col("collateral_usd"), F.col("balance_usd")) * 100).alias("percent_guaranteed"),
     )
 
 

@@ -41,15 +41,16 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     book = step("loan_book", lambda: credit.loan_book(raw("facility_versions"), raw("disbursal_versions"),
                                                       raw("accrual_versions"), raw("allocation_versions")))
     late = step("facility_delinquency", lambda: credit.facility_delinquency(raw("obligation_versions"), as_of))
-    reserves = step("loan_reserves", lambda: credit.loan_reserves(book, late, as_of))
+    step("loan_reserves", lambda: credit.loan_reserves(book, late, as_of))
     flows = step("projected_cash_flows", lambda: credit.projected_cash_flows(book))
     step("projected_balance", lambda: credit.projected_balance(flows, as_of))
     step("facility_summary", lambda: credit.facility_summary(raw("facility_versions"), raw("disbursal_versions"),
                                                              raw("accrual_versions"), raw("allocation_versions"),
                                                              as_of))
     step("obligation_aging", lambda: entities.obligation_aging(raw("obligation_versions"), as_of))
-    positions = reports.loan_positions(book, reserves, late, raw("facility_versions"), raw("disbursal_versions"),
-                                       raw("customer_versions"), raw("allocation_versions"))
+    positions = reports.loan_positions(credit.reserve_positions(book, late, as_of), late, raw("facility_versions"),
+                                       raw("disbursal_versions"), raw("customer_versions"),
+                                       raw("allocation_versions"))
     step("net_risk_report", lambda: reports.net_risk_report(positions))
     step("credit_register", lambda: layout.apply_layout(reports.credit_register_frame(positions),
                                                         reports.CREDIT_REGISTER_LAYOUT))

@@ -37,13 +37,11 @@ class _Inputs:
     def delinquency(self) -> DataFrame:
         return credit.facility_delinquency(self.obligations, self.as_of)
 
-    def reserves(self, loans: DataFrame) -> DataFrame:
-        return credit.loan_reserves(loans, self.delinquency(), self.as_of)
-
     def positions(self) -> DataFrame:
-        loans = self.loans()
-        return reports.loan_positions(loans, self.reserves(loans), self.delinquency(), self.facilities,
-                                      self.disbursals, self.customers, self.allocations)
+        late = self.delinquency()
+        reserved = credit.reserve_positions(self.loans(), late, self.as_of)
+        return reports.loan_positions(reserved, late, self.facilities, self.disbursals, self.customers,
+                                      self.allocations)
 
     def names(self) -> DataFrame:
         return reports.borrower_names(kyc.kyc_flatten(self.applicants))
@@ -69,9 +67,8 @@ def credit_register(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 
 def loan_portfolio(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     i = _Inputs(spark, data_dir, as_of)
-    loans = i.loans()
-    return reports.loan_portfolio(loans, i.reserves(loans), i.delinquency(), i.names(), i.disbursals,
-                                  i.customers, i.facilities)
+    return reports.loan_portfolio(i.loans(), i.delinquency(), i.names(), i.disbursals, i.customers,
+                                  i.facilities, as_of)
 
 
 def loan_status_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
