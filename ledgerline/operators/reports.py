@@ -410,3 +410,38 @@ def large_transaction_filing(large: DataFrame, accounts: DataFrame, names: DataF
         F.col("kind").alias("clase"),
     )
 
+
+
+# Deposit type code for cash deposits pledged as collateral.
+DEPOSIT_TYPE_CASH = "DE"
+
+# NRP-41 file 3 field layout.
+GUARANTEE_LINKS_LAYOUT = (
+    ("num_referencia", "text", 20), ("cod_cartera", "text", 2), ("cod_activo", "text", 2),
+    ("identificacion_garantia", "text", 20), ("tipo_garantia", "text", 2),
+    ("valor_garantia_proporcional", "money", None),
+)
+
+# NRP-41 file 7 field layout.
+PLEDGED_COLLATERAL_LAYOUT = (
+    ("tipo_deposito", "text", None), ("cod_banco", "text", None), ("identificacion_garantia", "text", 20),
+    ("nit_depositante", "nodash", 14), ("fecha_deposito", "date", None), ("fecha_vencimiento", "date", None),
+    ("valor_deposito", "money", None),
+)
+
+
+def guarantee_links_frame(links: DataFrame) -> DataFrame:
+    """NRP-41 file 3 typed fields: each unmatured loan pledged by its own collateral."""
+    return links.select(
+        F.col("loan_public_id").alias("num_referencia"), F.lit(PORTFOLIO_CODE).alias("cod_cartera"),
+        F.lit(ASSET_CODE).alias("cod_activo"), F.col("loan_public_id").alias("identificacion_garantia"),
+        F.lit(GUARANTEE_PLEDGE).alias("tipo_garantia"), F.col("coverage_pct").alias("valor_garantia_proporcional"))
+
+
+def pledged_collateral_frame(pledged: DataFrame) -> DataFrame:
+    """NRP-41 file 7 typed fields: the pledged cash deposit behind each unmatured loan."""
+    return pledged.select(
+        F.lit(DEPOSIT_TYPE_CASH).alias("tipo_deposito"), F.lit(None).cast("string").alias("cod_banco"),
+        F.col("loan_public_id").alias("identificacion_garantia"),
+        F.col("customer_public_id").alias("nit_depositante"), F.col("deposit_date").alias("fecha_deposito"),
+        F.col("maturity").alias("fecha_vencimiento"), F.col("collateral_usd").alias("valor_deposito"))

@@ -130,8 +130,10 @@ def apply_layout(spark: SparkSession, data_dir: str, target_dir: str | None = No
     filings = {
         "nrp_41_01_persona": debtor_register(spark, data_dir),
         "nrp_41_02_referencia": credit_register(spark, data_dir),
-        "nrp_41_03_referencia_garantia": guarantee_links(spark, data_dir),
-        "nrp_41_07_garantia_pignorada": pledged_collateral(spark, data_dir),
+        "nrp_41_03_referencia_garantia": layout.apply_layout(
+            reports.guarantee_links_frame(guarantee_links(spark, data_dir)), reports.GUARANTEE_LINKS_LAYOUT),
+        "nrp_41_07_garantia_pignorada": layout.apply_layout(
+            reports.pledged_collateral_frame(pledged_collateral(spark, data_dir)), reports.PLEDGED_COLLATERAL_LAYOUT),
         "nrsf_03_01_cliente": insured_customers(spark, data_dir),
         "nrsf_03_02_depositos": insured_deposits(spark, data_dir),
         "uif_07_otros_medios_electronicos": large_transaction_filing(spark, data_dir),

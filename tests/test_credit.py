@@ -158,3 +158,16 @@ def test_daily_periods_gives_one_day_rows(spark):
             if r.flow_type == credit.INTEREST_FLOW]
     assert sorted((r.period_start.day, r.days) for r in rows) == [(27, 1), (28, 1), (29, 1)]
     assert rows[0].amount_usd == pytest.approx(1.0)
+
+
+def test_layout_renders_money_dates_and_widths(spark):
+    from ledgerline.operators import layout
+
+    df = spark.createDataFrame([(-1.005, 2.675, None, d("2024-03-05"), "12-34-56789012345678", "áéíóúáéíóú!")],
+                               "a double, b double, c double, day date, nit string, name string")
+    r = layout.apply_layout(df, [("a", "money", None), ("b", "money", None), ("c", "money", None),
+                                 ("day", "date", None), ("day", "compact", None), ("nit", "nodash", 14),
+                                 ("name", "text", 10)]).collect()[0]
+    assert r[0] == "-1.01" and r[1] == "2.68" and r[2] is None
+    assert r[3] == "2024-03-05" and r[4] == "20240305"
+    assert r[5] == "12345678901234" and r[6] == "áéíóúáéíóú"
