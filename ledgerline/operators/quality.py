@@ -107,14 +107,17 @@ def check_unique(tables: Tables, keys: Mapping[str, Sequence[str]] | None = None
     With the default keys the result has (table_name, id, version, occurrences).
     """
     spark = next(iter(tables.values())).sparkSession
-    keys = keys or {t: ("id", "version") for t in DEFAULT_UNIQUE_TABLES}
-    empty = spark.createDataFrame([], "table_name string, id string, version int, occurrences long")
     parts = []
-    for t, cols in keys.items():
+    for t, cols in (keys or {t: ("id", "version") for t in DEFAULT_UNIQUE_TABLES}).items():
         dup = (tables[t].groupBy(*[_c(c) for c in cols]).agg(F.count(F.lit(1)).alias("occurrences"))
                .filter(F.col("occurrences") > 1))
-        parts.append(dup.select(F.lit(t).alias("table_name"), *cols, "occurrences"))
-    return _union(parts, empty)
+        parts.append(dup.select(F.lit(t).alias("table_name"), *[_c(c) for c in cols], "occurrences"))
+    if keys is None:
+        return _union(parts, spark.createDataFrame([], "table_name string, id string, version int, occurrences long"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
 
 
 def check_accepted_values(tables: Tables,
