@@ -41,3 +41,24 @@ def test_current_rows_trims_each_key_before_the_shuffle(spark):
     plan = current_rows(df)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_trade_stream_appends_each_trade_once_across_replays_and_restarts(spark):
+    import json
+
+    from ledgerline.streaming import market
+
+    base = tempfile.mkdtemp(prefix="trades-test-")
+    landed, sink, checkpoint = (os.path.join(base, p) for p in ("landed", "sink", "checkpoint"))
+
+    def land(name, pages):
+        rows = [("tBTCUSD", ts("2024-01-01 00:00:00"), json.dumps(p)) for p in pages]
+        spark.createDataFrame(rows, market.PAGE_SCHEMA).coalesce(1).write.json(os.path.join(landed, name))
+
+    # Exchange trade pages below are made up for the test: [id, mts, amount, price].
+    first = [[1, 1_700_000_000_000, 0.5, 42000.0], [2, 1_700_000_060_000, -0.1, 42010.0]]
+    land("p1", [first, first])
+    market.stream_trades(spark, os.path.join(landed, "*"), sink, checkpoint, delay="1 day")
+    land("p2", [[first[1], [3, 1_700_000_120_000, 0.2, 42020.0]]])
+    out = market.stream_trades(spark, os.path.join(landed, "*"), sink, checkpoint, delay="1 day")
+    assert sorted(r.id for r in out.collect()) == [1, 2, 3]
