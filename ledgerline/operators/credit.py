@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import json_schemas as js
 from ledgerline.functions.money import BTC, USD, btc_value_usd, cents_to_usd, sats_to_btc, try_ratio, usd_sum
 from ledgerline.operators.entities import as_of_date, facility_terms, obligation_aging
 from ledgerline.operators.relational import running_total
@@ -363,3 +364,33 @@ def collateral_at_latest_price(facilities: DataFrame) -> DataFrame:
     out = fac.crossJoin(F.broadcast(price))
     return out.select("facility_id", F.col("collateral_btc").cast(BTC), "latest_price_usd",
                       (F.col("collateral_btc") * F.col("latest_price_usd")).cast("double").alias("value_usd"))
+
+
+def collateral_watchlist(facilities: DataFrame) -> DataFrame:
+    """Each activated facility's CVL at the newest price against its own CVL thresholds.
+
+    CVL = collateral value at the newest price / facility amount x 100 (NULL
+    on a zero or missing amount or price). The state is ``liquidation``
+    below the liquidation CVL, ``margin_call`` below the margin-call CVL,
+    ``below_initial`` below the initial CVL, otherwise ``ok``; NULL when the
+    CVL or the terms are unknown.
+    """
+    price = F.broadcast(latest_price(facilities))
+    fac = current_facilities(facilities).filter(F.col("activated_at").isNotNull())
+    terms = js.parse("terms", js.TERMS)
+    cvl = try_ratio(F.expr("CAST(CAST(collateral AS DECIMAL(20,0)) / 100000000 AS DECIMAL(18,8)) * "
+                           "CAST(CAST(_latest_price AS DECIMAL(20,0)) / 100 AS DECIMAL(18,2))"),
+                    cents_to_usd("amount")) * 100
+    out = fac.crossJoin(price).select(
+        F.col("id").alias("facility_id"), "customer_id", cents_to_usd("amount").alias("amount_usd"),
+        sats_to_btc("collateral").alias("collateral_btc"), cents_to_usd("_latest_price").alias("latest_price_usd"),
+        cvl.alias("cvl"),
+        terms.getField("initial_cvl").cast("double").alias("initial_cvl"),
+        terms.getField("margin_call_cvl").cast("double").alias("margin_call_cvl"),
+        terms.getField("liquidation_cvl").cast("double").alias("liquidation_cvl"))
+    state = (F.when(F.col("cvl").isNull() | F.col("liquidation_cvl").isNull(), F.lit(None).cast("string"))
+             .when(F.col("cvl") < F.col("liquidation_cvl"), F.lit("liquidation"))
+             .when(F.col("cvl") < F.col("margin_call_cvl"), F.lit("margin_call"))
+             .when(F.col("cvl") < F.col("initial_cvl"), F.lit("below_initial"))
+             .otherwise(F.lit("ok")))
+    return out.withColumn("state", state)

@@ -94,6 +94,11 @@ def collateral_at_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.collateral_at_latest_price(read_raw(spark, data_dir, "facility_versions"))
 
 
+def collateral_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activated facilities with their CVL at the newest price and their margin-call or liquidation state."""
+    return credit.collateral_watchlist(read_raw(spark, data_dir, "facility_versions"))
+
+
 # Reference SQL (DuckDB) over the raw tables registered as views under their names,
 # with the session time zone set to UTC. Each states the same result independently.
 
@@ -368,3 +373,23 @@ SELECT f.id AS facility_id, CAST(f.collateral / 100000000.0 AS DECIMAL(18,8)) AS
        f.collateral / 1e8 * ((SELECT price FROM price) / 100.0) AS value_usd
 FROM f
 """
+
+COLLATERAL_WATCHLIST_SQL = f"""
+WITH price AS (SELECT price FROM facility_versions WHERE price IS NOT NULL
+               ORDER BY modified_at DESC, _row_id DESC LIMIT 1),
+f AS (SELECT *, CASE WHEN json_valid(terms) THEN CAST(terms AS JSON) END AS t
+      FROM facility_versions {_CURRENT}),
+v AS (SELECT id AS facility_id, customer_id, CAST(amount / 100.0 AS DECIMAL(18,2)) AS amount_usd,
+             CAST(collateral / 100000000.0 AS DECIMAL(18,8)) AS collateral_btc,
+             CAST((SELECT price FROM price) / 100.0 AS DECIMAL(18,2)) AS latest_price_usd,
+             collateral / 1e8 * ((SELECT price FROM price) / 100.0) / NULLIF(amount / 100.0, 0) * 100 AS cvl,
+             CAST(t ->> '$.initial_cvl' AS DOUBLE) AS initial_cvl,
+             CAST(t ->> '$.margin_call_cvl' AS DOUBLE) AS margin_call_cvl,
+             CAST(t ->> '$.liquidation_cvl' AS DOUBLE) AS liquidation_cvl
+      FROM f WHERE activated_at IS NOT NULL)
+SELECT *, CASE WHEN cvl IS NULL OR liquidation_cvl IS NULL THEN NULL
+               WHEN cvl < liquidation_cvl THEN 'liquidation'
+               WHEN cvl < margin_call_cvl THEN 'margin_call'
+               WHEN cvl < initial_cvl THEN 'below_initial' ELSE 'ok' END AS state
+FROM v
+"""
