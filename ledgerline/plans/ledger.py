@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import ledger
+from ledgerline.operators import ledger, loads
 from ledgerline.sources import seeds
 from ledgerline.sources.tables import read_raw
 from ledgerline.sources.warehouse import publish_and_read
@@ -162,8 +162,7 @@ def chart_of_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_load_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance snapshots from loads at or after the ledger's initialization load."""
-    from ledgerline.operators.loads import current_load_only as keep_current
-    return keep_current(read_raw(spark, data_dir, "balance_history"), _members(spark, data_dir))
+    return loads.current_load_only(read_raw(spark, data_dir, "balance_history"), _members(spark, data_dir))
 
 
 # Reference SQL (DuckDB) over the raw tables registered as views under their names (UTC session).
