@@ -66,14 +66,13 @@ def statement_lines(spark: SparkSession, data_dir: str, lines: DataFrame | None
 
 def _titled_statement(spark: SparkSession, data_dir: str, layout: str, code_column: str = "code") -> DataFrame:
     lines = seeds.bundled_layout(spark, layout)
-    if code_column == "code":
-        chart = chart_balances(spark, data_dir)
-    else:
-        members = _members(spark, data_dir)
-        closure = ledger.hierarchy_closure(ledger.ledger_edges(members))
+    members = _members(spark, data_dir)
+    closure = ledger.hierarchy_closure(ledger.ledger_edges(members))
+    balances = ledger.account_balances(read_raw(spark, data_dir, "balance_history"))
+    chart = ledger.chart_balances(members, ledger.member_balances(closure, members, balances))
+    if code_column != "code":
         coa = ledger.chart_of_accounts(members, closure).select("set_id", code_column)
-        chart = chart_balances(spark, data_dir).drop("code").join(coa, "set_id").withColumnRenamed(
-            code_column, "code")
+        chart = chart.drop("code").join(coa, "set_id").withColumnRenamed(code_column, "code")
     totals = ledger.statement_lines(chart, lines)
     return (lines.select("line_no", "title").join(totals, "line_no", "left")
             .select("line_no", "title", "total").orderBy("line_no"))
