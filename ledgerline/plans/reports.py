@@ -14,7 +14,7 @@ from ledgerline.operators.versioning import current_rows
 from ledgerline.plans.lending import DEFAULT_AS_OF, LOAN_BOOK_SQL, LOAN_RESERVES_SQL
 from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_raw
-from ledgerline.sources.warehouse import publish_many
+from ledgerline.sources.warehouse import publish_and_read, publish_many
 
 
 class _Inputs:
@@ -127,13 +127,17 @@ def facility_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_layout(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Render every filing in its export layout, publish each, and list them with their sizes."""
     target_dir = target_dir or new_run_dir(spark, "filings")
+    # Three filings read the loan positions: store them once and read the stored copy.
+    positions = publish_and_read(spark, _Inputs(spark, data_dir).positions(), "loan_positions", target_dir)
     filings = {
         "nrp_41_01_persona": debtor_register(spark, data_dir),
-        "nrp_41_02_referencia": credit_register(spark, data_dir),
+        "nrp_41_02_referencia": layout.apply_layout(reports.credit_register_frame(positions),
+                                                    reports.CREDIT_REGISTER_LAYOUT),
         "nrp_41_03_referencia_garantia": layout.apply_layout(
-            reports.guarantee_links_frame(guarantee_links(spark, data_dir)), reports.GUARANTEE_LINKS_LAYOUT),
+            reports.guarantee_links_frame(reports.guarantee_links(positions)), reports.GUARANTEE_LINKS_LAYOUT),
         "nrp_41_07_garantia_pignorada": layout.apply_layout(
-            reports.pledged_collateral_frame(pledged_collateral(spark, data_dir)), reports.PLEDGED_COLLATERAL_LAYOUT),
+            reports.pledged_collateral_frame(reports.pledged_collateral(positions)),
+            reports.PLEDGED_COLLATERAL_LAYOUT),
         "nrsf_03_01_cliente": insured_customers(spark, data_dir),
         "nrsf_03_02_depositos": insured_deposits(spark, data_dir),
         "uif_07_otros_medios_electronicos": large_transaction_filing(spark, data_dir),
