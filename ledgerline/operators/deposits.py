@@ -20,12 +20,13 @@ def deposit_balances(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """Per account: current deposits (any status) minus current approved withdrawals.
 
     As in the established balances, an approved withdrawal counts even when later
-    cancelled; callers that want otherwise filter the inputs first.
+    cancelled; callers that want otherwise filter the inputs first. Movements
+    that name no account are kept together under a NULL account.
     """
     dep = current_rows(deposits).select("deposit_account_id", cents_to_usd("amount").alias("_usd"), "modified_at")
     wd = (current_rows(withdrawals).filter(F.col("approved") == F.lit(True))
           .select("deposit_account_id", (-cents_to_usd("amount")).alias("_usd"), "modified_at"))
-    terms = dep.unionByName(wd).filter(F.col("deposit_account_id").isNotNull())
+    terms = dep.unionByName(wd)
     return terms.groupBy("deposit_account_id").agg(
         F.sum("_usd").cast(USD).alias("balance_usd"),
         F.min("modified_at").alias("first_modified_at"),

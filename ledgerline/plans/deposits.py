@@ -65,7 +65,7 @@ t AS (SELECT deposit_account_id, amount AS cents, modified_at FROM d
       SELECT deposit_account_id, -amount, modified_at FROM w WHERE approved)
 SELECT deposit_account_id, CAST(sum(cents) / 100.0 AS DECIMAL(18,2)) AS balance_usd,
        min(modified_at) AS first_modified_at, max(modified_at) AS last_modified_at
-FROM t WHERE deposit_account_id IS NOT NULL GROUP BY deposit_account_id
+FROM t GROUP BY deposit_account_id
 """
 
 THRESHOLD_CONFIRMATIONS_SQL = """
