@@ -87,3 +87,33 @@ def test_kyc_sync_resumes_after_a_rate_limit(spark):
     assert second == {"a", "b", "c"}
     landed = sync.landed_documents(spark, state)
     assert landed.count() == 3
+
+
+def test_debtor_register_maps_repeated_iso_codes_once_and_caps_guarantees(spark):
+    from ledgerline.operators import reports
+
+    customers = table(spark, "customer_versions", [{"id": "c4", "public_id": "7"}, {"id": "c5", "public_id": "8"}])
+    resident = json.loads(GOOD)
+    resident["info"]["nationality"] = "SLV"
+    resident["questionnaires"][0]["sections"]["personalInformation"]["items"]["countryOfResidence"] = {"value": "SLV"}
+    docs = table(spark, "kyc_applicants", [
+        {"customer_id": "c4", "recorded_at": ts("2024-01-01 00:00:00"), "content": json.dumps(resident),
+         "document_images": []}])
+    profile = kyc.customer_profile(docs)
+    # a country list where the ISO code appears twice, as in the regulator's published list
+    countries = spark.createDataFrame([("SLV", 9300), ("SLV", 9301)], "iso_alpha_3_code string, code long")
+    rows = reports.debtor_register(customers, profile, countries).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.primer_nombre, r.segundo_nombre, r.primer_apellido, r.segundo_apellido) == ("ANA", "MARÍA", "PÉREZ", "")
+    assert r.residente == "Y" and r.id_alterno == "1-2"
+    assert (r.pais_residencia, r.nacionalidad) == ("9300", "9300")
+
+    facilities = table(spark, "facility_versions", [{"id": "f", "customer_id": "c4", "collateral": 100_000_000,
+                                                     "price": 2_000_000}])
+    capped = {r.customer_id: r.saldo_garantizado for r in
+              reports.insured_customers(customers, profile, facilities).collect()}
+    assert capped == {"c4": 10289.0, "c5": 10289.0}
+    zeroed = {r.customer_id: r.saldo_garantizado for r in
+              reports.insured_customers(customers, profile, facilities, missing_as_zero=True).collect()}
+    assert zeroed == {"c4": 10289.0, "c5": 0.0}
