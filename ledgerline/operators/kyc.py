@@ -52,9 +52,15 @@ def kyc_latest_documents(applicants: DataFrame) -> DataFrame:
 
 
 def kyc_latest(applicants: DataFrame) -> DataFrame:
-    docs = kyc_latest_documents(applicants).withColumn("_c", js.parse("content", js.KYC_CONTENT))
-    return docs.select("customer_id", "recorded_at", F.col("_c.id").alias("applicant_id"),
-                       F.coalesce(F.size("document_images"), F.lit(0)).cast("int").alias("image_count"))
+    """Newest usable document per customer with its applicant id and number of images.
+
+    Images are counted before the ranking, so the image payloads are pruned
+    from the scan and never shuffled.
+    """
+    counted = applicants.select("customer_id", "recorded_at", "_row_id", "content",
+                                F.coalesce(F.size("document_images"), F.lit(0)).cast("int").alias("image_count"))
+    docs = kyc_latest_documents(counted).withColumn("_c", js.parse("content", js.KYC_CONTENT))
+    return docs.select("customer_id", "recorded_at", F.col("_c.id").alias("applicant_id"), "image_count")
 
 
 def flatten_documents(docs: DataFrame) -> DataFrame:
