@@ -18,7 +18,7 @@ from ledgerline.operators.versioning import top_version_rows
 from ledgerline.plans.lending import DEFAULT_AS_OF
 from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import VERSIONED_TABLES, read_raw
-from ledgerline.sources.warehouse import publish, read_published
+from ledgerline.sources.warehouse import publish, publish_many, read_published
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -35,8 +35,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     def raw(name: str) -> DataFrame:
         return read_raw(spark, data_dir, name)
 
-    for name in VERSIONED_TABLES:
-        step(f"current_{name}", lambda n=name: top_version_rows(raw(n)))
+    built.update(publish_many(spark, {f"current_{name}": top_version_rows(raw(name)) for name in VERSIONED_TABLES},
+                              schema_dir))
 
     book = step("loan_book", lambda: credit.loan_book(raw("facility_versions"), raw("disbursal_versions"),
                                                       raw("accrual_versions"), raw("allocation_versions")))
