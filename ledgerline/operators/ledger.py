@@ -71,12 +71,16 @@ def set_closure(edges: DataFrame, max_levels: int = 10_000,
     set_edges = set_edges.cache()
     frontier = set_edges.select(F.col("parent").alias("ancestor_set_id"), F.col("child").alias("node"),
                                 F.array(F.col("parent")).alias("path"))
+    inner = set_edges.select(F.col("parent").alias("_has_children")).distinct()
     levels, total, size = [], 0, 0
     for _ in range(max_levels):
         frontier = _materialize(frontier, size > checkpoint_rows)
-        stats = frontier.agg(F.count(F.lit(1)).alias("rows"),
-                             F.max(F.when(F.array_contains("path", F.col("node")), F.col("node"))).alias("cyclic")
-                             ).first()
+        # One job per level: its size, whether any route returns to its node, and whether any
+        # node can be extended (so the empty level after the deepest one is never computed).
+        stats = (frontier.join(inner, frontier.node == inner._has_children, "left")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.count("_has_children").alias("extendable"),
+                      F.max(F.when(F.array_contains("path", F.col("node")), F.col("node"))).alias("cyclic"))
+                 .first())
         if stats["cyclic"] is not None:
             raise LedgerCycleError(f"ledger set {stats['cyclic']} is its own ancestor")
         if stats["rows"] == 0:
@@ -84,6 +88,8 @@ def set_closure(edges: DataFrame, max_levels: int = 10_000,
         size = stats["rows"]
         total += size
         levels.append(frontier)
+        if stats["extendable"] == 0:
+            break
         frontier = (frontier.join(set_edges, frontier.node == set_edges.parent)
                     .select("ancestor_set_id", F.col("child").alias("node"),
                             F.concat("path", F.array("parent")).alias("path"))
