@@ -58,8 +58,6 @@ KYC_CONTENT = (
     "items:map<string, struct<value:string>>>>>>"
 )
 
-INBOX_PAYLOAD = "externalUserId string, type string, applicantId string"
-
 
 def parse(c: Column | str, schema: str) -> Column:
     """Permissive ``from_json``: bad or missing JSON gives a NULL struct."""

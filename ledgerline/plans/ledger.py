@@ -49,11 +49,6 @@ def chart_balances(spark: SparkSession, data_dir: str, currency: str = "USD") ->
     return ledger.chart_balances(members, member_balances(spark, data_dir, currency))
 
 
-def published_chart_balances(spark: SparkSession, data_dir: str, currency: str = "USD") -> DataFrame:
-    """Chart balances written once and read back, so several statements share one computation."""
-    return publish_and_read(spark, chart_balances(spark, data_dir, currency), "chart_balances")
-
-
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.trial_balance(chart_balances(spark, data_dir))
 

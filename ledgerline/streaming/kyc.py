@@ -22,7 +22,6 @@ from ledgerline.sources.warehouse import read_text, write_text, path_exists
 INBOX_SCHEMA = "payload string, recorded_at timestamp"
 LANDED_SCHEMA = ("customer_id string, recorded_at timestamp, content string, "
                  "document_images array<struct<image_id:string,base64_image:string>>")
-RESPONSE_SCHEMA = "customer_id string, status int, body string"
 
 
 def landed_documents(spark: SparkSession, state_dir: str) -> DataFrame:
