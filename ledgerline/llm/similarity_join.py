@@ -172,6 +172,14 @@ def _open_pairs(postings: DataFrame, parts: DataFrame, sets: DataFrame, percent:
             .groupBy("bucket").applyInPandas(compare, "a long, b long").distinct())
 
 
+def _contracted(links: DataFrame, parts: DataFrame) -> DataFrame:
+    """The links between parts of the graph, one for each two parts however many documents link them."""
+    for end in ("a", "b"):
+        links = (links.join(parts.select(F.col("id").alias(end), "component"), end, "left")
+                 .withColumn(end, F.coalesce("component", end)).drop("component"))
+    return links.distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id): component_id is the smallest doc_id reachable by links."""
     texts = stored(docs.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest")), "digests")
@@ -183,7 +191,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     linked = stored(verified(_star_pairs(postings, percent), sets, percent), "star_links")
     parts = components(linked)
     more = verified(_open_pairs(postings, parts, sets, percent), sets, percent)
-    found = components(linked.union(more)).withColumnRenamed("id", "first")
+    whole = components(_contracted(more, parts))
+    found = (parts.withColumnRenamed("component", "part")
+             .join(whole.withColumnRenamed("id", "part"), "part", "full")
+             .select(F.coalesce("id", "part").alias("first"), F.coalesce("component", "part").alias("component")))
     return (described.select("doc_id", "n").join(copies, "doc_id", "left")
             .withColumn("first", F.coalesce("first", "doc_id")).join(found, "first", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
