@@ -30,6 +30,7 @@ from ledgerline.llm.store import stored
 _PIECES = "array<struct<piece int, start long, length long, ids_crc32 long>>"
 _RANK_BUCKETS = 512
 _MEMO_WORDS = 400_000
+_TOGETHER = 64
 
 
 class WordTokenizer:
@@ -43,33 +44,51 @@ class WordTokenizer:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(1 + max(vocabulary.values(), default=0), bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[bytes, bytes] = {}
 
+    def _encode(self, parts: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each part, as little-endian unsigned 32-bit integers.
+
+        Words of letters alone are tokenized as one text, cut after the tokens
+        that end a word, which costs half as much as one call a word.
+        """
+        letters = [part for part in parts if part.decode().isalpha()]
+        ids = np.array(self._tokenizer.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)[0].ids,
+                       "<u4")
+        ends = 4 * (np.flatnonzero(self._ends[ids]) + 1)
+        found = {}
+        if len(ends) == len(letters):
+            raw, start = ids.tobytes(), 0
+            for part, end in zip(letters, ends.tolist()):
+                found[part] = raw[start:end]
+                start = end
+        rest = [part for part in parts if part not in found]
+        encoded = self._tokenizer.encode_batch_fast([part.decode() for part in rest], add_special_tokens=False)
+        return found | {part: np.array(e.ids, "<u4").tobytes() for part, e in zip(rest, encoded)}
+
     def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of each word; a final run of full stops and commas is tokenized apart."""
-        if len(self._known) + len(words) > _MEMO_WORDS:
-            self._known.clear()
         parts = {}
         for word in words:
             stem = word.rstrip(b".,")
             parts[word] = (stem, word[len(stem):]) if stem.decode().isalpha() else (word, b"")
         new = [part for part in {part for pair in parts.values() for part in pair} if part and part not in self._known]
-        encoded = self._tokenizer.encode_batch_fast([part.decode() for part in new], add_special_tokens=False)
-        ids = {part: np.array(e.ids, "<u4").tobytes() for part, e in zip(new, encoded)}
-        ids[b""] = b""
-        for word, (stem, tail) in parts.items():
-            self._known[word] = b"".join(ids[p] if p in ids else self._known[p] for p in (stem, tail))
+        self._known |= self._encode(new) | {b"": b""}
+        self._known |= {word: self._known[stem] + self._known[tail] for word, (stem, tail) in parts.items() if tail}
 
     def encode_all(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            words = text.split()
-            missing = {word for word in words if word not in self._known}
-            if missing:
+        for at in range(0, len(texts), _TOGETHER):
+            split = [text.split() for text in texts[at:at + _TOGETHER]]
+            if len(self._known) > _MEMO_WORDS:
+                self._known.clear()
+            if missing := {word for words in split for word in words if word not in self._known}:
                 self._learn(missing)
-                if any(word not in self._known for word in words):
-                    self._learn(set(words))
-            yield b"".join(map(self._known.__getitem__, words))
+            for words in split:
+                yield b"".join(map(self._known.__getitem__, words))
 
 
 #: One tokenizer per worker process, so that its memory of words outlives a task.
