@@ -36,8 +36,7 @@ def usable(content: F.Column) -> F.Column:
     """True for valid JSON content without a top-level ``errorCode``."""
     parsed = F.try_parse_json(content)
     return (content.isNotNull() & parsed.isNotNull()
-            & F.try_variant_get(parsed, "$.errorCode", "variant").isNull()
-            & F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False)))
+            & F.try_variant_get(parsed, "$.errorCode", "variant").isNull())
 
 
 def kyc_latest_documents(applicants: DataFrame) -> DataFrame:

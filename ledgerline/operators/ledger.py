@@ -23,13 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import json_schemas as js
 from ledgerline.functions.money import LEDGER
 from ledgerline.operators.versioning import latest_per_key
-
-# A set-to-set closure larger than this is joined by shuffle instead of broadcast.
-BROADCAST_CLOSURE_ROWS = 2_000_000
-
-# Closure levels larger than this are checkpointed rather than kept in memory.
-CHECKPOINT_LEVEL_ROWS = 1_000_000
-
+from ledgerline.sources.warehouse import publish_and_read
 
 class LedgerCycleError(ValueError):
     """The set-to-set membership graph contains a cycle."""
@@ -46,76 +40,52 @@ def _best(path: Column) -> Column:
     return F.struct(F.size(path).alias("depth"), path.alias("path"))
 
 
-def _materialize(df: DataFrame, large: bool) -> DataFrame:
-    """Checkpoint a large level to the shared checkpoint folder; keep a small one in memory."""
-    return df.checkpoint(eager=False) if large else df.cache()
-
-
-def set_closure(edges: DataFrame, max_levels: int = 10_000,
-                checkpoint_rows: int = CHECKPOINT_LEVEL_ROWS) -> tuple[DataFrame, int]:
-    """(ancestor, set, path) for every set reachable through set-to-set edges, and an upper bound of its size.
+def set_closure(edges: DataFrame) -> DataFrame:
+    """(ancestor, set, path) for every set reachable through set-to-set edges.
 
     Only inner nodes (members that hold members themselves) are walked.
     Each level extends the previous level's frontier by one edge and keeps
     the greatest path per (ancestor, set); the longest level wins in the
-    end. One job per level counts the frontier and looks for a path that
-    returns to its own node (a cycle raises ``LedgerCycleError``). Levels
-    larger than ``checkpoint_rows`` are checkpointed to the shared
-    checkpoint folder, which bounds the plan and survives lost executors;
-    smaller ones are kept in memory.
+    end. Every level is written to the shared work folder, which bounds the
+    plan and survives lost executors. One job per level looks for nodes that
+    can be extended and for a path that returns to its own node (a cycle
+    raises ``LedgerCycleError``), so the walk ends at any depth.
     """
+    spark = edges.sparkSession
     parents = edges.select(F.col("account_set_id").alias("_inner")).distinct()
     set_edges = (edges.join(parents, edges.member_id == parents._inner, "left_semi")
                  .select(F.col("account_set_id").alias("parent"), F.col("member_id").alias("child")))
-    # The set-to-set edges are the chart's inner structure: kept in memory, reused by every level.
-    set_edges = set_edges.cache()
+    set_edges = publish_and_read(spark, set_edges, "set_edges")
+    inner = set_edges.select(F.col("parent").alias("_has_children")).distinct()
     frontier = set_edges.select(F.col("parent").alias("ancestor_set_id"), F.col("child").alias("node"),
                                 F.array(F.col("parent")).alias("path"))
-    inner = set_edges.select(F.col("parent").alias("_has_children")).distinct()
-    levels, total, size = [], 0, 0
-    for _ in range(max_levels):
-        frontier = _materialize(frontier, size > checkpoint_rows)
-        # One job per level: its size, whether any route returns to its node, and whether any
-        # node can be extended (so the empty level after the deepest one is never computed).
+    levels = None
+    while True:
+        frontier = publish_and_read(spark, frontier, "closure_level")
+        levels = frontier if levels is None else levels.unionByName(frontier)
         stats = (frontier.join(inner, frontier.node == inner._has_children, "left")
-                 .agg(F.count(F.lit(1)).alias("rows"), F.count("_has_children").alias("extendable"),
+                 .agg(F.count("_has_children").alias("extendable"),
                       F.max(F.when(F.array_contains("path", F.col("node")), F.col("node"))).alias("cyclic"))
                  .first())
         if stats["cyclic"] is not None:
             raise LedgerCycleError(f"ledger set {stats['cyclic']} is its own ancestor")
-        if stats["rows"] == 0:
-            break
-        size = stats["rows"]
-        total += size
-        levels.append(frontier)
         if stats["extendable"] == 0:
             break
         frontier = (frontier.join(set_edges, frontier.node == set_edges.parent)
                     .select("ancestor_set_id", F.col("child").alias("node"),
                             F.concat("path", F.array("parent")).alias("path"))
                     .groupBy("ancestor_set_id", "node").agg(F.max("path").alias("path")))
-    else:
-        raise LedgerCycleError("ledger set graph deeper than the level limit")
-    if not levels:
-        return frontier.select("ancestor_set_id", F.col("node").alias("set_id"), "path"), 0
-    union = levels[0]
-    for lvl in levels[1:]:
-        union = union.unionByName(lvl)
-    closure = (union.groupBy("ancestor_set_id", "node").agg(F.max(_best(F.col("path"))).alias("_b"))
-               .select("ancestor_set_id", F.col("node").alias("set_id"), F.col("_b.path").alias("path")))
-    return closure, total
+    return (levels.groupBy("ancestor_set_id", "node").agg(F.max(_best(F.col("path"))).alias("_b"))
+            .select("ancestor_set_id", F.col("node").alias("set_id"), F.col("_b.path").alias("path")))
 
 
 def hierarchy_closure(edges: DataFrame) -> DataFrame:
     """Every (ancestor set, member, type) reachable by one or more edges, once, with its longest path.
 
     ``path`` runs from the ancestor to the member's parent, both included;
-    among equally long routes the lexicographically greatest wins. The
-    set-to-set closure is broadcast to the edge join only when its size
-    (bounded by the level counts) is under ``BROADCAST_CLOSURE_ROWS``.
+    among equally long routes the lexicographically greatest wins.
     """
-    closure, bound = set_closure(edges)
-    via = closure if bound > BROADCAST_CLOSURE_ROWS else F.broadcast(closure)
+    via = set_closure(edges)
     direct = edges.select("account_set_id", "member_id", "member_type",
                           F.array("account_set_id").alias("path"))
     routed = (edges.join(via, edges.account_set_id == via.set_id)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import ledger, loads
+from ledgerline.plans import lookups
 from ledgerline.sources import seeds
 from ledgerline.sources.tables import read_raw
 from ledgerline.sources.warehouse import publish_and_read
@@ -59,15 +60,13 @@ def statement_lines(spark: SparkSession, data_dir: str, lines: DataFrame | None
     return ledger.statement_lines(chart_balances(spark, data_dir), lines)
 
 
-def _titled_statement(spark: SparkSession, data_dir: str, layout: str, code_column: str = "code") -> DataFrame:
-    lines = seeds.bundled_layout(spark, layout)
+def _titled_statement(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
+    """Layout lines with the total of the chart balances in their code lists, by plain chart code."""
+    lines = lookups.statement_layout(spark, data_dir, layout)
     members = _members(spark, data_dir)
     closure = ledger.hierarchy_closure(ledger.ledger_edges(members))
     balances = ledger.account_balances(read_raw(spark, data_dir, "balance_history"))
     chart = ledger.chart_balances(members, ledger.member_balances(closure, members, balances))
-    if code_column != "code":
-        coa = ledger.chart_of_accounts(members, closure).select("set_id", code_column)
-        chart = chart.drop("code").join(coa, "set_id").withColumnRenamed(code_column, "code")
     totals = ledger.statement_lines(chart, lines)
     return (lines.select("line_no", "title").join(totals, "line_no", "left")
             .select("line_no", "title", "total").orderBy("line_no"))
@@ -75,22 +74,22 @@ def _titled_statement(spark: SparkSession, data_dir: str, layout: str, code_colu
 
 def balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement of financial position: layout lines matched on plain chart codes."""
-    return _titled_statement(spark, data_dir, "balance_sheet_lines")
+    return _titled_statement(spark, data_dir, "balance_sheet_layout")
 
 
 def income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Income statement: layout lines matched on spaced chart codes."""
-    return _titled_statement(spark, data_dir, "income_statement_lines", "spaced_code")
+    """Income statement: layout lines matched on plain chart codes."""
+    return _titled_statement(spark, data_dir, "income_statement_layout")
 
 
 def cash_flow_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash-flow statement: layout lines matched on plain chart codes."""
-    return _titled_statement(spark, data_dir, "cash_flow_lines")
+    return _titled_statement(spark, data_dir, "cash_flow_layout")
 
 
 def statement_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equity statement cells (row x column) with each cell's code list and matched chart nodes."""
-    grid = seeds.statement_grid(seeds.bundled_layout(spark, "equity_rows"),
+    grid = seeds.statement_grid(lookups.statement_layout(spark, data_dir, "equity_layout"),
                                 seeds.bundled_layout(spark, "equity_columns"))
     chart = chart_balances(spark, data_dir)
     cell_codes = grid.select("line_no", "column_no", F.explode_outer("codes").alias("code"))
@@ -102,7 +101,7 @@ def statement_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement of changes in equity: rows by columns, each cell the total of its listed codes."""
-    rows = seeds.bundled_layout(spark, "equity_rows")
+    rows = lookups.statement_layout(spark, data_dir, "equity_layout")
     columns = seeds.bundled_layout(spark, "equity_columns")
     grid = seeds.statement_grid(rows, columns)
     chart = chart_balances(spark, data_dir)

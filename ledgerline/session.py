@@ -7,13 +7,15 @@ that rule wherever the job runs.
 
 Jobs that write (published tables, stream checkpoints, merged copies)
 place their output under the folder the cluster names in
-``spark.checkpoint.dir``. Only when that setting is absent, as in a local
-test session, a fresh private folder is created and registered.
+``spark.checkpoint.dir``. A session that runs in one process, as in tests,
+may leave it unset and gets a fresh private folder; on a cluster, where every
+executor has its own disks, a missing setting is an error.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -33,11 +35,13 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the checkpoint folder already
-    registered on the context). Only when neither exists, as in a local
-    test session, a new private folder is created and registered.
+    registered on the context). When neither exists, a session that runs in
+    one process gets a new private folder; a cluster session raises.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ledgerline-")
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:

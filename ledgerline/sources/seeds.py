@@ -21,14 +21,14 @@ SEED_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__
 
 # Declared schemas of the lookup files (all text read as text, codes as JSON text).
 SEED_SCHEMAS: dict[str, str] = {
-    "balance_sheet_lines": "order_by int, title string, eng_title string, source_account_codes string",
-    "income_statement_lines": "order_by int, title string, eng_title string, source_account_spaced_codes string",
-    "cash_flow_lines": "order_by int, title string, eng_title string, source_account_codes string",
-    "equity_rows": "order_by int, title string, eng_title string, source_account_codes string",
-    "equity_columns": "column_order_by int, column_title string, eng_column_title string",
-    "liquidity_lines": "order_by int, title string, eng_title string, sum_account_codes string, "
+    "balance_sheet_lines": "order_by int, title string, source_account_codes string",
+    "income_statement_lines": "order_by int, title string, source_account_spaced_codes string",
+    "cash_flow_lines": "order_by int, title string, source_account_codes string",
+    "equity_rows": "order_by int, title string, source_account_codes string",
+    "equity_columns": "column_order_by int, column_title string",
+    "liquidity_lines": "order_by int, title string, sum_account_codes string, "
                        "diff_account_codes string",
-    "liquidity_coefficients": "account_code string, account_name string, eng_account_name string, "
+    "liquidity_coefficients": "account_code string, account_name string, "
                               "coefficient decimal(5,2)",
 }
 

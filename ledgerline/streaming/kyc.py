@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import kyc
 from ledgerline.operators.versioning import latest_per_key
+from ledgerline.session import use_utc
 from ledgerline.sources.warehouse import read_text, write_text, path_exists
 
 INBOX_SCHEMA = "payload string, recorded_at timestamp"
@@ -32,6 +33,15 @@ def landed_documents(spark: SparkSession, state_dir: str) -> DataFrame:
     return latest_per_key(log, ["customer_id", "recorded_at"], [F.col("content").desc_nulls_last()])
 
 
+def _deferred(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(customer_id, recorded_at) that earlier runs put off and no run has landed since."""
+    if not path_exists(spark, f"{state_dir}/retry/batch=*"):
+        return spark.createDataFrame([], "customer_id string, recorded_at timestamp")
+    put_off = (spark.read.schema("customer_id string, recorded_at timestamp").parquet(f"{state_dir}/retry/batch=*")
+               .groupBy("customer_id").agg(F.max("recorded_at").alias("recorded_at")))
+    return put_off.join(landed_documents(spark, state_dir), ["customer_id", "recorded_at"], "left_anti")
+
+
 def _land(enriched: DataFrame, state_dir: str, batch: str) -> None:
     (enriched.filter(F.col("outcome") == "landed").select("customer_id", "recorded_at", "content", "document_images")
      .write.mode("overwrite").parquet(f"{state_dir}/documents/batch={batch}"))
@@ -51,9 +61,15 @@ def kyc_sync(spark: SparkSession, inbox: DataFrame, responses: DataFrame, images
     """One sync run from the stored cursor; returns identities from all documents landed so far.
 
     The cursor advances to the newest event handled before the first hard
-    failure, so deferred keys are seen again on the next run.
+    failure, so deferred keys are seen again on the next run. It is written in
+    the session's time zone, which is UTC, and events at the cursor's own time
+    are read again: a late one is landed, a repeated one changes nothing.
     """
+    use_utc(spark)
     cursor = read_text(spark, f"{state_dir}/_cursor")
+    if cursor is not None:
+        cursor = spark.range(1).select((F.lit(cursor).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND"))
+                                       .cast("string")).first()[0]
     keys = kyc.changed_keys(inbox, cursor)
     enriched = kyc.enrich_changed(keys, responses, images)
     batch = uuid.uuid4().hex
@@ -62,9 +78,9 @@ def kyc_sync(spark: SparkSession, inbox: DataFrame, responses: DataFrame, images
         F.min("recorded_at").alias("cut"))
     handled = (keys.crossJoin(F.broadcast(outcome))
                .filter(F.col("cut").isNull() | (F.col("recorded_at") < F.col("cut")))
-               .agg(F.max("recorded_at").alias("newest")).first()[0])
+               .agg(F.max("recorded_at").cast("string")).first()[0])
     if handled is not None:
-        write_text(spark, f"{state_dir}/_cursor", handled.strftime("%Y-%m-%d %H:%M:%S.%f"))
+        write_text(spark, f"{state_dir}/_cursor", handled)
     return identities(spark, state_dir)
 
 
@@ -73,8 +89,13 @@ def stream_kyc_changes(spark: SparkSession, inbox_dir: str, responses: DataFrame
     """Run the sync for every new inbox file; returns the documents landed so far.
 
     Each micro-batch lands its documents in its own folder (a replayed batch
-    overwrites only its own output) and records deferred keys for retry.
+    overwrites only its own output) and records deferred keys. Keys that
+    earlier runs had to defer are fetched again first.
     """
+    put_off = _deferred(spark, state_dir)
+    if not put_off.isEmpty():
+        _land(kyc.enrich_changed(put_off, responses, images), state_dir, f"retry-{uuid.uuid4().hex}")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         enriched = kyc.enrich_changed(kyc.changed_keys(batch), responses, images)
         _land(enriched, state_dir, str(batch_id))

@@ -62,3 +62,13 @@ def test_trade_stream_appends_each_trade_once_across_replays_and_restarts(spark)
     land("p2", [[first[1], [3, 1_700_000_120_000, 0.2, 42020.0]]])
     out = market.stream_trades(spark, os.path.join(landed, "*"), sink, checkpoint, delay="1 day")
     assert sorted(r.id for r in out.collect()) == [1, 2, 3]
+
+
+def test_streams_read_single_files_and_folders_alike(spark, small_dir, tmp_path):
+    table = os.path.join(small_dir, "facility_versions.parquet")
+    folder = str(tmp_path / "facility_versions.parquet")
+    spark.read.parquet(table).repartition(3).write.parquet(folder)
+    results = [sorted(map(tuple, current.stream_current_state(spark, source, str(tmp_path / f"sink{i}"),
+                                                              str(tmp_path / f"checkpoint{i}")).collect()))
+               for i, source in enumerate((table, folder))]
+    assert results[0] == results[1] != []

@@ -114,3 +114,25 @@ def test_two_currencies_are_kept_apart(diamond):
     got = {(r.account_id, r.currency): (float(r.dr_balance), float(r.cr_balance))
            for r in ledger.account_balances(b).collect()}
     assert got[("y", "BTC")] == (0.0, 9.0) and got[("x", "USD")] == (500.0, 100.0)
+
+
+def test_closure_sees_a_table_replaced_in_the_same_session(spark, tmp_path):
+    from ledgerline.operators.ledger import hierarchy_closure
+
+    path, schema = str(tmp_path / "edges"), "account_set_id string, member_id string, member_type string"
+    for member in ("x", "y"):
+        spark.createDataFrame([("R", "A", "AccountSet"), ("A", member, "Account")], schema).coalesce(1).write.mode(
+            "overwrite").parquet(path)
+        found = {(r["ancestor_set_id"], r["member_id"]) for r in hierarchy_closure(spark.read.parquet(path)).collect()}
+        assert found == {("R", "A"), ("A", member), ("R", member)}
+
+
+def test_lookup_lines_keep_quotes_commas_and_spaces(spark, tmp_path):
+    from ledgerline.plans import lookups
+
+    lines = [(0, "equity_layout", 0, "order_by,title,account_codes"),
+             (1, "equity_layout", 1, '100,"  A ""b"", c","[""011"", ""12""]"'), (2, "equity_layout", 2, "200, d,[]")]
+    spark.createDataFrame(lines, "line_id long, file_name string, line_no long, line string").write.parquet(
+        str(tmp_path / "lookup_lines.parquet"))
+    found = [tuple(r) for r in lookups.statement_layout(spark, str(tmp_path), "equity_layout").orderBy("line_no").collect()]
+    assert found == [(100, '  A "b", c', ["011", "12"]), (200, " d", [])]
