@@ -73,9 +73,8 @@ def _feature_rows(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["own", "swapped"])
 
 
-def _matrix(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """(row index, feature) of every entry of a sparse binary matrix."""
-    parts = [np.frombuffer(row, np.uint32) for row in rows]
     index = np.repeat(np.arange(len(parts), dtype=np.int32), [len(p) for p in parts])
     return index, np.concatenate(parts) if parts else np.zeros(0, np.uint32)
 
@@ -92,18 +91,24 @@ def fit(own: list[bytes], swapped: list[bytes | None], labels: np.ndarray, steps
     size = 1 << _FEATURE_BITS
     if not len(labels):
         return np.zeros(size), -50.0
-    row, feature = _matrix(own)
     positive = labels.astype(float)
-    seen = np.bincount(feature, minlength=size)
-    toxic = np.bincount(feature, weights=positive[row], minlength=size)
+    seen, toxic = np.zeros(size), np.zeros(size)
+    for features, label in zip(own, positive):
+        features = np.frombuffer(features, np.uint32)
+        seen[features] += 1
+        toxic[features] += label
     share = (positive.sum() + 1) / (len(labels) + 2)
     gain = np.log((toxic + share) / (seen - toxic + 1 - share)) - np.log(share / (1 - share))
     spread = np.sqrt(1 / (toxic + share) + 1 / (seen - toxic + 1 - share))
     scale = np.where((np.abs(gain) > 2.5 * spread) & (seen > 2), gain, 0.0)
-    useful = scale[feature] != 0
-    row, feature = row[useful], feature[useful]
+
+    def telling(features: bytes) -> np.ndarray:
+        found = np.frombuffer(features, np.uint32)
+        return found[scale[found] != 0]
+
+    row, feature = _matrix([telling(features) for features in own])
     paired = [i for i, other in enumerate(swapped) if other is not None]
-    pair_row, pair_feature = _matrix([own[i] for i in paired] + [swapped[i] for i in paired])
+    pair_row, pair_feature = _matrix([telling(own[i]) for i in paired] + [telling(swapped[i]) for i in paired])
     sign = np.where(pair_row < len(paired), 1.0, -1.0)
     pair_row = pair_row % max(1, len(paired))
 
