@@ -19,8 +19,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.store import stored
-
 BUCKET_BITS = 10
 _BUCKETS = 1 << BUCKET_BITS
 _LENGTH_STEPS = 8
@@ -79,17 +77,17 @@ def likeness(left: Column, right: Column) -> Column:
 def edit_likeness(edits: DataFrame) -> DataFrame:
     """How close a text's fingerprint stays to that of its edited form and to that of another document.
 
-    ``edits`` holds doc_id, text, edited and next_id. Returns doc_id, n_chars,
-    edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next
-    (NULL where next_id names no document).
+    ``edits`` holds doc_id, text, edited and next_text. Returns doc_id, n_chars,
+    edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next.
     """
-    prints = stored(edits.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
-                                 F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                                 fingerprint(F.col("text")).alias("fingerprint"),
-                                 fingerprint(F.col("edited")).alias("edited_fingerprint")), "fingerprints")
-    others = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return (prints.join(others, "next_id", "left")
-            .withColumn("near_edited", likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
-            .withColumn("near_next", F.when(F.col("next_fingerprint").isNotNull(), likeness(
-                F.col("fingerprint"), F.coalesce("next_fingerprint", "fingerprint"))))
-            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"))
+    def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for columns in batches:
+            own, edited, other = (pd.Series([digest(text or b"") for text in texts], dtype=object) for texts in columns)
+            yield pd.DataFrame({"fingerprint": own, "edited_fingerprint": edited,
+                                "near_edited": likenesses(own, edited), "near_next": likenesses(own, other)})
+
+    compared = F.pandas_udf(run, "fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    return (edits.select("doc_id", F.length("text").cast("long").alias("n_chars"),
+                         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                         compared(*[F.col(c).cast("binary") for c in ("text", "edited", "next_text")]).alias("p"))
+            .select("doc_id", "n_chars", "edited_sha256", "p.*"))
