@@ -29,7 +29,7 @@ from ledgerline.llm.store import stored
 
 _PIECES = "array<struct<piece int, start long, length long, ids_crc32 long>>"
 _RANK_BUCKETS = 512
-_MEMO_WORDS = 400_000
+_MEMO_WORDS = 800_000
 _TOGETHER = 64
 
 
