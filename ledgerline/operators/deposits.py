@@ -7,10 +7,11 @@ share of all movements is combined in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import USD, cents_to_usd
+from ledgerline.operators.relational import running_total
 from ledgerline.operators.versioning import current_rows
 
 LARGE_TRANSACTION_USD = "25000.00"
@@ -33,6 +34,31 @@ def deposit_balances(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
         F.max("modified_at").alias("last_modified_at"))
 
 
+def deposit_statement(deposits: DataFrame, withdrawals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every counted movement of each account in order, with the balance after it.
+
+    The movements are those of ``deposit_balances`` that name an account,
+    ordered by time, kind and id. An amount that is missing leaves the balance
+    as it was. Balances are carried from day to day over daily sums and worked
+    out within each day, so an account with a large share of all movements is
+    spread over as many tasks as it has days.
+    """
+    columns = ["deposit_account_id", "id", F.col("created_at").alias("moved_at"), "status", "reference"]
+    dep = current_rows(deposits).select(F.lit("deposit").alias("kind"), *columns, cents_to_usd("amount").alias("amount_usd"))
+    wd = (current_rows(withdrawals).filter(F.col("approved") == F.lit(True))
+          .select(F.lit("withdrawal").alias("kind"), *columns, (-cents_to_usd("amount")).cast(USD).alias("amount_usd")))
+    moves = dep.unionByName(wd).filter(F.col("deposit_account_id").isNotNull()).withColumns(
+        {"_day": F.to_date("moved_at"), "_usd": F.coalesce("amount_usd", F.lit(0))})
+    later_that_day = (Window.partitionBy("deposit_account_id", "_day").orderBy("moved_at", "kind", "id")
+                      .rowsBetween(1, Window.unboundedFollowing))
+    moves = running_total(moves, ["deposit_account_id"], "_day", "_usd", "_day_end").withColumn(
+        "balance_usd", (F.col("_day_end") - F.coalesce(F.sum("_usd").over(later_that_day), F.lit(0))).cast(USD))
+    holders = current_rows(accounts).select(F.col("id").alias("deposit_account_id"),
+                                            F.col("account_holder_id").alias("customer_id"))
+    return moves.join(holders, "deposit_account_id", "left").select(
+        "deposit_account_id", "customer_id", "kind", "id", "moved_at", "status", "reference", "amount_usd", "balance_usd")
+
+
 def threshold_confirmations(deposits: DataFrame, withdrawals: DataFrame,
                             threshold_usd: str = LARGE_TRANSACTION_USD) -> DataFrame:
     """Ids with any version confirmed at or above the threshold, with their first confirmation time.

@@ -115,23 +115,30 @@ def hierarchy_paths(closure: DataFrame, members: DataFrame) -> DataFrame:
             .select(*key, F.array_join(F.transform("_n", lambda s: s["name"]), ":").alias("path_names")))
 
 
-def account_balances(balance_history: DataFrame) -> DataFrame:
-    """Newest settled debit and credit per (account, currency) read from the values JSON.
+# The order that decides which snapshot of an account is its newest.
+NEWEST_SNAPSHOT = ["recorded_at DESC NULLS LAST", "version DESC NULLS LAST", "_row_id DESC NULLS LAST"]
+
+
+def balance_snapshots(balance_history: DataFrame) -> DataFrame:
+    """Settled debit and credit totals of every snapshot, read from the values JSON.
 
-    Newest = latest recorded_at, then highest version, then largest _row_id.
     Rows whose JSON does not parse or names no account are dropped.
     """
     v = balance_history.withColumn("_v", js.parse("values", js.BALANCE_VALUES)).filter(
         F.col("_v.account_id").isNotNull())
-    v = v.select(
+    return v.select(
         F.col("_v.account_id").alias("account_id"), F.col("_v.currency").alias("currency"),
         F.col("_v.settled.dr_balance").cast(LEDGER).alias("dr_balance"),
         F.col("_v.settled.cr_balance").cast(LEDGER).alias("cr_balance"),
         "version", "recorded_at", "_row_id")
-    newest = latest_per_key(v, ["account_id", "currency"], [
-        F.col("recorded_at").desc_nulls_last(), F.col("version").desc_nulls_last(),
-        F.col("_row_id").desc_nulls_last()])
-    return newest.drop("_row_id")
+
+
+def account_balances(balance_history: DataFrame) -> DataFrame:
+    """Newest settled debit and credit per (account, currency).
+
+    Newest = latest recorded_at, then highest version, then largest _row_id.
+    """
+    return latest_per_key(balance_snapshots(balance_history), ["account_id", "currency"], NEWEST_SNAPSHOT).drop("_row_id")
 
 
 def normal_sides(members: DataFrame) -> DataFrame:
@@ -141,20 +148,24 @@ def normal_sides(members: DataFrame) -> DataFrame:
             .agg(F.min("normal_balance_type").alias("normal_balance_type")))
 
 
+def signed_balance() -> Column:
+    """Debit and credit totals as one balance by the account's normal side; 0 where a total or the side is missing."""
+    side = F.col("normal_balance_type")
+    signed = (F.when(side == "credit", F.col("cr_balance") - F.col("dr_balance"))
+              .when(side == "debit", F.col("dr_balance") - F.col("cr_balance")))
+    return F.coalesce(signed, F.lit(0)).cast(LEDGER)
+
+
 def member_balances(closure: DataFrame, members: DataFrame, balances: DataFrame,
                     currency: str = "USD") -> DataFrame:
     """Each account under each set with its balance in one currency, signed by its normal side."""
     acc = closure.filter(F.col("member_type") == "Account").select(
         "ancestor_set_id", F.col("member_id").alias("account_id"))
     bal = balances.filter(F.col("currency") == currency).select("account_id", "dr_balance", "cr_balance")
-    side = F.col("normal_balance_type")
-    signed = (F.when(side == "credit", F.col("cr_balance") - F.col("dr_balance"))
-              .when(side == "debit", F.col("dr_balance") - F.col("cr_balance"))
-              .otherwise(F.lit(0)))
     return (acc.join(normal_sides(members), "account_id", "left")
             .join(bal, "account_id", "left")
             .select("ancestor_set_id", "account_id", "normal_balance_type",
-                    F.coalesce(signed, F.lit(0)).cast(LEDGER).alias("balance")))
+                    signed_balance().alias("balance")))
 
 
 def coded_sets(members: DataFrame) -> DataFrame:

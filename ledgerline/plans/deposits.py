@@ -21,6 +21,13 @@ def deposit_balances(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_raw(spark, data_dir, "withdrawal_versions"))
 
 
+def deposit_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated movements of every deposit account with the balance after each."""
+    return deposits.deposit_statement(read_raw(spark, data_dir, "deposit_versions"),
+                                      read_raw(spark, data_dir, "withdrawal_versions"),
+                                      read_raw(spark, data_dir, "deposit_account_versions"))
+
+
 def threshold_confirmations(spark: SparkSession, data_dir: str,
                             threshold_usd: str = deposits.LARGE_TRANSACTION_USD) -> DataFrame:
     return deposits.threshold_confirmations(read_raw(spark, data_dir, "deposit_versions"),
@@ -68,6 +75,21 @@ SELECT deposit_account_id, CAST(sum(cents) / 100.0 AS DECIMAL(18,2)) AS balance_
 FROM t GROUP BY deposit_account_id
 """
 
+DEPOSIT_STATEMENT_SQL = f"""
+WITH m AS (
+  SELECT deposit_account_id, 'deposit' AS kind, id, created_at AS moved_at, status, reference, amount AS cents
+  FROM (SELECT * FROM deposit_versions {_CURRENT})
+  UNION ALL
+  SELECT deposit_account_id, 'withdrawal', id, created_at, status, reference, -amount
+  FROM (SELECT * FROM withdrawal_versions {_CURRENT}) WHERE approved)
+SELECT m.deposit_account_id, a.account_holder_id AS customer_id, kind, m.id, moved_at, m.status, reference,
+       CAST(cents / 100.0 AS DECIMAL(18,2)) AS amount_usd,
+       CAST(sum(COALESCE(cents, 0)) OVER (PARTITION BY m.deposit_account_id ORDER BY moved_at, kind, m.id
+                                          ROWS UNBOUNDED PRECEDING) / 100.0 AS DECIMAL(18,2)) AS balance_usd
+FROM m LEFT JOIN (SELECT * FROM deposit_account_versions {_CURRENT}) a ON a.id = m.deposit_account_id
+WHERE m.deposit_account_id IS NOT NULL
+"""
+
 THRESHOLD_CONFIRMATIONS_SQL = """
 SELECT 'deposit' AS kind, id, min(modified_at) FILTER (WHERE status = 'Confirmed') AS first_confirmed_at
 FROM deposit_versions GROUP BY id HAVING bool_or(status = 'Confirmed' AND amount >= 2500000)
