@@ -39,6 +39,23 @@ def dealt(items: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket, minlength=buckets))
 
 
+def packed(items: np.ndarray, buckets: int) -> bytes:
+    """A bucket's sorted items as bytes that compress well, whatever the number of buckets.
+
+    Items of one bucket leave the same remainder, so their quotients suffice.
+    These are kept as differences, all first bytes together, then all second
+    ones and so on: the highest bytes are then runs of zeros.
+    """
+    steps = np.diff(items // np.uint64(buckets), prepend=np.uint64(0))
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes, bucket: int, buckets: int) -> np.ndarray:
+    """The items that ``packed`` was given."""
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64) * np.uint64(buckets) + np.uint64(bucket)
+
+
 def totals(blocked: DataFrame, buckets: int,
            report: Callable[[pa.Table], dict[int, tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
     """Totals over all blocks, one answer row per block, kind and bucket.
@@ -54,14 +71,15 @@ def totals(blocked: DataFrame, buckets: int,
             order, ends = dealt(items, buckets)
             items, counts, start = items[order], counts[order].astype(np.uint32), 0
             for bucket, end in enumerate(ends.tolist()):
-                out.append((bucket, kind, block, items[start:end].tobytes(), counts[start:end].tobytes()))
+                out.append((bucket, kind, block, packed(items[start:end], buckets), counts[start:end].tobytes()))
                 start = end
         return pa.table({name: pa.array([row[i] for row in out], kind) for i, (name, kind) in enumerate(
             [("bucket", pa.int32()), ("kind", pa.int32()), ("block", pa.int32()), ("items", pa.binary()),
              ("counts", pa.binary())])})
 
     def add(rows: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, np.uint64) for x in rows["items"].to_pylist()]
+        bucket = rows["bucket"][0].as_py()
+        parts = [unpacked(x, bucket, buckets) for x in rows["items"].to_pylist()]
         counts = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["counts"].to_pylist()])
         distinct, place = np.unique(np.concatenate(parts), return_inverse=True)
         summed = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.int64)
