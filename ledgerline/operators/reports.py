@@ -257,53 +257,87 @@ def loan_status_report(portfolio: DataFrame) -> DataFrame:
         "category", "net_risk_usd", "reserve_usd", "percent_guaranteed")
 
 
-def loan_statement(loans: DataFrame, payments: DataFrame, names: DataFrame, net_payments: bool = False) -> DataFrame:
-    """Per loan, dated disbursement and payment rows with a running total.
+def loan_statement(loans: DataFrame, allocations: DataFrame, disbursals: DataFrame, delinquency: DataFrame,
+                   names: DataFrame) -> DataFrame:
+    """Dated disbursements and payments of each facility's loans, with the principal still owed after each date.
+
+    Every payment appears once, split into principal and interest, and only
+    its principal lowers the balance. ``disbursal_id`` is the loan that was
+    paid out or repaid (the smallest id where a payment repays several, NULL
+    for interest alone). Fees and VAT are not carried by the raw tables and
+    stay NULL.
+    """
+    usd = cents_to_usd("amount")
+    owed = (current_rows(disbursals).filter(F.col("obligation_id").isNotNull())
+            .groupBy("obligation_id").agg(F.min("id").alias("disbursal_id")))
+    pays = (current_rows(allocations).filter(F.col("payment_id").isNotNull()).join(owed, "obligation_id", "left")
+            .groupBy(F.col("beneficiary_id").alias("facility_id"), "payment_id")
+            .agg(F.min("disbursal_id").alias("disbursal_id"), F.max("effective").alias("entry_date"),
+                 F.sum(F.when(F.col("obligation_type") == "Disbursal", usd)).cast(USD).alias("principal_usd"),
+                 F.sum(F.when(F.col("obligation_type") == "Interest", usd)).cast(USD).alias("interest_usd"),
+                 F.sum(usd).cast(USD).alias("amount_usd"))
+            .withColumn("entry_type", F.lit("payment")))
+    paid_out = loans.select("facility_id", "disbursal_id", F.col("effective").alias("entry_date"),
+                            F.lit("disbursement").alias("entry_type"), F.lit(None).cast("string").alias("payment_id"),
+                            F.col("disbursed_usd").alias("principal_usd"), F.lit(None).cast(USD).alias("interest_usd"),
+                            F.col("disbursed_usd").alias("amount_usd"))
+    change = F.coalesce("principal_usd", F.lit(0))
+    entries = paid_out.unionByName(pays).withColumn(
+        "_change", F.when(F.col("entry_type") == "payment", -change).otherwise(change))
+    entries = running_total(entries, ["facility_id"], "entry_date", "_change", "principal_balance_usd")
+    # Customer, rate and maturity belong to the facility: all its loans carry the same.
+    lines = (loans.groupBy("facility_id").agg(*[F.min(c).alias(c) for c in ("customer_id", "annual_rate", "maturity")])
+             .join(delinquency.select("facility_id", "days_overdue"), "facility_id", "left")
+             .withColumn("days_overdue", F.coalesce("days_overdue", F.lit(0))))
+    (status,) = band_lookup("days_overdue", LOAN_STATUS_BANDS, "Canceled")
+    return entries.join(lines, "facility_id").join(names, "customer_id", "left").select(
+        "facility_id", "disbursal_id", "customer_id", "borrower_name", "annual_rate", "maturity", status.alias("status"),
+        "entry_date", "entry_type", "payment_id", "principal_usd", "interest_usd", F.lit(None).cast(USD).alias("fee_usd"),
+        F.lit(None).cast(USD).alias("vat_usd"), "amount_usd",
+        F.col("principal_balance_usd").cast("decimal(20,2)").alias("principal_balance_usd"))
+
 
-    Each payment of the facility appears on the statement of every loan of
-    that facility. By default it is added to the running total, as the
-    established statement does; ``net_payments=True`` subtracts it.
-    Fee and VAT columns are not carried by the raw tables and stay NULL.
+def with_country_codes(profile: DataFrame, countries: DataFrame | None) -> DataFrame:
+    """Adds the regulator's codes of residence and nationality as ``residence_code`` and ``nationality_code``.
+
+    ``countries`` holds ``code`` and ``iso_alpha_3_code``; an ISO code listed
+    several times has its lowest code, an unlisted one has none. Without
+    ``countries`` the ISO codes are reported as they are.
     """
-    disb = loans.select("disbursal_id", "facility_id", "customer_id", F.col("effective").alias("entry_date"),
-                        F.lit("disbursement").alias("entry_type"), F.lit(None).cast("string").alias("payment_id"),
-                        F.col("disbursed_usd").alias("amount_usd"))
-    pays = (loans.select("disbursal_id", "facility_id", "customer_id")
-            .join(payments.select("facility_id", "payment_id", F.col("last_effective").alias("entry_date"),
-                                  F.col("allocated_usd").alias("amount_usd")), "facility_id")
-            .select("disbursal_id", "facility_id", "customer_id", "entry_date", F.lit("payment").alias("entry_type"),
-                    "payment_id", "amount_usd"))
-    rows = disb.unionByName(pays)
-    signed = F.when((F.col("entry_type") == "payment") & F.lit(net_payments), -F.col("amount_usd")).otherwise(
-        F.col("amount_usd"))
-    rows = running_total(rows.withColumn("_signed", signed), ["disbursal_id"], "entry_date", "_signed",
-                         "running_usd")
-    return (rows.withColumn("running_usd", F.col("running_usd").cast("decimal(20,2)"))
-            .join(names, "customer_id", "left")
-            .select("disbursal_id", "facility_id", "customer_id", "borrower_name", "entry_date", "entry_type",
-                    "payment_id", "amount_usd", F.lit(None).cast(USD).alias("fee_usd"),
-                    F.lit(None).cast(USD).alias("vat_usd"), "running_usd"))
+    if countries is None:
+        return profile.withColumns({"residence_code": F.col("country_of_residence"), "nationality_code": F.col("nationality")})
+    codes = (countries.filter(F.col("iso_alpha_3_code").isNotNull()).groupBy("iso_alpha_3_code")
+             .agg(F.min(F.col("code").try_cast("long")).cast("string").alias("_code")))
+    for iso, code in (("country_of_residence", "residence_code"), ("nationality", "nationality_code")):
+        profile = profile.join(codes.select(F.col("iso_alpha_3_code").alias(iso), F.col("_code").alias(code)), iso, "left")
+    return profile
+
+
+def is_resident() -> Column:
+    """True for people who live in El Salvador, where that country is listed."""
+    return F.coalesce((F.col("country_of_residence") == "SLV") & F.col("residence_code").isNotNull(), F.lit(False))
+
+
+def country_code_list(customers: DataFrame, profile: DataFrame, countries: DataFrame) -> DataFrame:
+    """The country codes that each customer has in the debtor file (NRP-41) and in the insured-customer file (NRSF-03)."""
+    cust = current_rows(customers).select(F.col("id").alias("customer_id"), F.col("public_id").alias("customer_public_id"))
+    coded = with_country_codes(profile, countries).select(
+        "customer_id", "residence_code", "nationality_code", F.when(is_resident(), "Y").otherwise("N").alias("_resident"))
+    # Customers without a usable identity document are in the second file only.
+    files = F.when(F.col("_resident").isNull(), F.array(F.struct(F.lit("NRSF-03").alias("file"), F.lit("0").alias("resident")))
+                   ).otherwise(F.array(F.struct(F.lit("NRP-41").alias("file"), F.col("_resident").alias("resident")),
+                                       F.struct(F.lit("NRSF-03").alias("file"), F.lit("0").alias("resident"))))
+    return cust.join(coded, "customer_id", "left").withColumn("_f", F.explode(files)).select(
+        "_f.file", "customer_id", "customer_public_id", "residence_code", "nationality_code", "_f.resident")
 
 
 def debtor_register(customers: DataFrame, profile: DataFrame, countries: DataFrame | None = None) -> DataFrame:
     """NRP-41 file 1: one row per customer with usable KYC: split names, ids and fixed codes.
 
-    ``countries`` maps ISO alpha-3 codes (``iso_alpha_3_code``) to regulator
-    codes (``code``); without it the ISO codes are reported as they are.
+    ``countries`` is described at ``with_country_codes``.
     """
     cust = current_rows(customers).select(F.col("id").alias("customer_id"), "public_id")
-    p = cust.join(profile, "customer_id")
-    residence = F.col("country_of_residence")
-    nationality = F.col("nationality")
-    if countries is not None:
-        m = countries.groupBy("iso_alpha_3_code").agg(F.min("code").alias("code"))
-        p = (p.join(m.select(F.col("iso_alpha_3_code").alias("_r"), F.col("code").alias("_rc")),
-                    residence == F.col("_r"), "left")
-             .join(m.select(F.col("iso_alpha_3_code").alias("_n"), F.col("code").alias("_nc")),
-                   nationality == F.col("_n"), "left"))
-        residence_code, nationality_code = F.col("_rc").cast("string"), F.col("_nc").cast("string")
-    else:
-        residence_code, nationality_code = residence, nationality
+    p = cust.join(with_country_codes(profile, countries), "customer_id")
 
     def word(c: str, i: int) -> Column:
         return F.upper(F.split_part(F.col(c), F.lit(" "), F.lit(i)))
@@ -315,23 +349,23 @@ def debtor_register(customers: DataFrame, profile: DataFrame, countries: DataFra
         F.lit(None).cast("string").alias("apellido_casada"), F.lit(None).cast("string").alias("nombre_sociedad"),
         F.lit("1").alias("tipo_persona"), F.col("relationship_to_bank").alias("tipo_relacion"),
         F.lit("U").alias("tipo_identificador"), F.lit(None).cast("string").alias("nit_desactualizado"),
-        F.when(residence == "SLV", F.lit("Y")).otherwise(F.lit("N")).alias("residente"),
+        F.when(is_resident(), F.lit("Y")).otherwise(F.lit("N")).alias("residente"),
         F.col("economic_activity").alias("giro_persona"),
         F.lit(None).cast("string").alias("tamano_empresa"), F.lit(None).cast("string").alias("tipo_empresa"),
         F.lit(0.0).alias("reserva"), F.lit(NORMAL_DEBTOR_CATEGORY).alias("categoria_riesgo"),
         F.col("public_id").alias("numero_cliente"), F.col("passport_number").alias("id_alterno"),
         F.lit("PS").alias("tipo_id_alterno"), F.col("dob").alias("fecha_nacimiento"),
-        residence_code.alias("pais_residencia"), F.lit(0.0).alias("riesgo_consolidado"),
+        F.col("residence_code").alias("pais_residencia"), F.lit(0.0).alias("riesgo_consolidado"),
         F.col("gender").alias("sexo_persona"), F.col("occupation").alias("ocupación"),
-        F.col("tax_id_number").alias("id_pais_origen"), nationality_code.alias("nacionalidad"),
+        F.col("tax_id_number").alias("id_pais_origen"), F.col("nationality_code").alias("nacionalidad"),
         F.lit(None).cast("string").alias("nit_anterior"), F.lit(None).cast("string").alias("tipo_ident_anterior"),
         F.col("municipality").alias("distrito_residencia"),
     )
 
 
 def insured_customers(customers: DataFrame, profile: DataFrame, facilities: DataFrame,
-                      missing_as_zero: bool = False) -> DataFrame:
-    """NRSF-03 file 1: every current customer with identity and the guaranteed balance.
+                      missing_as_zero: bool = False, countries: DataFrame | None = None) -> DataFrame:
+    """NRSF-03 file 1: customer_id and the 27 typed fields of every current customer.
 
     The guaranteed balance is the lesser of the customer's total current
     collateral value and the cap. As established, a customer with no
@@ -343,22 +377,42 @@ def insured_customers(customers: DataFrame, profile: DataFrame, facilities: Data
     coll = fac.groupBy("customer_id").agg(F.sum(btc_value_usd("collateral", "price")).alias("_collateral_usd"))
     total = F.coalesce(F.col("_collateral_usd"), F.lit(0.0)) if missing_as_zero else F.col("_collateral_usd")
     cap = F.lit(INSURED_CAP_USD).cast("double")
-    out = cust.join(profile, "customer_id", "left").join(coll, "customer_id", "left")
+    out = cust.join(with_country_codes(profile, countries), "customer_id", "left").join(coll, "customer_id", "left")
+    nul = F.lit(None).cast("string")
+
+    def word(c: str, i: int) -> Column:
+        return F.upper(F.split_part(F.col(c), F.lit(" "), F.lit(i)))
+
     return out.select(
-        "customer_id", F.col("public_id").alias("customer_public_id"),
-        F.upper(F.split_part("first_name", F.lit(" "), F.lit(1))).alias("primer_nombre"),
-        F.upper(F.split_part("first_name", F.lit(" "), F.lit(2))).alias("segundo_nombre"),
-        F.upper(F.split_part("last_name", F.lit(" "), F.lit(1))).alias("primer_apellido"),
-        F.upper(F.split_part("last_name", F.lit(" "), F.lit(2))).alias("segundo_apellido"),
-        F.col("dob").alias("fecha_nacimiento"), F.col("gender").alias("sexo"),
-        "dui", F.col("tax_id_number").alias("nit"), F.col("passport_number").alias("pasaporte"),
-        F.col("country_of_residence").alias("pais_residencia"), F.col("nationality").alias("nacionalidad"),
-        F.col("address").alias("direccion"), F.col("phone_number").alias("telefono"), F.col("email").alias("correo"),
-        F.col("occupation").alias("ocupacion"),
+        "customer_id", F.col("public_id").alias("niu"),
+        word("first_name", 1).alias("primer_nombre"), word("first_name", 2).alias("segundo_nombre"),
+        nul.alias("tercer_nombre"),
+        word("last_name", 1).alias("primer_apellido"), word("last_name", 2).alias("segundo_apellido"),
+        nul.alias("apellido_casada"), nul.alias("razon_social"), F.lit("1").alias("tipo_persona"),
+        F.col("nationality_code").alias("nacionalidad"), F.col("economic_activity").alias("actividad_economica"),
+        F.col("residence_code").alias("pais_residencia"), F.lit("15").alias("departamento"), F.lit("00").alias("distrito"),
+        F.col("address").alias("direccion"), F.col("phone_number").alias("telefono_fijo"),
+        F.col("phone_number").alias("celular"), F.col("email").alias("correo"), F.lit("0").alias("es_residente"),
+        F.lit("1").alias("tipo_sector"), F.col("dob").alias("fecha_nacimiento"), F.col("gender").alias("genero"),
+        F.col("marital_status").alias("estado_civil"), F.lit(NORMAL_DEBTOR_CATEGORY).alias("clasificacion_riesgo"),
+        F.col("relationship_to_bank").alias("tipo_relacion"), nul.alias("agencia"),
         F.round(F.least(total, cap), 2).alias("saldo_garantizado"),
     )
 
 
+# NRSF-03 file 1 field layout: (field, kind, width).
+INSURED_CUSTOMERS_LAYOUT = (
+    ("niu", "text", 25), ("primer_nombre", "text", 30), ("segundo_nombre", "text", 30), ("tercer_nombre", "text", 30),
+    ("primer_apellido", "text", 30), ("segundo_apellido", "text", 30), ("apellido_casada", "text", 30),
+    ("razon_social", "text", 80), ("tipo_persona", "text", 1), ("nacionalidad", "text", 4),
+    ("actividad_economica", "text", 6), ("pais_residencia", "text", 6), ("departamento", "text", 2),
+    ("distrito", "text", 2), ("direccion", "text", 100), ("telefono_fijo", "text", 30), ("celular", "text", 30),
+    ("correo", "text", 50), ("es_residente", "text", 1), ("tipo_sector", "text", 1), ("fecha_nacimiento", "text", 10),
+    ("genero", "text", 1), ("estado_civil", "text", 1), ("clasificacion_riesgo", "text", 2),
+    ("tipo_relacion", "text", 1), ("agencia", "text", 7), ("saldo_garantizado", "money", None),
+)
+
+
 def insured_deposits(balances: DataFrame, accounts: DataFrame, customers: DataFrame, facilities: DataFrame,
                      as_of: str = "2026-01-01") -> DataFrame:
     """NRSF-03 file 2: each deposit account with movements, its holder, facilities and valuation.

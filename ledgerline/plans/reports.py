@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import credit, deposits, kyc, layout, reports
 from ledgerline.operators.versioning import current_rows
+from ledgerline.plans import customers as customer_jobs
+from ledgerline.plans import lookups
 from ledgerline.plans.lending import DEFAULT_AS_OF, LOAN_BOOK_SQL, LOAN_RESERVES_SQL
 from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_raw
@@ -75,9 +77,9 @@ def loan_status_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     return reports.loan_status_report(loan_portfolio(spark, data_dir, as_of))
 
 
-def loan_statement(spark: SparkSession, data_dir: str, net_payments: bool = False) -> DataFrame:
-    i = _Inputs(spark, data_dir)
-    return reports.loan_statement(i.loans(), credit.payment_summary(i.allocations), i.names(), net_payments)
+def loan_statement(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    i = _Inputs(spark, data_dir, as_of)
+    return reports.loan_statement(i.loans(), i.allocations, i.disbursals, i.delinquency(), i.names())
 
 
 def debtor_register(spark: SparkSession, data_dir: str, countries: DataFrame | None = None) -> DataFrame:
@@ -86,9 +88,21 @@ def debtor_register(spark: SparkSession, data_dir: str, countries: DataFrame | N
     return reports.debtor_register(i.customers, kyc.customer_profile(i.applicants), countries)
 
 
-def insured_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def insured_customers(spark: SparkSession, data_dir: str, countries: DataFrame | None = None) -> DataFrame:
+    """NRSF-03 file 1, rendered in its 27-field layout."""
     i = _Inputs(spark, data_dir)
-    return reports.insured_customers(i.customers, kyc.customer_profile(i.applicants), i.facilities)
+    frame = reports.insured_customers(i.customers, kyc.customer_profile(i.applicants), i.facilities, countries=countries)
+    return layout.apply_layout(frame, reports.INSURED_CUSTOMERS_LAYOUT)
+
+
+def regulator_country_codes(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write both customer files with the regulator's country codes, and list the codes of every customer in them."""
+    i = _Inputs(spark, data_dir)
+    countries = lookups.lookup(spark, data_dir, "countries")
+    publish_many(spark, {"nrp_41_01_persona": debtor_register(spark, data_dir, countries),
+                         "nrsf_03_01_cliente": insured_customers(spark, data_dir, countries)},
+                 target_dir or new_run_dir(spark, "filings"))
+    return reports.country_code_list(i.customers, kyc.kyc_flatten(i.applicants), countries)
 
 
 def insured_deposits(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -191,3 +205,19 @@ FROM r JOIN book b USING (disbursal_id)
 LEFT JOIN dpub d ON d.id = r.disbursal_id LEFT JOIN fpub f ON f.id = r.facility_id
 LEFT JOIN cpub c ON c.id = b.customer_id
 """
+
+REGULATOR_COUNTRY_CODES_SQL = f"""
+WITH codes AS (SELECT regexp_extract(line, '([^,]*)$', 1) AS iso,
+                      CAST(min(CAST(split_part(line, ',', 1) AS BIGINT)) AS VARCHAR) AS code
+               FROM lookup_lines WHERE file_name = 'countries' AND line_no > 0 GROUP BY 1 HAVING iso <> ''),
+c AS (SELECT cu.id AS customer_id, cu.public_id AS customer_public_id, i.customer_id IS NOT NULL AS identified,
+             i.residence_iso, r.code AS residence_code, n.code AS nationality_code
+      FROM (SELECT * FROM customer_versions {_CURRENT}) cu
+      LEFT JOIN ({customer_jobs.CUSTOMER_IDENTITIES_SQL}) i ON i.customer_id = cu.id
+      LEFT JOIN codes r ON r.iso = i.residence_iso LEFT JOIN codes n ON n.iso = i.nationality_iso)
+SELECT 'NRP-41' AS file, customer_id, customer_public_id, residence_code, nationality_code,
+       CASE WHEN residence_iso = 'SLV' AND residence_code IS NOT NULL THEN 'Y' ELSE 'N' END AS resident
+FROM c WHERE identified
+UNION ALL
+SELECT 'NRSF-03', customer_id, customer_public_id, residence_code, nationality_code, '0' FROM c
+"""

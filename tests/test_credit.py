@@ -171,3 +171,24 @@ def test_layout_renders_money_dates_and_widths(spark):
     assert r[0] == "-1.01" and r[1] == "2.68" and r[2] is None
     assert r[3] == "2024-03-05" and r[4] == "20240305"
     assert r[5] == "12345678901234" and r[6] == "áéíóúáéíóú"
+
+
+def test_loan_statement_shows_each_payment_once_and_lowers_the_balance(spark):
+    from ledgerline.operators import reports
+
+    loans = spark.createDataFrame(
+        [("d1", "f", "c", d("2024-01-01"), d("2025-01-01"), 100), ("d2", "f", "c", d("2024-02-01"), d("2025-01-01"), 200)],
+        "disbursal_id string, facility_id string, customer_id string, effective date, maturity date, disbursed_usd int"
+    ).selectExpr("* EXCEPT (disbursed_usd)", "CAST(disbursed_usd AS DECIMAL(18,2)) AS disbursed_usd",
+                 "CAST(12 AS DECIMAL(12,6)) AS annual_rate")
+    disbursals = table(spark, "disbursal_versions", [{"id": "d1", "obligation_id": "o1"}, {"id": "d2", "obligation_id": "o2"}])
+    paid = {"payment_id": "p", "beneficiary_id": "f", "effective": d("2024-03-01")}
+    allocations = table(spark, "allocation_versions", [
+        {"id": "a1", "obligation_id": "o2", "obligation_type": "Disbursal", "amount": 5000, **paid},
+        {"id": "a2", "obligation_id": "i1", "obligation_type": "Interest", "amount": 500, **paid}])
+    late = spark.createDataFrame([], "facility_id string, days_overdue int")
+    names = spark.createDataFrame([("c", "Ana Paz")], "customer_id string, borrower_name string")
+    rows = reports.loan_statement(loans, allocations, disbursals, late, names).orderBy("entry_date").collect()
+    assert [(r.entry_type, r.disbursal_id, r.amount_usd, r.principal_balance_usd) for r in rows] == [
+        ("disbursement", "d1", 100, 100), ("disbursement", "d2", 200, 300), ("payment", "d2", 55, 250)]
+    assert (rows[2].principal_usd, rows[2].interest_usd, rows[2].borrower_name) == (50, 5, "Ana Paz")
