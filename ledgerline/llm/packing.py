@@ -21,6 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,11 +32,11 @@ from ledgerline.llm.store import stored
 _PIECES = "array<struct<piece int, start long, length long, ids_crc32 long>>"
 _RANK_BUCKETS = 512
 _MEMO_WORDS = 800_000
-_TOGETHER = 64
+_TOGETHER_BYTES = 16_000_000
 
 
 class WordTokenizer:
-    """Token ids of texts under a tokenizer that never joins across white space.
+    """Token ids of texts under a lower-casing tokenizer that never joins across white space.
 
     Each distinct word is tokenized once and remembered, which is several
     times faster than tokenizing running text. The memory is emptied when it
@@ -47,48 +49,65 @@ class WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._ends = np.zeros(1 + max(vocabulary.values(), default=0), bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
-    def _encode(self, parts: list[bytes]) -> dict[bytes, bytes]:
+    def _encode(self, parts: set[str]) -> dict[str, bytes]:
         """Ids of each part, as little-endian unsigned 32-bit integers.
 
         Words of letters alone are tokenized as one text, cut after the tokens
         that end a word, which costs half as much as one call a word.
         """
-        letters = [part for part in parts if part.decode().isalpha()]
-        ids = np.array(self._tokenizer.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)[0].ids,
-                       "<u4")
-        ends = 4 * (np.flatnonzero(self._ends[ids]) + 1)
+        letters = [part for part in parts if part.isalpha()]
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()
         found = {}
         if len(ends) == len(letters):
-            raw, start = ids.tobytes(), 0
-            for part, end in zip(letters, ends.tolist()):
-                found[part] = raw[start:end]
-                start = end
+            raw = ids.tobytes()
+            found = {part: raw[start:end] for part, start, end in zip(letters, [0] + ends, ends)}
         rest = [part for part in parts if part not in found]
-        encoded = self._tokenizer.encode_batch_fast([part.decode() for part in rest], add_special_tokens=False)
-        return found | {part: np.array(e.ids, "<u4").tobytes() for part, e in zip(rest, encoded)}
+        encoded = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        found.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(rest, encoded))
+        return found
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Remember the ids of each word; a final run of full stops and commas is tokenized apart."""
-        parts = {}
-        for word in words:
-            stem = word.rstrip(b".,")
-            parts[word] = (stem, word[len(stem):]) if stem.decode().isalpha() else (word, b"")
-        new = [part for part in {part for pair in parts.values() for part in pair} if part and part not in self._known]
-        self._known |= self._encode(new) | {b"": b""}
-        self._known |= {word: self._known[stem] + self._known[tail] for word, (stem, tail) in parts.items() if tail}
+        stems = [word.rstrip(".,") for word in words]
+        stems = [stem if stem.isalpha() else word for stem, word in zip(stems, words)]
+        ended = [(word, stem) for word, stem in zip(words, stems) if len(word) > len(stem)]
+        known = self._known
+        known.update(self._encode({*stems, *(word[len(stem):] for word, stem in ended)} - known.keys()))
+        known.update((word, known[stem] + known[word[len(stem):]]) for word, stem in ended)
+
+    def _encode_together(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Ids of each text; every distinct word of them all is looked up once."""
+        split = pc.ascii_split_whitespace(pa.array([text.lower() for text in texts], pa.binary()).cast(pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self._known) > _MEMO_WORDS:
+            self._known.clear()
+        found = [self._known.get(word) for word in words]
+        if missing := [word for word, ids in zip(words, found) if ids is None]:
+            self._learn(missing)
+            found = [self._known[word] if ids is None else ids for word, ids in zip(words, found)]
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        _, places, data = ids.buffers()
+        if not len(ids):
+            yield from (b"" for _ in texts)
+            return
+        bounds = np.frombuffer(places, np.int64)[split.offsets.to_numpy()].tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            yield data[start:end].to_pybytes()
 
     def encode_all(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
-        for at in range(0, len(texts), _TOGETHER):
-            split = [text.split() for text in texts[at:at + _TOGETHER]]
-            if len(self._known) > _MEMO_WORDS:
-                self._known.clear()
-            if missing := {word for words in split for word in words if word not in self._known}:
-                self._learn(missing)
-            for words in split:
-                yield b"".join(map(self._known.__getitem__, words))
+        together, size = [], 0
+        for text in texts:
+            together.append(text)
+            size += len(text)
+            if size >= _TOGETHER_BYTES:
+                yield from self._encode_together(together)
+                together, size = [], 0
+        yield from self._encode_together(together)
 
 
 #: One tokenizer per worker process, so that its memory of words outlives a task.
