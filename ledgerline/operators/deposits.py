@@ -89,20 +89,25 @@ def holder_public_ids(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     return acc.join(cust, "customer_id", "left")
 
 
-def large_transactions(deposits: DataFrame, withdrawals: DataFrame, accounts: DataFrame,
-                       customers: DataFrame, threshold_usd: str = LARGE_TRANSACTION_USD) -> DataFrame:
-    """Current state of every movement ever confirmed at the threshold or more, dated at first confirmation."""
+def large_movements(deposits: DataFrame, withdrawals: DataFrame, accounts: DataFrame,
+                    customers: DataFrame, threshold_usd: str = LARGE_TRANSACTION_USD) -> DataFrame:
+    """Current state of every movement ever confirmed at the threshold or more, with its account and holder."""
     hits = threshold_confirmations(deposits, withdrawals, threshold_usd)
 
     def current(df: DataFrame, kind: str) -> DataFrame:
-        return current_rows(df).select(F.lit(kind).alias("kind"), "id", "public_id", "status",
+        return current_rows(df).select(F.lit(kind).alias("kind"), "id", "public_id", "status", "reference",
                                        cents_to_usd("amount").alias("amount_usd"), "deposit_account_id")
 
     movements = current(deposits, "deposit").unionByName(current(withdrawals, "withdrawal"))
-    holders = holder_public_ids(accounts, customers).select("deposit_account_id", "customer_public_id")
-    out = hits.join(movements, ["kind", "id"]).join(holders, "deposit_account_id", "left")
+    return (hits.join(movements, ["kind", "id"])
+            .join(holder_public_ids(accounts, customers), "deposit_account_id", "left"))
+
+
+def large_transactions(deposits: DataFrame, withdrawals: DataFrame, accounts: DataFrame,
+                       customers: DataFrame, threshold_usd: str = LARGE_TRANSACTION_USD) -> DataFrame:
+    """The large movements dated at first confirmation: withdrawals have a sending account, deposits a receiving one."""
     is_withdrawal = F.col("kind") == "withdrawal"
-    return out.select(
+    return large_movements(deposits, withdrawals, accounts, customers, threshold_usd).select(
         "kind", "id", "public_id", F.col("first_confirmed_at").alias("reported_at"), "amount_usd", "status",
         F.when(is_withdrawal, F.col("deposit_account_id")).alias("sender_account_id"),
         F.when(~is_withdrawal, F.col("deposit_account_id")).alias("receiver_account_id"),

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import json_schemas as js
 from ledgerline.functions.money import USD, btc_value_usd, cents_to_usd, try_ratio, two_decimal_text
-from ledgerline.operators.credit import (LOAN_STATUS_BANDS, allocation_totals, band_lookup, latest_price,
-                                         reserve_positions)
+from ledgerline.operators.credit import (LOAN_STATUS_BANDS, allocation_totals, band_lookup, reserve_positions)
 from ledgerline.operators.entities import as_of_date
 from ledgerline.operators.relational import running_total
 from ledgerline.operators.versioning import current_rows
@@ -44,6 +43,10 @@ INSURED_CAP_USD = "10289.00"
 BANK_ADDRESS = {"full_address": "Avenida Barcelona 1, CP1101, San Salvador, El Salvador",
                 "town_id": "06", "region_id": "0614"}
 
+# Person type and account class on financial-intelligence filings.
+NATURAL_PERSON = 1
+ACCOUNT_CLASS = "Cuenta Corriente"
+
 # Old and new ledger accounts shown on the loan status report.
 STATUS_OLD_ACCOUNT = "114"
 STATUS_NEW_ACCOUNT = "114"
@@ -247,12 +250,19 @@ def loan_portfolio(loans: DataFrame, delinquency: DataFrame, names: DataFrame, d
     )
 
 
-def loan_status_report(portfolio: DataFrame) -> DataFrame:
-    """Snapshot of each loan's status band with its old and new ledger accounts and figures."""
-    return portfolio.select(
+def loan_status_report(portfolio: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each loan's status band with its status at an earlier date, ledger accounts and figures.
+
+    ``earlier`` is ``credit.facility_delinquency`` at that date, over the
+    obligations as they were known then.
+    """
+    (previous,) = band_lookup("_days_before", LOAN_STATUS_BANDS, "Canceled")
+    before = earlier.select("facility_id", F.col("days_overdue").alias("_days_before"))
+    return (portfolio.join(before, "facility_id", "left")
+            .withColumn("_days_before", F.coalesce("_days_before", F.lit(0)))).select(
         "disbursal_id", "facility_id", "customer_id", "borrower_name", "effective", "maturity", "disbursed_usd",
         "balance_usd", "collateral_usd", "days_overdue", "instalments_overdue", "status",
-        F.col("status").alias("previous_status"),
+        previous.alias("previous_status"),
         F.lit(STATUS_OLD_ACCOUNT).alias("old_ledger_account"), F.lit(STATUS_NEW_ACCOUNT).alias("new_ledger_account"),
         "category", "net_risk_usd", "reserve_usd", "percent_guaranteed")
 
@@ -415,55 +425,85 @@ INSURED_CUSTOMERS_LAYOUT = (
 
 def insured_deposits(balances: DataFrame, accounts: DataFrame, customers: DataFrame, facilities: DataFrame,
                      as_of: str = "2026-01-01") -> DataFrame:
-    """NRSF-03 file 2: each deposit account with movements, its holder, facilities and valuation.
+    """NRSF-03 file 2: ids and the 34 typed fields of each deposit account with movements, one row per account.
 
-    As established, an account repeats once per facility of its holder, and
-    its USD balance is valued at the newest bitcoin price as if it were an
-    amount of sats (kept so the filing matches earlier ones).
+    The holder's activated facilities are summed up: ``monto_minimo`` is the
+    value of all their collateral and ``fecha_vencimiento`` the last maturity.
+    Balances are the account's own, in dollars. The bank pays no interest on
+    deposits. The ledger account has no code in the raw tables and stays NULL.
     """
     acc = current_rows(accounts).select(F.col("id").alias("deposit_account_id"),
                                         F.col("public_id").alias("account_public_id"),
-                                        F.col("account_holder_id").alias("customer_id"), "status")
+                                        F.col("account_holder_id").alias("customer_id"))
     cust = public_ids(customers, "customer_id", "customer_public_id")
-    fac = current_rows(facilities).select("customer_id", F.col("public_id").alias("facility_public_id"))
-    price = F.broadcast(latest_price(facilities).select(cents_to_usd("_latest_price").alias("_price_usd")))
-    number = F.substring(F.upper(F.replace(F.col("deposit_account_id"), F.lit("-"), F.lit(""))), 1, 20)
+    pledged = (current_rows(facilities).filter(F.col("activated_at").isNotNull()).groupBy("customer_id")
+               .agg(F.sum(btc_value_usd("collateral", "price")).alias("_collateral_usd"),
+                    F.max("maturity_date").alias("_maturity")))
     out = (balances.join(acc, "deposit_account_id", "left").join(cust, "customer_id", "left")
-           .join(fac, "customer_id", "left").crossJoin(price))
+           .join(pledged, "customer_id", "left"))
+    nul, none, balance = F.lit(None).cast("string"), F.lit(0.0), F.col("balance_usd")
     return out.select(
-        "deposit_account_id", number.alias("numero_cuenta"), "account_public_id", "customer_public_id",
-        "facility_public_id", "status", "balance_usd",
-        F.to_date("first_modified_at").alias("fecha_apertura"), F.to_date("last_modified_at").alias("fecha_ultimo_movimiento"),
-        F.last_day(F.add_months(as_of_date(as_of), -1)).alias("fecha_corte"),
-        (F.col("balance_usd").cast("double") / 1e8 * F.col("_price_usd").cast("double")).alias("saldo_valorado"),
+        "deposit_account_id", "account_public_id", "customer_public_id",
+        F.lit("BTCL").alias("codigo_producto"), nul.alias("agencia"), F.lit("O").alias("tipo_periodicidad"),
+        none.alias("tasa_vigente"), none.alias("tasa_inicial"),
+        F.to_date("first_modified_at").alias("fecha_inicial_tasa"), F.lit(None).cast("date").alias("fecha_fin_tasa"),
+        F.lit("FI").alias("tipo_tasa"), F.lit("OT").alias("forma_pago_interes"), none.alias("tasa_referencia"),
+        none.alias("porcentaje_intereses"), none.alias("porcentaje_comision"),
+        F.lit("1").alias("tipo_titularidad"), F.lit(1).alias("numero_titulares"), F.lit("NA").alias("plazo_cuenta"),
+        F.lit("1").alias("condiciones_especiales"), F.lit("").alias("explicacion_condiciones"),
+        F.to_date("first_modified_at").alias("fecha_apertura"), F.col("_maturity").alias("fecha_vencimiento"),
+        F.col("_collateral_usd").alias("monto_minimo"), nul.alias("codigo_cuenta_contable"),
+        none.alias("fondos_compensacion"), balance.alias("fondos_restringidos"), none.alias("transacciones_pendientes"),
+        F.lit("0").alias("negociabilidad"), F.lit("USD").alias("moneda"), balance.alias("saldo_moneda_original"),
+        F.to_date("last_modified_at").alias("fecha_ultima_transaccion"), none.alias("saldo_intereses"),
+        balance.alias("saldo_total"), F.lit("1").alias("estado"),
+        F.upper(F.replace(F.col("deposit_account_id"), F.lit("-"), F.lit(""))).alias("numero_cuenta"),
+        F.last_day(F.add_months(as_of_date(as_of), -1)).alias("dia_corte"), balance.alias("saldo_capital"),
     )
 
 
-def large_transaction_filing(large: DataFrame, accounts: DataFrame, names: DataFrame) -> DataFrame:
-    """UIF-07: 16 fields per large movement with holder identity, bank details and fixed codes."""
-    acc = current_rows(accounts).select(F.col("id").alias("_account_id"), F.col("account_holder_id").alias("customer_id"))
-    account = F.coalesce("sender_account_id", "receiver_account_id")
-    address = F.to_json(F.struct(*[F.lit(v).alias(k) for k, v in BANK_ADDRESS.items()]))
-    out = large.join(acc, account == F.col("_account_id"), "left").join(names, "customer_id", "left")
-    return out.select(
-        F.col("public_id").alias("numero_transaccion"),
-        F.date_format("reported_at", "yyyy-MM-dd").alias("fecha_transaccion"),
-        F.when(F.col("kind") == "deposit", F.lit("DEPOSITO")).otherwise(F.lit("RETIRO")).alias("tipo_transaccion"),
-        F.lit("ELECTRONICO").alias("medio"),
-        two_decimal_text(F.col("amount_usd")).alias("monto"),
-        F.lit("USD").alias("moneda"),
-        F.col("status").alias("estado"),
-        F.col("sender_account_id").alias("cuenta_origen"),
-        F.col("receiver_account_id").alias("cuenta_destino"),
-        F.col("customer_public_id").alias("cliente"),
-        F.col("borrower_name").alias("nombre_cliente"),
-        F.lit("SLV").alias("pais"),
-        address.alias("direccion_banco"),
-        F.lit(BANK_ADDRESS["town_id"]).alias("municipio_banco"),
-        F.lit(BANK_ADDRESS["region_id"]).alias("departamento_banco"),
-        F.col("kind").alias("clase"),
-    )
+# NRSF-03 file 2 field layout: (field, kind, width).
+INSURED_DEPOSITS_LAYOUT = (
+    ("codigo_producto", "text", 4), ("agencia", "text", 7), ("tipo_periodicidad", "text", 1),
+    ("tasa_vigente", "money", None), ("tasa_inicial", "money", None), ("fecha_inicial_tasa", "compact", None),
+    ("fecha_fin_tasa", "date", None), ("tipo_tasa", "text", 2), ("forma_pago_interes", "text", 2),
+    ("tasa_referencia", "money", None), ("porcentaje_intereses", "money", None), ("porcentaje_comision", "money", None),
+    ("tipo_titularidad", "text", 1), ("numero_titulares", "int", None), ("plazo_cuenta", "text", 8),
+    ("condiciones_especiales", "text", 1), ("explicacion_condiciones", "text", 100), ("fecha_apertura", "date", None),
+    ("fecha_vencimiento", "compact", None), ("monto_minimo", "money", None), ("codigo_cuenta_contable", "text", 20),
+    ("fondos_compensacion", "money", None), ("fondos_restringidos", "money", None),
+    ("transacciones_pendientes", "money", None), ("negociabilidad", "text", 1), ("moneda", "text", 3),
+    ("saldo_moneda_original", "money", None), ("fecha_ultima_transaccion", "compact", None),
+    ("saldo_intereses", "money", None), ("saldo_total", "money", None), ("estado", "text", 1),
+    ("numero_cuenta", "text", 20), ("dia_corte", "date", None), ("saldo_capital", "money", None),
+)
+
 
+def large_transaction_filing(movements: DataFrame, names: DataFrame) -> DataFrame:
+    """UIF-07: the 16 fields of each large movement (``deposits.large_movements``).
+
+    Person A sends and person B receives: the holder is person A of a
+    withdrawal and person B of a deposit, and the other person's fields stay
+    NULL, as the bank's records don't name them.
+    """
+    sent = F.col("kind") == "withdrawal"
+    station = F.to_json(F.struct(F.lit(BANK_ADDRESS["full_address"]).alias("direccionAgencia"),
+                                 F.lit(BANK_ADDRESS["region_id"]).alias("idDepartamento"),
+                                 F.lit(BANK_ADDRESS["town_id"]).alias("idMunicipio")))
+    known = F.col("customer_public_id").isNotNull()
+    person = F.when(known, F.to_json(F.struct(F.col("customer_public_id").alias("numeroCliente"),
+                                              F.col("borrower_name").alias("nombre"))))
+    kind_of_person, account_class = F.when(known, F.lit(NATURAL_PERSON)), F.lit(ACCOUNT_CLASS)
+    return movements.join(names, "customer_id", "left").select(
+        F.col("public_id").alias("numeroregistrobancario"), station.alias("estacionservicio"),
+        F.col("first_confirmed_at").alias("fechatransaccion"),
+        F.when(sent, kind_of_person).alias("tipopersonaa"), F.when(sent, person).alias("detallespersonaa"),
+        F.when(~sent, kind_of_person).alias("tipopersonab"), F.when(~sent, person).alias("detallespersonab"),
+        F.when(sent, F.col("account_public_id")).alias("numerocuentapo"), F.when(sent, account_class).alias("clasecuentapo"),
+        F.col("reference").alias("conceptotransaccionpo"), F.col("amount_usd").alias("valorotrosmedioselectronicospo"),
+        F.when(~sent, F.col("account_public_id")).alias("numeroproductopb"),
+        F.when(~sent, account_class).alias("clasecuentapb"), F.col("amount_usd").alias("montotransaccionpb"),
+        F.col("amount_usd").alias("valormedioelectronicopb"), F.lit(None).cast("string").alias("bancocuentadestinatariapb"))
 
 
 # Deposit type code for cash deposits pledged as collateral.

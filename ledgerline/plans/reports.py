@@ -6,6 +6,8 @@ figures and the report frame in the same plan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +76,10 @@ def loan_portfolio(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
 
 
 def loan_status_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return reports.loan_status_report(loan_portfolio(spark, data_dir, as_of))
+    """Status of every loan at ``as_of`` and at the start of the month before it."""
+    before = (dt.date.fromisoformat(as_of).replace(day=1) - dt.timedelta(days=1)).replace(day=1).isoformat()
+    known = read_raw(spark, data_dir, "obligation_versions").filter(F.col("modified_at") < F.lit(before).cast("timestamp"))
+    return reports.loan_status_report(loan_portfolio(spark, data_dir, as_of), credit.facility_delinquency(known, before))
 
 
 def loan_statement(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -113,8 +118,8 @@ def insured_deposits(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
 
 def large_transaction_filing(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _Inputs(spark, data_dir)
-    large = deposits.large_transactions(i.deposits, i.withdrawals, i.accounts, i.customers)
-    return reports.large_transaction_filing(large, i.accounts, i.names())
+    large = deposits.large_movements(i.deposits, i.withdrawals, i.accounts, i.customers)
+    return reports.large_transaction_filing(large, i.names())
 
 
 def facility_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +158,7 @@ def apply_layout(spark: SparkSession, data_dir: str, target_dir: str | None = No
             reports.pledged_collateral_frame(reports.pledged_collateral(positions)),
             reports.PLEDGED_COLLATERAL_LAYOUT),
         "nrsf_03_01_cliente": insured_customers(spark, data_dir),
-        "nrsf_03_02_depositos": insured_deposits(spark, data_dir),
+        "nrsf_03_02_depositos": layout.apply_layout(insured_deposits(spark, data_dir), reports.INSURED_DEPOSITS_LAYOUT),
         "uif_07_otros_medios_electronicos": large_transaction_filing(spark, data_dir),
     }
     rendered = {name: df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])

@@ -2,8 +2,8 @@
 
 import json
 
-from builders import table, ts
-from ledgerline.operators import deposits, kyc
+from builders import d, table, ts
+from ledgerline.operators import deposits, kyc, layout, reports
 
 
 def test_threshold_boundary_and_reversal(spark):
@@ -90,8 +90,6 @@ def test_kyc_sync_resumes_after_a_rate_limit(spark):
 
 
 def test_debtor_register_maps_repeated_iso_codes_once_and_caps_guarantees(spark):
-    from ledgerline.operators import reports
-
     customers = table(spark, "customer_versions", [{"id": "c4", "public_id": "7"}, {"id": "c5", "public_id": "8"}])
     resident = json.loads(GOOD)
     resident["info"]["nationality"] = "SLV"
@@ -117,3 +115,29 @@ def test_debtor_register_maps_repeated_iso_codes_once_and_caps_guarantees(spark)
     zeroed = {r.customer_id: r.saldo_garantizado for r in
               reports.insured_customers(customers, profile, facilities, missing_as_zero=True).collect()}
     assert zeroed == {"c4": 10289.0, "c5": 0.0}
+
+
+def test_deposit_filings_have_one_row_per_account_and_movement(spark):
+    # Accounts, people and amounts below are made up for the test.
+    dep = table(spark, "deposit_versions", [{"id": "d", "amount": 3_000_000, "status": "Confirmed", "public_id": "D1",
+                                             "reference": "salary", "deposit_account_id": "a-1"}])
+    wd = table(spark, "withdrawal_versions", [{"id": "w", "amount": 2_500_000, "status": "Confirmed", "public_id": "W1",
+                                               "approved": True, "deposit_account_id": "a-1"}])
+    accounts = table(spark, "deposit_account_versions", [{"id": "a-1", "public_id": "A1", "account_holder_id": "c"}])
+    customers = table(spark, "customer_versions", [{"id": "c", "public_id": "C1"}])
+    active = {"customer_id": "c", "activated_at": ts("2024-01-02 00:00:00"), "collateral": 100_000_000, "price": 5_000_000}
+    facilities = table(spark, "facility_versions", [{"id": "f1", "maturity_date": d("2025-01-01"), **active},
+                                                    {"id": "f2", "maturity_date": d("2026-01-01"), **active}])
+    insured = reports.insured_deposits(deposits.deposit_balances(dep, wd), accounts, customers, facilities)
+    (row,) = layout.apply_layout(insured, reports.INSURED_DEPOSITS_LAYOUT).collect()
+    assert len(row) == 34
+    assert (row.numero_cuenta, row.saldo_total, row.monto_minimo, row.fecha_vencimiento) == (
+        "A1", "5000.00", "100000.00", "20260101")
+
+    names = spark.createDataFrame([("c", "Ana Pérez")], "customer_id string, borrower_name string")
+    filing = reports.large_transaction_filing(deposits.large_movements(dep, wd, accounts, customers), names)
+    rows = {r.numeroregistrobancario: r for r in filing.collect()}
+    assert len(filing.columns) == 16 and set(rows) == {"D1", "W1"}
+    assert rows["D1"].numeroproductopb == rows["W1"].numerocuentapo == "A1"
+    assert rows["D1"].numerocuentapo is None and rows["D1"].conceptotransaccionpo == "salary"
+    assert "Ana Pérez" in rows["D1"].detallespersonab and rows["D1"].detallespersonaa is None
