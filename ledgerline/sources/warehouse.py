@@ -3,8 +3,9 @@
 A published table is a Parquet folder named after the table inside a
 schema folder. Each publish writes a fresh versioned folder and then
 switches a small pointer file to it, so readers never see a half-written
-table and a job never writes over a path it is reading. Writing a result
-and reading it back also cuts the lineage of long plans.
+table and a job never writes over a path it is reading. Replaced copies stay
+on disk, since running jobs may still read them. Writing a result and reading
+it back also cuts the lineage of long plans.
 """
 
 from __future__ import annotations
@@ -54,6 +55,11 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def schema_path(spark: SparkSession, schema: str) -> str:
+    """The lasting folder of a warehouse schema, the same in every run."""
+    return f"{work_root(spark)}/warehouse/{schema}"
+
+
 def publish(spark: SparkSession, df: DataFrame, name: str, schema_dir: str | None = None,
             mode: str = "overwrite") -> str:
     """Publish ``df`` as table ``name`` under ``schema_dir``; returns the folder now current.

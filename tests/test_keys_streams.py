@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from builders import table, ts
 from ledgerline.operators import keys
 from ledgerline.operators.versioning import current_rows
+from ledgerline.plans import warehouse as warehouse_jobs
+from ledgerline.sources import warehouse
 from ledgerline.streaming import current
 
 
@@ -72,3 +74,11 @@ def test_streams_read_single_files_and_folders_alike(spark, small_dir, tmp_path)
                                                               str(tmp_path / f"checkpoint{i}")).collect()))
                for i, source in enumerate((table, folder))]
     assert results[0] == results[1] != []
+
+
+def test_published_report_is_found_by_name_and_replaced(spark, small_dir):
+    first = warehouse_jobs.publish_table(spark, small_dir)
+    again = warehouse_jobs.publish_table(spark, small_dir)
+    found = warehouse.read_published(spark, "loan_reserves", warehouse.schema_path(spark, "reports"))
+    assert found.inputFiles() == again.inputFiles() != first.inputFiles()
+    assert first.count() == found.count()
