@@ -20,6 +20,35 @@ def test_only_later_copies_of_long_passages_go(documents):
     assert all(found[d] == (rows[d - 1][1], 0) for d in (1, 3, 4))
 
 
+def test_passages_inside_lines_go(documents):
+    shared = " ".join(f"s{i}" for i in range(54))
+    rows = [(None, "no id"), (1, f"before {shared} after\nend"), (2, f"one\ntwo {shared.replace('s30 ', 's30  ')} three\nfour"),
+            (3, f"{shared}\n{PASSAGE}"), (4, " ".join(f"s{i}" for i in range(3, 52)) + " short"),
+            (5, f"x {shared}\nkept\n{shared} y"), (6, f"x {shared}\nkept\n{shared} y"),
+            (7, f"own {PASSAGE} {SECOND}\n{PASSAGE} {SECOND} tail"), (8, "other text"), (8, f"{shared} z")]
+    found = {(r["doc_id"], r["text"], r["removed_lines"]) for r in line_dedup.drop_repeated_passages(documents(rows)).collect()}
+    assert found == {(None, "no id", 0), (1, rows[1][1], 0), (2, "one\ntwo three\nfour", 1), (3, PASSAGE, 1), (4, rows[4][1], 0),
+                     (5, "x\nkept\ny", 2), (6, "", 3), (7, f"own {PASSAGE} {SECOND}\ntail", 1), (8, "other text", 0), (8, "z", 1)}
+
+
+def test_deleted_words_equal_a_comparison_of_all_windows(documents):
+    rng = random.Random(3)
+    source = [f"v{i}" for i in range(300)]
+    rows, seen, expected = [], set(), {}
+    for doc_id in range(40):
+        words = []
+        for part in range(3):
+            start, size = rng.randrange(230), rng.randrange(40, 70)
+            words += [f"d{doc_id}p{part}", *source[start:start + size]]
+        windows = [tuple(words[i:i + 50]) for i in range(len(words) - 49)]
+        gone = {i + j for i, window in enumerate(windows) if window in seen for j in range(50)}
+        seen.update(windows)
+        rows.append((doc_id, " ".join(words)))
+        expected[doc_id] = [word for i, word in enumerate(words) if i not in gone]
+    found = {r["doc_id"]: r["text"].split() for r in line_dedup.drop_repeated_passages(documents(rows)).collect()}
+    assert found == expected
+
+
 def test_line_dedup_odd_rows(documents, odd_rows):
     found = line_dedup.drop_repeated_passages(documents(odd_rows)).collect()
     assert sorted((r["doc_id"], r["text"] or "") for r in found) == sorted((d, t or "") for d, t in odd_rows)
