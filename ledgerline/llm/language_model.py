@@ -74,7 +74,7 @@ def traverse(seen: list[np.ndarray], place: np.ndarray, sums: tuple[int, int, in
     return np.log10(chance)
 
 
-def score(docs: DataFrame, training: Column, order: int = 2, prior: float = 20.0) -> DataFrame:
+def score(docs: DataFrame, training: Column, order: int = 3, prior: float = 20.0) -> DataFrame:
     """Score every whole text with a model of ``order``-grams learned from the rows where ``training`` holds.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens,

@@ -34,6 +34,13 @@ def test_scores_equal_a_model_of_dictionaries(documents):
         assert found[doc_id] == pytest.approx(values)
 
 
+def test_two_words_of_context_count_unless_told_otherwise(documents):
+    rows = [(1, "a b c"), (2, "x b d"), (3, "a b c"), (4, "x b c")]
+    found = {r["doc_id"]: r["score"] for r in score(documents(rows), F.col("doc_id") <= 2, prior=2.0).collect()}
+    # Both texts have word pairs seen once each; only "a b c" was seen as a whole.
+    assert found[3] > found[4] + 0.1
+
+
 def test_odd_texts_and_no_training_rows(documents, odd_rows):
     found = score(documents(odd_rows), F.lit(False)).collect()
     assert len(found) == len(odd_rows)
