@@ -73,9 +73,11 @@ def _moment(consumed: Column, slope: Column) -> Column:
 
 
 def assign_positions(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, slopes: tuple[float, ...] = SLOPES,
-                     total_share: float = 1.5, most_passes: int = 2) -> DataFrame:
+                     total_share: float = 1.5, most_passes: int = 2, carry: bool = False) -> DataFrame:
     """Per document: doc_id, size, source_size, target, taken and positions (one per copy in the mix).
 
+    With ``carry``, also document, a struct of the row's own columns.
+
     The documents of a source lie in a fixed pseudo-random order on a line as
     long as the source, repeated for every pass; a copy is taken when its
     middle lies before the source's target, so each source's words miss the
@@ -83,9 +85,11 @@ def assign_positions(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, slop
     are taken within hashed buckets plus the totals of the buckets before, so
     no source is gathered in one task. The same rows always give the same mix.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-                   .withColumn("spread", F.xxhash64("doc_id", "size"))
-                   .withColumn("bucket", F.shiftrightunsigned("spread", 64 - _BUCKET_BITS)), "sizes")
+    carried = [F.struct(*docs.columns).alias("document")] if carry else []
+    measured = (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *carried)
+                .withColumn("spread", F.xxhash64("doc_id", "size"))
+                .withColumn("bucket", F.shiftrightunsigned("spread", 64 - _BUCKET_BITS)))
+    sizes = stored(measured.drop("document"), "sizes")
     targets = source_targets(sizes, weights, slopes, total_share, most_passes)
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (sizes.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
@@ -94,15 +98,16 @@ def assign_positions(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, slop
     places = stored(s.join(t, F.col("s.source").eqNullSafe(F.col("t.source")))
                     .select("s.source", "s.bucket", "earlier", "source_size", "target", "slope"), "places")
     inside = Window.partitionBy("source", "bucket").orderBy("spread", "doc_id")
-    placed = sizes.withColumn("through", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    placed = (measured if carry else sizes).withColumn("through", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
     d, p = placed.alias("d"), places.alias("p")
     joined = d.join(p, F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.bucket") == F.col("p.bucket")))
     middle = F.col("earlier") + F.col("through") - F.col("size") / 2
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(most_passes - 1)),
                                   lambda k: middle + k * F.col("source_size")),
                       lambda at: at < F.col("target"))
-    return (joined.select("doc_id", "size", "source_size", "target", "slope", copies.alias("copies"))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"),
+    kept = ["document"] if carry else []
+    return (joined.select("doc_id", "size", "source_size", "target", "slope", copies.alias("copies"), *kept)
+            .select(*kept, "doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"),
                     F.transform("copies", lambda at: _moment(at / F.col("target"), F.col("slope"))).alias("positions")))
 
 
@@ -111,8 +116,5 @@ def training_order(docs: DataFrame, **settings) -> DataFrame:
 
     Documents the mix doesn't take are left out.
     """
-    taken = (assign_positions(docs, **settings).groupBy("doc_id")
-             .agg(F.first("positions").alias("_positions")))
-    rows = docs.join(taken, "doc_id").select(*[docs[c] for c in docs.columns],
-                                             F.explode("_positions").alias("_position"))
-    return rows.orderBy("_position").drop("_position")
+    taken = assign_positions(docs, carry=True, **settings)
+    return taken.select("document", F.explode("positions").alias("position")).orderBy("position").select("document.*")

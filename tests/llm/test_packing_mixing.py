@@ -54,6 +54,13 @@ def test_sources_reach_their_targets(documents):
         mixing.assign_positions(documents(rows)).collect())
 
 
+def test_every_row_keeps_its_own_place_in_the_mix(documents):
+    rows = documents([(None, "a a a"), (1, "b b"), (1, "c c c c"), (2, "d"), (2, "d")])
+    mixed = [r["text"] for r in mixing.training_order(rows).collect()]
+    assert set(mixed) == {"a a a", "b b", "c c c c", "d"}
+    assert len(mixed) == sum(len(r["positions"]) for r in mixing.assign_positions(rows).collect())
+
+
 def test_mixing_odd_rows(documents, odd_rows):
     assert mixing.assign_positions(documents(odd_rows)).count() == len(odd_rows)
     assert mixing.training_order(documents(odd_rows)).columns == ["doc_id", "text", "lang", "source", "n_chars"]
