@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (html_text, language_model, line_dedup, mixing, packing, quality_rules, similarity_join,
-                            toxicity)
+from ledgerline.llm import (alignment, html_text, language_model, line_dedup, mixing, packing, quality_rules, simhash,
+                            similarity_join, spelling, toxicity)
 from ledgerline.session import table_path
 
 
@@ -79,3 +79,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 2,048 tokens."""
     return packing.pack(read(spark, data_dir, "documents"), tokenizer_file())
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual form of every frequent word, in a corpus with planted slips that the forms should undo."""
+    return spelling.variants(spelling.word_counts(read(spark, data_dir, "documents"), slip_one_in=97))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id of those it leads to by 4 differing bits or fewer."""
+    return simhash.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.align_tokens(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                  tokenizer_file("piece_bpe_32k.model"))
