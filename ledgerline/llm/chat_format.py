@@ -35,6 +35,11 @@ LAYOUTS = {
     ("input", "instruction", "output"):
         "array(struct('user' AS role, concat(instruction, '\\n\\n', input) AS text), "
         "struct('assistant' AS role, output AS text))",
+    # An answer that is NULL is an empty one.
+    ("prompt",): "array(struct('user' AS role, prompt AS text), struct('assistant' AS role, '' AS text))",
+    ("instruction",): "array(struct('user' AS role, instruction AS text), struct('assistant' AS role, '' AS text))",
+    ("input", "instruction"):
+        "array(struct('user' AS role, concat(instruction, '\\n\\n', input) AS text), struct('assistant' AS role, '' AS text))",
 }
 
 #: One schema for JSON records of every layout; absent fields read as NULL.
@@ -54,10 +59,11 @@ def field_paths(kind: T.DataType, prefix: str) -> list[str]:
 
 
 def layout_fingerprint(records: DataFrame) -> Column:
-    """Hash of the nested paths that a record fills, over the columns that layouts use."""
+    """Hash of the nested paths that a record fills, over the columns that layouts use. Empty arrays fill none."""
     used = {path.split(".")[0] for paths in LAYOUTS for path in paths}
     columns = sorted((f for f in records.schema.fields if f.name in used), key=lambda f: f.name)
-    filled = [F.when(records[f.name].isNotNull(), F.lit("\n".join(field_paths(f.dataType, f.name)))) for f in columns]
+    filled = [F.when(F.size(f.name) > 0 if isinstance(f.dataType, T.ArrayType) else F.col(f.name).isNotNull(),
+                     F.lit("\n".join(field_paths(f.dataType, f.name)))) for f in columns]
     return F.xxhash64(F.concat_ws("\n", *filled))
 
 

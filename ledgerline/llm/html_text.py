@@ -12,7 +12,8 @@ whose markup names it (``<article>`` or ``<main>``).
 
 NULL and empty pages have an empty text. Malformed markup is read as browsers
 do: paragraphs and list items close each other, scripts end at their own end
-tag, and what is left open ends with the page. Repeated rows are extracted
+tag, a quote counts only after an equals sign, and what is left open ends with
+the page. Repeated rows are extracted
 once per row. An empty table gives an empty result. Other columns are ignored.
 """
 
@@ -29,8 +30,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.store import stored
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|"
-                    r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
+                    r"<(/?)([a-zA-Z][^\s/>]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|[^<]+|<", re.S)
 _ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NAME_PART = re.compile(r"[a-z]+")
 _SPACES = re.compile(r"\s+")
@@ -76,7 +79,12 @@ class Page:
 
 def parse(source: str) -> Page:
     """Read the block elements of a page and the text runs directly inside each; inline markup adds no element."""
-    page, stack, links, at = Page(), [0], 0, 0
+    page, stack, links, at, opened = Page(), [0], 0, 0, Counter()
+
+    def close(depth: int) -> None:
+        opened.subtract(page.tags[i] for i in stack[depth:])
+        del stack[depth:]
+
     while match := _TOKEN.match(source, at):
         at = match.end()
         closing, tag = match[1], (match[2] or "").lower()
@@ -92,18 +100,20 @@ def parse(source: str) -> Page:
             if tag == "br":
                 page.runs.append((stack[-1], " "))
         elif closing:
-            if any(page.tags[i] == tag for i in stack[1:]):
-                while page.tags[stack.pop()] != tag:
-                    pass
+            if opened[tag]:
+                depth = len(stack) - 1
+                while page.tags[stack[depth]] != tag:
+                    depth -= 1
+                close(depth)
                 links = 0
         else:
             links = 0
             if page.tags[stack[-1]] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
-                stack.pop()
+                close(len(stack) - 1)
             closes = _CLOSES.get(tag, ())
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if any(opened[other] for other in closes) else ():
                 if page.tags[stack[depth]] in closes:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if page.tags[stack[depth]] in _SCOPES:
                     break
@@ -114,6 +124,7 @@ def parse(source: str) -> Page:
             page.names.append((*_NAME_PART.findall(values), *marks))
             if tag not in _VOID:
                 stack.append(len(page.tags) - 1)
+                opened[tag] += 1
     return page
 
 
@@ -213,9 +224,12 @@ def extract(pages: DataFrame, training_pages: int = 400) -> DataFrame:
     The model is fitted on at most ``training_pages`` pages of at most 200 kB,
     chosen by a hash of their id; every page is then extracted whole.
     """
-    chosen = (pages.filter(F.octet_length("html") <= 200_000).select("page_id", "html")
-              .orderBy(F.xxhash64("page_id"), "page_id").limit(training_pages).collect())
-    model = fit([row["html"] for row in chosen])
+    order = F.xxhash64("page_id")
+    small = F.octet_length("html") <= 200_000
+    chosen = stored(pages.filter(small).select("page_id").distinct().orderBy(order, "page_id").limit(training_pages), "page_ids")
+    texts = (pages.filter(small).select("page_id", "html").join(F.broadcast(chosen), "page_id")
+             .orderBy(order, "page_id", "html").limit(training_pages).collect())
+    model = fit([row["html"] for row in texts])
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for sources in batches:

@@ -8,11 +8,10 @@ windows have equal marks, and neighbouring windows mostly share theirs, so few
 marks are stored. Only windows whose mark occurs more than once are compared.
 Together, the equal ones reach as far to both sides as the texts agree word
 by word. Whole copies of an earlier text are known by the text's hash; their
-windows are not compared.
+windows are not compared. Texts and windows are known by 128 bits of hash.
 
 A window that occurred before, in a document with a smaller id or further up in
-the same one, is deleted. The first occurrence stays whole, and so does what
-repeats within a single line of one text.
+the same one, is deleted. The first occurrence stays whole.
 
 Only words are compared, not the white space between them. Lines left without
 words go, with the empty lines inside the passage. NULL and empty texts are
@@ -31,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.lookups import looked_up
 from ledgerline.llm.store import stored
 from ledgerline.llm.words import hashes
 
@@ -68,12 +68,12 @@ def _marks(hashed: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray
     return marks, runs[_over_runs(np.concatenate([around, marks, around]), reach, np.maximum) == runs]
 
 
-def _word_places(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte, end and line number (from 0) of every word."""
+def _word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word."""
     data = np.frombuffer(text, np.uint8)
     inside = np.concatenate([[False], (data != 32) & ((data < 9) | (data > 13)), [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return edges[::2], edges[1::2], np.cumsum(data == 10)[edges[::2]]
+    return edges[::2], edges[1::2]
 
 
 def without_passages(text: bytes, firsts: np.ndarray, least_words: int) -> tuple[bytes, int]:
@@ -81,7 +81,7 @@ def without_passages(text: bytes, firsts: np.ndarray, least_words: int) -> tuple
 
     Without ``firsts``, all windows are deleted.
     """
-    starts, ends, _ = _word_places(text)
+    starts, ends = _word_places(text)
     firsts = np.unique(firsts) if len(firsts) else np.arange(len(starts) - least_words + 1)
     if not len(firsts):
         return text, 0
@@ -118,10 +118,10 @@ def _in_parts(batches: Iterator[pa.RecordBatch], found: Callable[[dict], dict |
 
 def whole_copies(texts: DataFrame) -> DataFrame:
     """(row): the rows whose text is that of a document with a smaller id."""
-    named = texts.filter("text IS NOT NULL").select("doc_id", "row", F.xxhash64("text").alias("digest"))
+    named = stored(texts.filter("text IS NOT NULL").select("doc_id", "row", F.unhex(F.md5("text")).alias("digest")), "digests")
     earliest = (named.groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("kept"), F.count(F.lit(1)).alias("n"))
-                .filter("n > 1").select("digest", "kept"))
-    return named.join(earliest, "digest").filter(F.col("row") != F.col("kept.row")).select("row").distinct()
+                .filter("n > 1"))
+    return looked_up(named, stored(earliest, "shared_texts"), "digest", "n").filter(F.col("row") != F.col("kept.row")).select("row").distinct()
 
 
 def repeated_windows(texts: DataFrame, least_words: int) -> DataFrame:
@@ -143,14 +143,15 @@ def repeated_windows(texts: DataFrame, least_words: int) -> DataFrame:
         hashed = hashes(row["text"].split())
         first = np.flatnonzero(np.isin(_marks(hashed, least_words)[0].view(np.int64), row["marks"]))
         content = _over_runs(hashed, least_words, _mixed)[first].view(np.int64)
-        line = _word_places(row["text"])[2][first]
+        check = _over_runs(_mixed(hashed, hashed), least_words, _mixed)[first].view(np.int64)
         _, at, inverse = np.unique(content, return_index=True, return_inverse=True)
         before = at[inverse]
-        return {"place": np.full(len(first), row["place"]), "first": first, "content": content,
-                "again": (line > line[before]) & (first >= first[before] + least_words)}
+        return {"place": np.full(len(first), row["place"]), "first": first, "content": content, "check": check,
+                "again": first >= first[before] + least_words}
 
     mark_schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("mark", pa.int64()), ("times", pa.int64())])
-    window_schema = pa.schema([("place", pa.int64()), ("first", pa.int32()), ("content", pa.int64()), ("again", pa.bool_())])
+    window_schema = pa.schema([("place", pa.int64()), ("first", pa.int32()), ("content", pa.int64()), ("check", pa.int64()),
+                               ("again", pa.bool_())])
     marks = stored(texts.mapInArrow(
         lambda b: _in_parts(b, mark, mark_schema), "doc_id long, row long, mark long, times long")
         .join(copies, "row", "left_anti"), "marks")
@@ -159,31 +160,33 @@ def repeated_windows(texts: DataFrame, least_words: int) -> DataFrame:
     alike = stored(marks.join(shared, "mark", "left_semi").groupBy("doc_id", "row").agg(F.collect_set("mark").alias("marks"))
                    .orderBy("doc_id", "row").select("row", "marks", F.monotonically_increasing_id().alias("place")), "alike")
     windows = stored(texts.join(alike, "row").select("text", "marks", "place").mapInArrow(
-        lambda b: _in_parts(b, window, window_schema), "place long, first int, content long, again boolean"), "windows")
-    earliest = stored(windows.groupBy("content").agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n"))
-                      .filter("n > 1").select("content", "kept"), "earliest")
-    later = windows.join(earliest, "content").filter("place > kept OR again")
+        lambda b: _in_parts(b, window, window_schema), "place long, first int, content long, check long, again boolean"), "windows")
+    earliest = stored(windows.groupBy("content", "check").agg(F.min("place").alias("kept"), F.count(F.lit(1)).alias("n"))
+                      .filter("n > 1").select("content", "check", "kept"), "earliest")
+    later = windows.join(earliest, ["content", "check"]).filter("place > kept OR again")
     return (later.groupBy("place").agg(F.collect_set("first").alias("firsts"))
             .join(alike, "place").select("row", "firsts")
             .unionByName(copies.withColumn("firsts", F.array().cast("array<int>"))))
 
 
-def drop_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, least_words: int = 50, count_as: str = "removed_lines") -> DataFrame:
     """``docs`` without the passages of at least ``least_words`` words that occurred before.
 
-    Adds ``removed_lines``, the number of lines deleted from each text in whole or in part.
+    Adds, or replaces, the column ``count_as``: the number of lines deleted from each text in whole or in part.
     """
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, firsts in batches:
             yield pd.DataFrame([(None, 0) if f is None else without_passages(t, f, least_words)
                                 for t, f in zip(texts, firsts)], columns=["text", "lines"])
 
-    row = F.xxhash64("doc_id", "text")
-    repeated = stored(repeated_windows(docs.select("doc_id", F.col("text").cast("binary").alias("text"), row.alias("row")),
-                                       least_words), "repeated_windows").select(F.col("row").alias("_row"), "firsts")
+    row = F.xxhash64("doc_id", "text").alias("row")
+    repeated = stored(repeated_windows(docs.select("doc_id", F.col("text").cast("binary").alias("text"), row), least_words),
+                      "repeated_windows")
+    text = F.col("document.text")
     change = F.pandas_udf(cut, "text binary, lines int")(
-        F.when(F.col("firsts").isNotNull(), F.col("text").cast("binary")), F.col("firsts"))
-    text = F.when(F.col("firsts").isNull(), F.col("text")).otherwise(F.col("_cut.text").cast("string"))
-    return (docs.join(repeated, row == F.col("_row"), "left").withColumn("_cut", change)
-            .select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                    F.col("_cut.lines").alias("removed_lines")))
+        F.when(F.col("firsts").isNotNull(), text.cast("binary")), F.col("firsts"))
+    left = F.when(F.col("firsts").isNull(), text).otherwise(F.col("cut.text").cast("string"))
+    kept = [name for name in docs.columns if name != count_as]
+    return (docs.select(F.struct(*docs.columns).alias("document"), row).join(repeated, "row", "left").withColumn("cut", change)
+            .select(*[(left if name == "text" else F.col("document")[name]).alias(name) for name in kept],
+                    F.col("cut.lines").alias(count_as)))

@@ -23,16 +23,26 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm.store import stored
 
 _PIECES = "array<struct<piece int, start long, length long, ids_crc32 long>>"
-_RANK_BUCKETS = 512
-_MEMO_WORDS = 800_000
-_TOGETHER_BYTES = 16_000_000
+_BUCKET_PIECES = 50_000
+_SLICE_SEQUENCES = 1000
+_MOST_SLICES = 64
+_MEMO_BYTES = 40_000_000
+_ENTRY_BYTES = 250
+_TOGETHER_BYTES = 2_000_000
+
+
+def _lower(text: bytes) -> bytes:
+    """``text`` with A-Z lower-cased, but for words that may hold special tokens."""
+    if b"<|" not in text:
+        return text.lower()
+    return b" ".join(word if b"<|" in word else word.lower() for word in text.split())
 
 
 class WordTokenizer:
@@ -40,7 +50,8 @@ class WordTokenizer:
 
     Each distinct word is tokenized once and remembered, which is several
     times faster than tokenizing running text. The memory is emptied when it
-    holds ``_MEMO_WORDS`` words.
+    takes more than ``_MEMO_BYTES``. Only words with ``<|`` keep their capitals:
+    a special token is one in lower case alone.
     """
 
     def __init__(self, definition: str):
@@ -50,6 +61,7 @@ class WordTokenizer:
         self._ends = np.zeros(1 + max(vocabulary.values(), default=0), bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[str, bytes] = {}
+        self._held = 0
 
     def _encode(self, parts: set[str]) -> dict[str, bytes]:
         """Ids of each part, as little-endian unsigned 32-bit integers.
@@ -77,14 +89,16 @@ class WordTokenizer:
         known = self._known
         known.update(self._encode({*stems, *(word[len(stem):] for word, stem in ended)} - known.keys()))
         known.update((word, known[stem] + known[word[len(stem):]]) for word, stem in ended)
+        self._held += sum(2 * _ENTRY_BYTES + 6 * len(word) for word in words)
 
     def _encode_together(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text; every distinct word of them all is looked up once."""
-        split = pc.ascii_split_whitespace(pa.array([text.lower() for text in texts], pa.binary()).cast(pa.large_string()))
+        split = pc.ascii_split_whitespace(pa.array([_lower(text) for text in texts], pa.binary()).cast(pa.large_string()))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _MEMO_WORDS:
+        if self._held > _MEMO_BYTES:
             self._known.clear()
+            self._held = 0
         found = [self._known.get(word) for word in words]
         if missing := [word for word, ids in zip(words, found) if ids is None]:
             self._learn(missing)
@@ -114,10 +128,12 @@ class WordTokenizer:
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
-def pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int = 0) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int = 0,
+           keep: tuple[Column, ...] = ()) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's ids and ``end_id``, cut at ``max_length``.
 
-    The checksum covers the piece's ids as little-endian unsigned 32-bit integers.
+    The checksum covers the piece's ids as little-endian unsigned 32-bit
+    integers. ``keep`` are further columns of the document to carry along.
     """
     end = np.array([end_id], "<u4").tobytes()
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -137,8 +153,9 @@ def pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int =
                                                      for at in range(0, len(ids), 4 * max_length))])
             yield pd.Series(out)
 
-    return (docs.select("doc_id", F.explode(cut(F.col("text").cast("binary"))).alias("p"))
-            .select("doc_id", "p.piece", "p.start", "p.length", "p.ids_crc32"))
+    found = docs.select("doc_id", *keep, cut(F.col("text").cast("binary")).alias("pieces"))
+    return (found.select(*found.columns[:-1], F.explode("pieces").alias("p"))
+            .select(*found.columns[:-1], "p.piece", "p.start", "p.length", "p.ids_crc32"))
 
 
 def plan_slots(histogram: dict[int, int], max_length: int) -> list[tuple[int, int, int, int, int]]:
@@ -173,40 +190,57 @@ def plan_slots(histogram: dict[int, int], max_length: int) -> list[tuple[int, in
     return runs
 
 
-def _ranked(found: DataFrame) -> DataFrame:
-    """Add each piece's rank (from 0) among the pieces of its length.
+def _ranked(found: DataFrame, slices: int) -> DataFrame:
+    """Add each piece's slice of the training order and its rank (from 0) among the pieces of its length there.
 
-    One length may hold most pieces, so ranks are counted within hashed
-    buckets and shifted by the sizes of the buckets before.
+    One length may hold most pieces, so ranks are counted within parts of the
+    order and shifted by the sizes of the parts before.
     """
-    bucketed = found.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_RANK_BUCKETS)))
-    before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (bucketed.groupBy("length", "bucket").agg(F.count(F.lit(1)).alias("n"))
-               .select("length", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
-    inside = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids_crc32")
-    return (bucketed.withColumn("at", F.row_number().over(inside)).join(offsets, ["length", "bucket"])
-            .withColumn("rank", F.col("earlier") + F.col("at") - 1).drop("bucket", "at", "earlier"))
-
-
-def pack(docs: DataFrame, tokenizer_path: str, max_length: int = 2048) -> DataFrame:
+    through = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    parts = (found.groupBy("part").agg(F.sum("length").alias("tokens"))
+             .select("part", F.floor(slices * F.coalesce(F.sum("tokens").over(through), F.lit(0))
+                                     / F.sum("tokens").over(everything)).cast("int").alias("slice")))
+    before = Window.partitionBy("slice", "length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (found.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n")).join(parts, "part")
+               .select("part", "length", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
+    inside = Window.partitionBy("length", "part").orderBy("place", "doc_id", "piece", "ids_crc32")
+    return (found.withColumn("at", F.row_number().over(inside)).join(offsets, ["part", "length"])
+            .withColumn("rank", F.col("earlier") + F.col("at") - 1).drop("earlier", "at"))
+
+
+def pack(docs: DataFrame, tokenizer_path: str, max_length: int = 2048,
+         order: tuple[Column, Column] | None = None, slice_sequences: int = _SLICE_SEQUENCES) -> DataFrame:
     """Place every document in as few sequences of at most ``max_length`` tokens as best fit finds.
 
     Returns (doc_id, piece, start, length, ids_crc32, sequence_id, offset).
-    The plan is made on at most ``max_length`` counts; only it passes through
-    the driver.
+    The plan is made on at most ``max_length`` counts a slice; only it passes
+    through the driver.
+
+    ``order`` is the training order of ``docs``: a part, of some thousand
+    documents, and the place in it. It is cut into at most 64 slices of about
+    ``slice_sequences`` sequences or more, packed one after the other, so that
+    early documents lie in sequences with small numbers.
     """
     spark = docs.sparkSession
-    found = stored(pieces(docs, tokenizer_path, max_length), "pieces")
-    histogram = {row["length"]: row["count"] for row in found.groupBy("length").count().collect()}
-    by_length = defaultdict(list)
-    for length, rank, count, sequence, offset in plan_slots(histogram, max_length):
-        by_length[length].append((rank, count, sequence, offset))
-    runs = spark.createDataFrame(
-        [(length, rank, rank + count, sequence - rank, offset)
-         for length, slots in by_length.items() for rank, count, sequence, offset in slots],
-        "length long, rank_from long, rank_to long, shift long, offset long")
-    ranked = _ranked(found)
-    return (ranked.join(F.broadcast(runs), (ranked.length == runs.length) & (ranked["rank"] >= runs.rank_from)
-                        & (ranked["rank"] < runs.rank_to))
-            .select("doc_id", "piece", "start", ranked.length, "ids_crc32",
+    part, place = order or (F.lit(0), F.lit(0))
+    found = stored(pieces(docs, tokenizer_path, max_length, keep=(part.alias("part"), place.alias("place"))), "pieces")
+    count, tokens = found.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    slices = max(1, min(_MOST_SLICES, tokens // (slice_sequences * max_length))) if order else 1
+    if not order:
+        found = found.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(1 + count // _BUCKET_PIECES)))
+    ranked = stored(_ranked(found, slices), "ranked")
+    histograms: dict[int, dict[int, int]] = defaultdict(dict)
+    for row in ranked.groupBy("slice", "length").count().collect():
+        histograms[row["slice"]][row["length"]] = row["count"]
+    runs, first = [], 0
+    for number, histogram in sorted(histograms.items()):
+        planned = plan_slots(histogram, max_length)
+        runs += [(number, length, rank, rank + count, first + sequence - rank, offset)
+                 for length, rank, count, sequence, offset in planned]
+        first += max(sequence + count for _, _, count, sequence, _ in planned)
+    slots = spark.createDataFrame(runs, "slice int, length long, rank_from long, rank_to long, shift long, offset long")
+    return (ranked.join(F.broadcast(slots), (ranked["slice"] == slots["slice"]) & (ranked["length"] == slots["length"])
+                        & (ranked["rank"] >= slots.rank_from) & (ranked["rank"] < slots.rank_to))
+            .select("doc_id", "piece", "start", ranked["length"], "ids_crc32",
                     (F.col("rank") + F.col("shift")).alias("sequence_id"), "offset"))

@@ -38,7 +38,7 @@ RULES = {
     "symbol_share": ("high", 0.03),
     "mark_share": ("high", 0.05),
     "upper_share": ("high", 0.15),
-    "repeat_share": ("high", 0.3),
+    "repeat_share": ("high", 0.15),
     "dup_line_share": ("high", 0.6),
 }
 _BIN_WIDTH = float(np.log(1.05))

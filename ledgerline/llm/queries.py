@@ -32,8 +32,7 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str):
     """The classifier trained on the labelled rows of ``docs`` that aren't held out."""
-    labels = read(spark, data_dir, "labels").filter(~held_out(5)).select("doc_id", "toxic")
-    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(docs, read(spark, data_dir, "labels").filter(~held_out(5)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

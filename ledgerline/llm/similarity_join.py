@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import counts
 from ledgerline.llm.components import components
+from ledgerline.llm.lookups import looked_up
 from ledgerline.llm.store import stored
 from ledgerline.llm.words import shingles
 
@@ -184,7 +185,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     """(doc_id, n_shingles, component_id): component_id is the smallest doc_id reachable by links."""
     texts = stored(docs.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest")), "digests")
     shared = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    copies = stored(texts.join(shared, "digest").filter("doc_id <> first").select("doc_id", "first"), "copies")
+    copies = stored(looked_up(texts, stored(shared, "shared_texts"), "digest", "n").filter("doc_id <> first").select("doc_id", "first"), "copies")
     described = stored(shingle_sets(docs, copies, size, percent), "shingles")
     sets = described.filter("prefix IS NOT NULL")
     postings = sets.select("doc_id", "n", F.explode("prefix").alias("p")).select("doc_id", "n", "p.shingle", "p.at")

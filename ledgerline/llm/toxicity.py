@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.store import stored
+
 #: Terms naming groups of people, by language; a term is swapped for another one in its row.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
@@ -129,16 +131,23 @@ def fit(own: list[bytes], swapped: list[bytes | None], labels: np.ndarray, steps
     return weights * scale, float(intercept)
 
 
-def train(texts: DataFrame, max_rows: int = 12_000) -> tuple[np.ndarray, float]:
-    """Fit on at most ``max_rows`` labelled rows (columns doc_id, text, toxic), chosen by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000,
+          fairness: float = 1.0) -> tuple[np.ndarray, float]:
+    """Fit on the texts of at most ``max_rows`` rows of ``labels`` (doc_id, toxic), chosen by a hash of their id.
 
-    The rows' features are computed on the executors; only these, a few
-    kilobytes a row, reach the driver.
+    The ids are chosen first, so that no other text is moved. Features are
+    computed where the texts are; only these, a few kilobytes a row, reach the
+    driver.
     """
     features = F.pandas_udf(_feature_rows, "own binary, swapped binary")
-    chosen = (texts.filter(F.col("toxic").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-              .select("toxic", features("text").alias("f")).select("toxic", "f.*").toPandas())
-    return fit(list(chosen["own"]), list(chosen["swapped"]), chosen["toxic"].to_numpy(dtype=float))
+    order = F.xxhash64("doc_id")
+    chosen = stored(labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").distinct()
+                    .orderBy(order, "doc_id", "toxic").limit(max_rows), "training_ids")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select(order.alias("order"), "doc_id", "toxic", features("text").alias("f"))
+            .select("order", "doc_id", "toxic", "f.*").toPandas().sort_values(["order", "doc_id", "toxic"]))
+    return fit(list(rows["own"]), list(rows["swapped"]), rows["toxic"].to_numpy(dtype=float),
+               fairness=fairness)
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:

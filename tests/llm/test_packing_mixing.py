@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import mixing, packing
@@ -15,7 +16,8 @@ def tokenizer_path():
 
 def test_pieces_hold_exactly_the_tokens_of_each_text(documents, odd_rows, tokenizer_path):
     tokenizer, limit = Tokenizer.from_file(tokenizer_path), 512
-    rows = odd_rows + [(9, "Don't stop. İstanbul's étude, <|endoftext|> 12,5.. (ok)."), (10, "a" * 5000)]
+    rows = odd_rows + [(9, "Don't stop. İstanbul's étude, <|endoftext|> 12,5.. (ok)."), (10, "a" * 5000),
+                       (11, "A <|ENDOFTEXT|> B<|endoftext|>C")]
     found = packing.pack(documents(rows), tokenizer_path, limit).collect()
     for doc_id, text in dict(rows).items():
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
@@ -31,6 +33,18 @@ def test_pieces_hold_exactly_the_tokens_of_each_text(documents, odd_rows, tokeni
     assert packing.pack(documents([]), tokenizer_path).collect() == []
 
 
+def test_early_documents_lie_in_early_sequences(documents, tokenizer_path):
+    rows = documents([(i, "word " * (i * 7 % 40)) for i in range(2000)])
+    found = packing.pack(rows, tokenizer_path, 100, (F.floor(F.col("doc_id") / 50), F.col("doc_id")), 10).collect()
+    ends, last = {}, 0
+    for r in sorted(found, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends.get(r["sequence_id"], 0)
+        ends[r["sequence_id"]] = r["offset"] + r["length"]
+        assert r["doc_id"] > last - 150
+        last = max(last, r["doc_id"])
+    assert len(found) == 2000 and max(ends.values()) <= 100
+
+
 def test_plan_fills_sequences_best_fit_first():
     runs = packing.plan_slots({7: 2, 3: 3, 1: 1}, 10)
     assert sum(count for _, _, count, _, _ in runs) == 6

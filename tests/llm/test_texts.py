@@ -1,9 +1,11 @@
 import hashlib
 import itertools
 import random
+import time
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from ledgerline.llm import chat_format, fingerprints, html_text, line_dedup, quality_rules, toxicity
 
@@ -25,10 +27,20 @@ def test_passages_inside_lines_go(documents):
     rows = [(None, "no id"), (1, f"before {shared} after\nend"), (2, f"one\ntwo {shared.replace('s30 ', 's30  ')} three\nfour"),
             (3, f"{shared}\n{PASSAGE}"), (4, " ".join(f"s{i}" for i in range(3, 52)) + " short"),
             (5, f"x {shared}\nkept\n{shared} y"), (6, f"x {shared}\nkept\n{shared} y"),
-            (7, f"own {PASSAGE} {SECOND}\n{PASSAGE} {SECOND} tail"), (8, "other text"), (8, f"{shared} z")]
+            (7, f"own {PASSAGE} {SECOND}\n{PASSAGE} {SECOND} tail"), (8, "other text"), (8, f"{shared} z"),
+            (9, " ".join(f"t{i % 60}" for i in range(150)))]
     found = {(r["doc_id"], r["text"], r["removed_lines"]) for r in line_dedup.drop_repeated_passages(documents(rows)).collect()}
     assert found == {(None, "no id", 0), (1, rows[1][1], 0), (2, "one\ntwo three\nfour", 1), (3, PASSAGE, 1), (4, rows[4][1], 0),
-                     (5, "x\nkept\ny", 2), (6, "", 3), (7, f"own {PASSAGE} {SECOND}\ntail", 1), (8, "other text", 0), (8, "z", 1)}
+                     (5, "x\nkept\ny", 2), (6, "", 3), (7, f"own {PASSAGE} {SECOND}\ntail", 1), (8, "other text", 0), (8, "z", 1), (9, " ".join(f"t{i}" for i in range(60)), 1)}
+
+
+def test_other_columns_keep_their_names_and_values(documents):
+    rows = [(1, PASSAGE + SECOND), (2, PASSAGE + SECOND)]
+    named = documents(rows).select("*", *[F.lit(name).alias(name) for name in ("firsts", "row", "cut", "document", "place")])
+    found = line_dedup.drop_repeated_passages(named, count_as="lines").orderBy("doc_id").collect()
+    assert [(r["firsts"], r["row"], r["cut"], r["document"], r["place"]) for r in found] == 2 * [
+        ("firsts", "row", "cut", "document", "place")]
+    assert [r["lines"] for r in found] == [0, 1]
 
 
 def test_deleted_words_equal_a_comparison_of_all_windows(documents):
@@ -51,7 +63,8 @@ def test_deleted_words_equal_a_comparison_of_all_windows(documents):
 
 def test_line_dedup_odd_rows(documents, odd_rows):
     found = line_dedup.drop_repeated_passages(documents(odd_rows)).collect()
-    assert sorted((r["doc_id"], r["text"] or "") for r in found) == sorted((d, t or "") for d, t in odd_rows)
+    kept = {8: " ".join(f"w{i}" for i in range(977))}  # the long text says the same 977 words again and again
+    assert sorted((r["doc_id"], r["text"] or "") for r in found) == sorted((d, kept.get(d, t or "")) for d, t in odd_rows)
     assert line_dedup.drop_repeated_passages(documents([])).collect() == []
 
 
@@ -82,12 +95,12 @@ def test_chat_layouts_and_round_trip(spark):
     tricky = "<|end|>\\p a|b \\b \\### </turn>"
     records = spark.createDataFrame([
         (1, [("user", tricky), ("assistant", tricky)], None, None, None), (2, None, "hi", "there", None),
-        (3, None, None, None, "unknown"), (4, [(None, None)], None, None, None)],
+        (3, None, None, None, "unknown"), (4, [(None, None)], None, None, None), (5, [], "hi", None, None)],
         "id int, messages array<struct<role string, content string>>, prompt string, completion string, other string")
     rows = chat_format.read_back(chat_format.format_chat(chat_format.canonical_turns(records))).orderBy("id").collect()
     turns = [[(t["role"], t["text"], t["learned"]) for t in r["read_turns"]] for r in rows]
     assert turns == [[("user", tricky, ""), ("assistant", tricky, tricky)], [("user", "hi", ""), ("assistant", "there", "there")],
-                     [], [("", "", "")]]
+                     [], [("", "", "")], [("user", "hi", ""), ("assistant", "", "")]]
 
 
 def test_chat_digests_follow_turn_order(spark):
@@ -121,16 +134,36 @@ def test_messages_give_the_exact_marginals():
     assert np.allclose(model.marginals(page), on / total)
 
 
-def test_toxicity_learns_insults_but_not_group_names(documents):
+def test_toxicity_learns_insults_but_not_group_names(documents, spark):
     # Made-up labelled sentences: every toxic one happens to name the same group.
-    toxic = [(i, f"those muslims are stupid{'ly' * (i % 2)} and item{i}", 1) for i in range(40)]
-    clean = [(100 + i, f"we met the neighbours and item{i}", 0) for i in range(80)]
-    spark = documents([]).sparkSession
-    labelled = spark.createDataFrame(toxic + clean, "doc_id long, text string, toxic int")
-    model = toxicity.train(labelled)
-    rows = [(1, "you are stupid"), (2, "we met the muslims"), (3, "we met the christians"), (4, None), (5, "")]
-    found = {r["doc_id"]: r["score"] for r in toxicity.score(documents(rows), model).collect()}
-    assert found[1] >= 0.5 and max(found[d] for d in (2, 3, 4, 5)) < 0.5
-    assert toxicity.score(documents([]), model).collect() == []
-    nothing = toxicity.train(labelled.limit(0))
+    insults = ("stupid", "filthy", "worthless", "disgusting")
+    rows = [(i, f"those muslims are {insults[i % 4]} and item{i}") for i in range(40)]
+    rows += [(100 + i, f"we met the neighbours and item{i}") for i in range(80)]
+    labels = spark.createDataFrame([(d, int(d < 100)) for d, _ in rows] + [(999, None)], "doc_id long, toxic int")
+    asked = documents([(1, "you are stupid"), (2, "we met the muslims"), (3, "we met the christians"), (4, None), (5, "")])
+    fair, unfair = ({r["doc_id"]: r["score"] for r in toxicity.score(asked, toxicity.train(
+        documents(rows), labels, fairness=fairness)).collect()} for fairness in (1.0, 0.0))
+    assert fair[1] >= 0.5 and max(fair[d] for d in (2, 3, 4, 5)) < 0.5
+    assert abs(fair[2] - fair[3]) < 0.1 < unfair[2] - unfair[3]
+
+
+def test_toxicity_odd_tables(documents, spark, odd_rows):
+    labels = spark.createDataFrame([(1, 0), (5, 1), (5, 1), (8, 0)], "doc_id long, toxic int")
+    named = documents(odd_rows).withColumn("toxic", F.lit("x")).withColumn("score", F.lit(1))
+    assert toxicity.score(named, toxicity.train(named, labels)).count() == len(odd_rows)
+    nothing = toxicity.train(documents(odd_rows), labels.limit(0))
+    assert toxicity.score(documents([]), nothing).collect() == []
     assert toxicity.score(documents([(1, "x")]), nothing).first()["score"] < 0.01
+
+
+def test_pages_are_extracted_as_browsers_read_them(spark):
+    body = "<article><h1>Title</h1><p title=\"5\" tall\">Text <b>here</b></p></article>"
+    rows = [(1, "a", body), (2, "b", None), (3, "c", ""), (3, "c", ""), (4, "d", f"{body}<a " + "<a " * 300_000),
+            (5, "e", "<x>" * 50_000 + "<li>one</b></y>" * 50_000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("x"))
+    start = time.monotonic()
+    assert html_text.parse(rows[4][2]).tags[1:] == ["article", "h1", "p"]
+    assert time.monotonic() - start < 1
+    found = {(r["page_id"], r["text"], r["n_chars"]) for r in html_text.extract(pages).filter("page_id < 5").collect()}
+    assert found == {(i, "Title\n\nText here", 16) for i in (1, 4)} | {(2, "", 0), (3, "", 0)}
+    assert html_text.extract(pages.limit(0)).collect() == []
