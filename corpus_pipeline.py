@@ -26,9 +26,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete repeated passages; documents that consist of nothing else are left out."""
-    cleaned = line_dedup.drop_repeated_passages(docs).withColumn(
-        "n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return cleaned.filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
+    count = max(docs.columns, key=len) + "_removed"
+    cleaned = line_dedup.drop_repeated_passages(docs, count_as=count).withColumn(
+        "n_chars", F.when(F.col(count) > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
+    return cleaned.filter((F.col(count) == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +45,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the mix into sequences of 2,048 tokens."""
-    return packing.pack(docs, tokenizer_file())
+    """Pack the mix into sequences of 2,048 tokens, early documents of the mix into early sequences.
+
+    The order of the mix is that of its files and of the rows in them.
+    """
+    stretch = F.struct("_metadata.file_name", F.floor(F.col("_metadata.row_index") / 10_000))
+    order = (stretch, F.col("_metadata.row_index")) if docs.inputFiles() else None
+    return packing.pack(docs, tokenizer_file(), order=order)
 
 
 STAGES = [
