@@ -84,10 +84,15 @@ def current_facilities(facilities: DataFrame) -> DataFrame:
 
 def allocation_totals(allocations: DataFrame) -> DataFrame:
     """Per facility: paid interest and principal and the latest payment date of each kind."""
-    a = current_rows(allocations).withColumn("_usd", cents_to_usd("amount"))
+    return paid_totals(current_rows(allocations))
+
+
+def paid_totals(current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same from current allocations, for each value of ``by``."""
+    a = current.withColumn("_usd", cents_to_usd("amount"))
     is_interest = F.col("obligation_type") == "Interest"
     is_principal = F.col("obligation_type") == "Disbursal"
-    return a.groupBy(F.col("beneficiary_id").alias("facility_id")).agg(
+    return a.groupBy(*by, F.col("beneficiary_id").alias("facility_id")).agg(
         usd_sum(F.when(is_interest, F.col("_usd"))).alias("interest_paid_usd"),
         usd_sum(F.when(is_principal, F.col("_usd"))).alias("principal_paid_usd"),
         F.max(F.when(is_interest, F.col("effective"))).alias("last_interest_payment"),
@@ -97,8 +102,12 @@ def allocation_totals(allocations: DataFrame) -> DataFrame:
 
 def posted_interest(accruals: DataFrame) -> DataFrame:
     """Per facility: interest posted by its current accrual cycles."""
-    a = current_rows(accruals).filter(F.col("is_interest_accruals_posted"))
-    return a.groupBy("facility_id").agg(usd_sum(cents_to_usd("total")).alias("interest_incurred_usd"))
+    return posted_totals(current_rows(accruals))
+
+
+def posted_totals(current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same from current accrual cycles, for each value of ``by``."""
+    return current.filter(F.col("is_interest_accruals_posted")).groupBy(*by, "facility_id").agg(usd_sum(cents_to_usd("total")).alias("interest_incurred_usd"))
 
 
 def facility_summary(facilities: DataFrame, disbursals: DataFrame, accruals: DataFrame,
@@ -143,51 +152,56 @@ def loan_book(facilities: DataFrame, disbursals: DataFrame, accruals: DataFrame,
     """
     if payment_split not in ("allocations", "none"):
         raise ValueError(f"unknown payment_split {payment_split!r}")
-    fac = current_facilities(facilities).filter(F.col("activated_at").isNotNull()).select(
-        F.col("id").alias("facility_id"), "customer_id", "maturity", "annual_rate", "accrual_cycle_interval",
-        btc_value_usd("collateral", "price").alias("_collateral_value"),
-    )
-    loans = (current_rows(disbursals).filter(F.col("is_settled"))
-             .select(F.col("id").alias("disbursal_id"), "facility_id", "effective",
-                     cents_to_usd("amount").alias("disbursed_usd"))
-             .join(fac, "facility_id"))
-    collateral_updated = facilities.groupBy(F.col("id").alias("facility_id")).agg(
-        F.max("modified_at").alias("collateral_updated_at"))
+    updated = facilities.groupBy(F.col("id").alias("facility_id")).agg(F.max("modified_at").alias("collateral_updated_at"))
     paid = allocation_totals(allocations)
     if payment_split == "none":
         paid = paid.select("facility_id", *[F.lit(None).cast(t).alias(c) for c, t in
                                             (("interest_paid_usd", USD), ("principal_paid_usd", USD),
                                              ("last_interest_payment", "date"), ("last_principal_payment", "date"))])
-    figures = (paid
-               .join(posted_interest(accruals), "facility_id", "full")
-               .join(collateral_updated, "facility_id", "full"))
-
-    # One facility aggregate gives both normalisers: the total disbursed and the
-    # total of disbursed x days (share x days summed over the facility, times the total).
-    step = (loans.join(figures, "facility_id", "left")
-            .withColumn("_days", F.datediff(F.col("last_interest_payment"), F.col("effective")))
-            .withColumn("_disbursed_days", F.col("disbursed_usd") * F.col("_days")))
-    totals = step.groupBy("facility_id").agg(F.sum("disbursed_usd").alias("_facility_disbursed"),
-                                             F.sum("_disbursed_days").alias("_facility_disbursed_days"))
-    step = (step.join(totals, "facility_id")
-            .withColumn("share", try_ratio(F.col("disbursed_usd"), F.col("_facility_disbursed")))
+    return book_of(current_rows(facilities), current_rows(disbursals), posted_interest(accruals), paid).join(
+        updated, "facility_id").select(*BOOK_COLUMNS, "collateral_updated_at")
+
+
+BOOK_COLUMNS = ("disbursal_id", "facility_id", "customer_id", "effective", "maturity", "annual_rate",
+                "accrual_cycle_interval", "disbursed_usd", "share", "collateral_usd", "principal_paid_usd",
+                "interest_incurred_usd", "interest_paid_usd")
+
+
+def book_of(facilities: DataFrame, disbursals: DataFrame, posted: DataFrame, paid: DataFrame,
+            by: Sequence[str] = ()) -> DataFrame:
+    """The loan book from current facilities and disbursals and the facilities' totals, for each value of ``by``."""
+    key = [*by, "facility_id"]
+    fac = facility_terms(facilities.filter(F.col("activated_at").isNotNull())).select(
+        *by, F.col("id").alias("facility_id"), "customer_id", "maturity", "annual_rate", "accrual_cycle_interval",
+        btc_value_usd("collateral", "price").alias("_collateral_value"))
+    settled = disbursals.filter(F.col("is_settled")).select(
+        *by, F.col("id").alias("disbursal_id"), "facility_id", "effective", cents_to_usd("amount").alias("disbursed_usd"))
+    # With the last payment's day number p and a loan's own e, the sum of disbursed x (p - e) over a facility
+    # follows from two sums over its loans, so the loans are read once more only to be grouped.
+    day = F.datediff("effective", F.lit("1970-01-01").cast("date"))
+    totals = settled.groupBy(*key).agg(
+        F.sum("disbursed_usd").alias("_disbursed"),
+        F.sum(F.when(day.isNotNull(), F.col("disbursed_usd"))).alias("_dated"),
+        F.sum(F.col("disbursed_usd") * day).alias("_disbursed_day"))
+    last = F.datediff("last_interest_payment", F.lit("1970-01-01").cast("date"))
+    figures = (fac.join(totals, key).join(paid, key, "left").join(posted, key, "left")
+               .withColumn("_disbursed_days", last * F.col("_dated") - F.col("_disbursed_day")))
+    days = F.datediff(F.col("last_interest_payment"), F.col("effective"))
+    step = (settled.join(figures, key)
+            .withColumn("share", try_ratio(F.col("disbursed_usd"), F.col("_disbursed")))
             .withColumn("_interest_share", F.when(F.col("share").isNotNull(), try_ratio(
-                F.col("_disbursed_days"), F.col("_facility_disbursed_days")))))
+                F.col("disbursed_usd") * days, F.col("_disbursed_days")))))
 
-    def zero_if_null(c: Column) -> Column:
-        return F.coalesce(c, F.lit(0.0))
+    def split(share: str, value: str) -> Column:
+        return F.coalesce(F.col(share) * F.col(value).cast("double"), F.lit(0.0))
 
     return step.select(
-        "disbursal_id", "facility_id", "customer_id", "effective", "maturity", "annual_rate",
+        *by, "disbursal_id", "facility_id", "customer_id", "effective", "maturity", "annual_rate",
         "accrual_cycle_interval", "disbursed_usd", "share",
-        zero_if_null(F.col("share") * F.col("_collateral_value")).alias("collateral_usd"),
-        zero_if_null(F.col("share") * F.col("principal_paid_usd").cast("double")).alias("principal_paid_usd"),
-        zero_if_null(F.col("_interest_share") * F.col("interest_incurred_usd").cast("double"))
-        .alias("interest_incurred_usd"),
-        zero_if_null(F.col("_interest_share") * F.col("interest_paid_usd").cast("double"))
-        .alias("interest_paid_usd"),
-        "collateral_updated_at",
-    )
+        split("share", "_collateral_value").alias("collateral_usd"),
+        split("share", "principal_paid_usd").alias("principal_paid_usd"),
+        split("_interest_share", "interest_incurred_usd").alias("interest_incurred_usd"),
+        split("_interest_share", "interest_paid_usd").alias("interest_paid_usd"))
 
 
 def facility_delinquency(obligations: DataFrame, as_of: str = "2026-01-01 00:00:00") -> DataFrame:

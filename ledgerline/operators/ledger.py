@@ -43,40 +43,33 @@ def _best(path: Column) -> Column:
 def set_closure(edges: DataFrame) -> DataFrame:
     """(ancestor, set, path) for every set reachable through set-to-set edges.
 
-    Only inner nodes (members that hold members themselves) are walked.
-    Each level extends the previous level's frontier by one edge and keeps
-    the greatest path per (ancestor, set); the longest level wins in the
-    end. Every level is written to the shared work folder, which bounds the
-    plan and survives lost executors. One job per level looks for nodes that
-    can be extended and for a path that returns to its own node (a cycle
-    raises ``LedgerCycleError``), so the walk ends at any depth.
+    Only inner nodes (members that hold members themselves) are walked. Each
+    round joins the routes found so far with each other, which doubles the
+    length they reach, and keeps the greatest path per (ancestor, set): a chain
+    of 1,000 sets takes ten rounds. A set that reaches itself raises
+    ``LedgerCycleError``. Every round is written to the shared work folder,
+    which bounds the plan and survives lost executors.
     """
     spark = edges.sparkSession
     parents = edges.select(F.col("account_set_id").alias("_inner")).distinct()
-    set_edges = (edges.join(parents, edges.member_id == parents._inner, "left_semi")
-                 .select(F.col("account_set_id").alias("parent"), F.col("member_id").alias("child")))
-    set_edges = publish_and_read(spark, set_edges, "set_edges")
-    inner = set_edges.select(F.col("parent").alias("_has_children")).distinct()
-    frontier = set_edges.select(F.col("parent").alias("ancestor_set_id"), F.col("child").alias("node"),
-                                F.array(F.col("parent")).alias("path"))
-    levels = None
+    routes = (edges.join(parents, edges.member_id == parents._inner, "left_semi")
+              .select(F.col("account_set_id").alias("ancestor_set_id"), F.col("member_id").alias("set_id"),
+                      F.array("account_set_id").alias("path")).distinct())
+    reach = 1
     while True:
-        frontier = publish_and_read(spark, frontier, "closure_level")
-        levels = frontier if levels is None else levels.unionByName(frontier)
-        stats = (frontier.join(inner, frontier.node == inner._has_children, "left")
-                 .agg(F.count("_has_children").alias("extendable"),
-                      F.max(F.when(F.array_contains("path", F.col("node")), F.col("node"))).alias("cyclic"))
-                 .first())
-        if stats["cyclic"] is not None:
-            raise LedgerCycleError(f"ledger set {stats['cyclic']} is its own ancestor")
-        if stats["extendable"] == 0:
-            break
-        frontier = (frontier.join(set_edges, frontier.node == set_edges.parent)
-                    .select("ancestor_set_id", F.col("child").alias("node"),
-                            F.concat("path", F.array("parent")).alias("path"))
-                    .groupBy("ancestor_set_id", "node").agg(F.max("path").alias("path")))
-    return (levels.groupBy("ancestor_set_id", "node").agg(F.max(_best(F.col("path"))).alias("_b"))
-            .select("ancestor_set_id", F.col("node").alias("set_id"), F.col("_b.path").alias("path")))
+        routes = publish_and_read(spark, routes, "set_routes")
+        longest, cyclic = routes.agg(F.max(F.size("path")), F.max(F.when(F.col("ancestor_set_id") == F.col("set_id"),
+                                                                         F.col("set_id")))).first()
+        if cyclic is not None:
+            raise LedgerCycleError(f"ledger set {cyclic} is its own ancestor")
+        if longest is None or longest < reach:
+            return routes
+        further = routes.select(F.col("ancestor_set_id").alias("_from"), F.col("set_id").alias("_to"), F.col("path").alias("_rest"))
+        joined = (routes.join(further, F.col("set_id") == F.col("_from"))
+                  .select("ancestor_set_id", F.col("_to").alias("set_id"), F.concat("path", "_rest").alias("path")))
+        routes = (routes.unionByName(joined).groupBy("ancestor_set_id", "set_id").agg(F.max(_best(F.col("path"))).alias("_b"))
+                  .select("ancestor_set_id", "set_id", "_b.path"))
+        reach *= 2
 
 
 def hierarchy_closure(edges: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import credit, entities
+from ledgerline.operators import credit, entities, history
+from ledgerline.session import table_path
 from ledgerline.sources.tables import read_raw
-from ledgerline.sources.warehouse import publish_and_read
+from ledgerline.sources.warehouse import publish, published_from, source_state
 
 DEFAULT_AS_OF = "2026-01-01"
 
@@ -43,16 +44,29 @@ def facility_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     return credit.facility_summary(f, d, a, al, as_of)
 
 
-def loan_book_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loan book as a lazy plan (not published)."""
-    f, d, a, al = _tables(spark, data_dir, "facility_versions", "disbursal_versions", "accrual_versions",
-                          "allocation_versions")
-    return credit.loan_book(f, d, a, al)
+BOOK_TABLES = ("facility_versions", "disbursal_versions", "accrual_versions", "allocation_versions")
 
 
 def loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loan book, published as a table that the credit reports read back."""
-    return publish_and_read(spark, loan_book_frame(spark, data_dir), "loan_book")
+    """The loan book, published as ``lending.loan_book``.
+
+    Every report reads this one copy. It is computed again only when a raw
+    table it depends on has changed.
+    """
+    source = source_state(spark, [table_path(data_dir, name) for name in BOOK_TABLES])
+    book = published_from(spark, "lending.loan_book", source)
+    return book if book is not None else publish(
+        spark, credit.loan_book(*_tables(spark, data_dir, *BOOK_TABLES)), "lending.loan_book", source)
+
+
+def loan_book_as_of(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
+    """The loan book as it was known at ``as_of``, 00:00 UTC: only rows recorded before count."""
+    return credit.loan_book(*[history.known_before(t, as_of) for t in _tables(spark, data_dir, *BOOK_TABLES)])
+
+
+def loan_book_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan book as it was known at the start of every month."""
+    return history.monthly_loan_book(*_tables(spark, data_dir, *BOOK_TABLES))
 
 
 def facility_delinquency(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -61,11 +75,11 @@ def facility_delinquency(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 
 def loan_reserves(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     delinquency = credit.facility_delinquency(read_raw(spark, data_dir, "obligation_versions"), as_of)
-    return credit.loan_reserves(loan_book_frame(spark, data_dir), delinquency, as_of)
+    return credit.loan_reserves(loan_book(spark, data_dir), delinquency, as_of)
 
 
 def projected_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return credit.projected_cash_flows(loan_book_frame(spark, data_dir))
+    return credit.projected_cash_flows(loan_book(spark, data_dir))
 
 
 def projected_balance(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -393,3 +407,41 @@ SELECT *, CASE WHEN cvl IS NULL OR liquidation_cvl IS NULL THEN NULL
                WHEN cvl < initial_cvl THEN 'below_initial' ELSE 'ok' END AS state
 FROM v
 """
+
+LOAN_BOOK_HISTORY_SQL = """
+WITH times AS (SELECT modified_at FROM facility_versions UNION ALL SELECT modified_at FROM disbursal_versions
+  UNION ALL SELECT modified_at FROM accrual_versions UNION ALL SELECT modified_at FROM allocation_versions),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(modified_at)) + INTERVAL 1 MONTH,
+                                date_trunc('month', max(modified_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS t FROM times),
+fac AS (SELECT t, f.* FROM months JOIN facility_versions f ON modified_at < t
+  QUALIFY row_number() OVER (PARTITION BY t, id ORDER BY version DESC, modified_at DESC, _row_id DESC) = 1),
+dis AS (SELECT t, d.* FROM months JOIN disbursal_versions d ON modified_at < t
+  QUALIFY row_number() OVER (PARTITION BY t, id ORDER BY version DESC, modified_at DESC, _row_id DESC) = 1),
+acc AS (SELECT t, a.* FROM months JOIN accrual_versions a ON modified_at < t
+  QUALIFY row_number() OVER (PARTITION BY t, id ORDER BY version DESC, modified_at DESC, _row_id DESC) = 1),
+alc AS (SELECT t, a.* FROM months JOIN allocation_versions a ON modified_at < t
+  QUALIFY row_number() OVER (PARTITION BY t, id ORDER BY version DESC, modified_at DESC, _row_id DESC) = 1),
+paid AS (SELECT t, beneficiary_id AS facility_id,
+    sum(amount) FILTER (obligation_type = 'Interest') / 100.0 AS interest,
+    sum(amount) FILTER (obligation_type = 'Disbursal') / 100.0 AS principal,
+    max(effective) FILTER (obligation_type = 'Interest') AS last_interest FROM alc GROUP BY ALL),
+posted AS (SELECT t, facility_id, sum(total) / 100.0 AS incurred FROM acc WHERE is_interest_accruals_posted GROUP BY ALL),
+loans AS (SELECT d.t, d.id AS disbursal_id, d.facility_id, f.customer_id, d.effective,
+    CASE WHEN json_valid(f.terms) AND f.terms ->> '$.duration.type' = 'months' THEN
+      CAST(CAST(f.activated_at AS DATE) + to_months(CAST(f.terms ->> '$.duration.value' AS INTEGER)) AS DATE) END AS maturity,
+    f.collateral / 1e8 * f.price / 100.0 AS collateral, d.amount, p.interest, p.principal, o.incurred,
+    date_diff('day', d.effective, p.last_interest) AS days
+  FROM dis d JOIN fac f ON f.t = d.t AND f.id = d.facility_id AND f.activated_at IS NOT NULL
+  LEFT JOIN paid p ON p.t = d.t AND p.facility_id = d.facility_id
+  LEFT JOIN posted o ON o.t = d.t AND o.facility_id = d.facility_id WHERE d.is_settled),
+shares AS (SELECT *, amount / NULLIF(sum(amount) OVER w, 0) AS share,
+    amount * days / NULLIF(sum(amount * days) OVER w, 0)::DOUBLE AS interest_share FROM loans
+  WINDOW w AS (PARTITION BY t, facility_id))
+SELECT CAST(t AS DATE) AS month_start, disbursal_id, facility_id, customer_id, effective, maturity,
+  CAST(amount / 100.0 AS DECIMAL(18,2)) AS disbursed_usd, share, COALESCE(share * collateral, 0) AS collateral_usd,
+  COALESCE(share * principal, 0) AS principal_paid_usd,
+  CASE WHEN share IS NULL THEN 0 ELSE COALESCE(interest_share * incurred, 0) END AS interest_incurred_usd,
+  CASE WHEN share IS NULL THEN 0 ELSE COALESCE(interest_share * interest, 0) END AS interest_paid_usd
+FROM shares
+"""

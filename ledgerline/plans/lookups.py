@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import new_run_dir, table_path
+from ledgerline.session import table_path
 from ledgerline.sources.warehouse import publish_many
 
 _LINES = "order_by int, title string, account_codes string"
@@ -40,10 +40,10 @@ def statement_layout(spark: SparkSession, data_dir: str, name: str) -> DataFrame
                                                 F.col("account_codes").alias("codes"))
 
 
-def load_seed(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def load_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every lookup file as a typed warehouse table; returns (table_name, row_count)."""
     tables = {name: lookup(spark, data_dir, name) for name in LOOKUPS}
-    published = publish_many(spark, tables, target_dir or new_run_dir(spark, "lookups"))
+    published = publish_many(spark, tables, "lookups")
     counts = [published[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
               for name in LOOKUPS]
     out = counts[0]

@@ -16,27 +16,24 @@ from pyspark.sql import functions as F
 from ledgerline.operators import credit, deposits, entities, kyc, layout, ledger, reports
 from ledgerline.operators.versioning import top_version_rows
 from ledgerline.plans.lending import DEFAULT_AS_OF
-from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import VERSIONED_TABLES, read_raw
-from ledgerline.sources.warehouse import publish, publish_many, read_published
+from ledgerline.sources.warehouse import publish, publish_many
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                      schema_dir: str | None = None) -> DataFrame:
+                      schema: str = "models") -> DataFrame:
     """Rebuild and publish the models; returns (model, row_count) for each published table."""
-    schema_dir = schema_dir or new_run_dir(spark, "refresh")
     built: dict[str, DataFrame] = {}
 
     def step(name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        publish(spark, make(), name, schema_dir)
-        built[name] = read_published(spark, name, schema_dir)
+        built[name] = publish(spark, make(), f"{schema}.{name}")
         return built[name]
 
     def raw(name: str) -> DataFrame:
         return read_raw(spark, data_dir, name)
 
     built.update(publish_many(spark, {f"current_{name}": top_version_rows(raw(name)) for name in VERSIONED_TABLES},
-                              schema_dir))
+                              schema))
 
     book = step("loan_book", lambda: credit.loan_book(raw("facility_versions"), raw("disbursal_versions"),
                                                       raw("accrual_versions"), raw("allocation_versions")))

@@ -1,7 +1,7 @@
 """Regulatory filings and lending reports over a folder of raw tables.
 
-The loan book is computed once per report run and shared by the reserve
-figures and the report frame in the same plan.
+All reports read the published loan book, which is computed once for each state of
+the raw tables.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from ledgerline.operators import credit, deposits, kyc, layout, reports
 from ledgerline.operators.versioning import current_rows
 from ledgerline.plans import customers as customer_jobs
-from ledgerline.plans import lookups
+from ledgerline.plans import lending, lookups
 from ledgerline.plans.lending import DEFAULT_AS_OF, LOAN_BOOK_SQL, LOAN_RESERVES_SQL
-from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_raw
 from ledgerline.sources.warehouse import publish_and_read, publish_many
 
@@ -28,7 +27,7 @@ class _Inputs:
         def r(name: str) -> DataFrame:
             return read_raw(spark, data_dir, name)
 
-        self.spark, self.as_of = spark, as_of
+        self.spark, self.data_dir, self.as_of = spark, data_dir, as_of
         self.facilities, self.disbursals = r("facility_versions"), r("disbursal_versions")
         self.accruals, self.allocations = r("accrual_versions"), r("allocation_versions")
         self.obligations, self.customers = r("obligation_versions"), r("customer_versions")
@@ -36,7 +35,7 @@ class _Inputs:
         self.deposits, self.withdrawals = r("deposit_versions"), r("withdrawal_versions")
 
     def loans(self) -> DataFrame:
-        return credit.loan_book(self.facilities, self.disbursals, self.accruals, self.allocations)
+        return lending.loan_book(self.spark, self.data_dir)
 
     def delinquency(self) -> DataFrame:
         return credit.facility_delinquency(self.obligations, self.as_of)
@@ -100,13 +99,12 @@ def insured_customers(spark: SparkSession, data_dir: str, countries: DataFrame |
     return layout.apply_layout(frame, reports.INSURED_CUSTOMERS_LAYOUT)
 
 
-def regulator_country_codes(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def regulator_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both customer files with the regulator's country codes, and list the codes of every customer in them."""
     i = _Inputs(spark, data_dir)
     countries = lookups.lookup(spark, data_dir, "countries")
     publish_many(spark, {"nrp_41_01_persona": debtor_register(spark, data_dir, countries),
-                         "nrsf_03_01_cliente": insured_customers(spark, data_dir, countries)},
-                 target_dir or new_run_dir(spark, "filings"))
+                         "nrsf_03_01_cliente": insured_customers(spark, data_dir, countries)}, "filings_by_country")
     return reports.country_code_list(i.customers, kyc.kyc_flatten(i.applicants), countries)
 
 
@@ -129,7 +127,7 @@ def facility_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("created_at").alias("proposed_at"),
         F.min("pending_credit_facility_id").alias("pending_credit_facility_id"),
         F.min(F.when(F.col("event_type") == "activated", F.col("modified_at"))).alias("activation_recorded_at"),
-        F.count(F.lit(1)).alias("version_rows"),
+        F.count_distinct("_row_id").alias("version_rows"),
         F.max("version").alias("latest_version"))
     cur = current_rows(f).select("id", "customer_id", "activated_at", "collateralization_state", "is_completed",
                                  "is_matured", "event_type")
@@ -143,11 +141,10 @@ def facility_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_completed", "is_matured"))
 
 
-def apply_layout(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def apply_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every filing in its export layout, publish each, and list them with their sizes."""
-    target_dir = target_dir or new_run_dir(spark, "filings")
     # Three filings read the loan positions: store them once and read the stored copy.
-    positions = publish_and_read(spark, _Inputs(spark, data_dir).positions(), "loan_positions", target_dir)
+    positions = publish_and_read(spark, _Inputs(spark, data_dir).positions(), "loan_positions")
     filings = {
         "nrp_41_01_persona": debtor_register(spark, data_dir),
         "nrp_41_02_referencia": layout.apply_layout(reports.credit_register_frame(positions),
@@ -163,7 +160,7 @@ def apply_layout(spark: SparkSession, data_dir: str, target_dir: str | None = No
     }
     rendered = {name: df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
                 for name, df in filings.items()}
-    published = publish_many(spark, rendered, target_dir)
+    published = publish_many(spark, rendered, "filings")
     parts = [published[name].agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("filing"), F.lit(len(filings[name].columns)).alias("field_count"), "row_count")
         for name in filings]

@@ -1,9 +1,7 @@
-"""Keyed merges into stored tables, always written to a new location.
+"""Keyed merges into stored tables.
 
-Without a table format that supports MERGE, a merge reads the stored
-table and the batch, reduces them with one ranking on the key, and writes
-the result to a fresh folder that then becomes current. The stored copy
-is never overwritten while it is read, and merging the same batch twice
+A stored table is split into parts by a hash of its key. A merge reads and
+rewrites only the parts that its batch has keys in; merging the same batch twice
 gives the same table.
 """
 
@@ -15,41 +13,34 @@ from pyspark.sql import functions as F
 from ledgerline.operators.kyc import upsert_by_key
 from ledgerline.operators.relational import first_present
 from ledgerline.operators.versioning import current_rows
-from ledgerline.session import new_run_dir
-from ledgerline.sources.warehouse import publish, read_published
+from ledgerline.sources.parts import PART, key_part, merge_parts, read_parts
 
 FACILITY_STATE = ("id", "version", "modified_at", "_row_id", "event_type", "amount", "collateral")
+DOCUMENT_KEY = ["customer_id", "recorded_at"]
 
 
 def merge_current_state(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Current rows of target and batch together: highest version, later modified_at, larger _row_id."""
-    cols = target.columns
-    return current_rows(target.unionByName(batch.select(*cols)))
+    return current_rows(target.unionByName(batch.select(*target.columns)))
 
 
-def merge_facility_state(spark: SparkSession, target: DataFrame, batch: DataFrame,
-                         schema_dir: str | None = None) -> DataFrame:
-    """Upsert a batch of facility versions into a stored current-state table; returns the new table."""
-    schema_dir = schema_dir or new_run_dir(spark, "merge")
-    cols = list(FACILITY_STATE)
-    merged = merge_current_state(target.select(*cols), batch.select(*cols))
-    publish(spark, merged, "facility_current", schema_dir)
-    return read_published(spark, "facility_current", schema_dir)
+def merge_facility_state(spark: SparkSession, path: str, batch: DataFrame, parts: int = 16) -> DataFrame:
+    """Upsert facility versions into the current-state table stored at ``path``; returns the whole table."""
+    batch = batch.select(*FACILITY_STATE)
+    merge_parts(path, batch, key_part(["id"], parts), merge_current_state)
+    return read_parts(spark, path, batch.schema).drop(PART)
 
 
-def upsert_documents(spark: SparkSession, target: DataFrame, updates: DataFrame,
-                     schema_dir: str | None = None) -> DataFrame:
-    """Upsert KYC documents by (customer_id, recorded_at) into a new location; returns the new table.
+def upsert_documents(spark: SparkSession, path: str, updates: DataFrame, parts: int = 16) -> DataFrame:
+    """Upsert KYC documents by (customer_id, recorded_at) into the table stored at ``path``; returns the whole table.
 
     Keys in ``updates`` take the update's content, images and load id; other
-    keys keep the target row; the larger ``_row_id`` wins within a side.
+    keys keep the stored row; the larger ``_row_id`` wins within a side.
     """
-    schema_dir = schema_dir or new_run_dir(spark, "kyc_upsert")
-    merged = upsert_by_key(target, updates.select(*target.columns), ["customer_id", "recorded_at"])
-    publish(spark, merged, "kyc_applicants", schema_dir)
-    return read_published(spark, "kyc_applicants", schema_dir).select(
-        "customer_id", "recorded_at", "content", "_load_id",
-        F.coalesce(F.size("document_images"), F.lit(0)).cast("int").alias("image_count"))
+    merge_parts(path, updates, key_part(DOCUMENT_KEY, parts),
+                lambda stored, batch: upsert_by_key(stored, batch, DOCUMENT_KEY))
+    return read_parts(spark, path, updates.schema).select(
+        *DOCUMENT_KEY, "content", "_load_id", F.coalesce(F.size("document_images"), F.lit(0)).cast("int").alias("image_count"))
 
 
 def backfill_keys(spark: SparkSession, path: str) -> DataFrame:

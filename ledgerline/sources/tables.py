@@ -83,6 +83,15 @@ RAW_SCHEMAS: dict[str, str] = {
     ),
 }
 
+#: Landed replies and events of outside services. They are kept apart from the bank's own tables.
+SERVICE_SCHEMAS = {
+    "exchange_responses": ("response_id bigint, endpoint string, symbol string, requested_at timestamp, status int, "
+                           "body string, _load_id string"),
+    "kyc_inbox": "inbox_id bigint, recorded_at timestamp, event_type string, payload string, _load_id string",
+    "kyc_replies": ("reply_id bigint, customer_id string, requested_at timestamp, status int, body string, "
+                    "_load_id string"),
+}
+
 VERSIONED_TABLES = (
     "customer_versions",
     "deposit_account_versions",
@@ -97,13 +106,13 @@ VERSIONED_TABLES = (
 
 
 def raw_schema(name: str) -> StructType:
-    return StructType.fromDDL(RAW_SCHEMAS[name])
+    return StructType.fromDDL((RAW_SCHEMAS | SERVICE_SCHEMAS)[name])
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (UTC session)."""
     use_utc(spark)
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(raw_schema(name)).parquet(table_path(data_dir, name))
 
 
 def check_schema(spark: SparkSession, path: str, name: str) -> None:

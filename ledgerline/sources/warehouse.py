@@ -1,11 +1,11 @@
-"""Publishing tables to the warehouse folder and reading them back.
-
-A published table is a Parquet folder named after the table inside a
-schema folder. Each publish writes a fresh versioned folder and then
-switches a small pointer file to it, so readers never see a half-written
-table and a job never writes over a path it is reading. Replaced copies stay
-on disk, since running jobs may still read them. Writing a result and reading
-it back also cuts the lineage of long plans.
+"""Tables of the warehouse, kept in Spark's catalog, and intermediate results.
+
+A published table is found by its name, in SQL as in ``spark.table``. A new
+copy is written beside the old one and takes its name when it is complete, so
+a job may read the table it replaces; the old copy is dropped.
+
+``publish_and_read`` keeps an intermediate result of one run instead. Writing
+it and reading it back cuts the lineage of long plans.
 """
 
 from __future__ import annotations
@@ -15,9 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.session import new_run_dir, work_root
-
-_POINTER = "_CURRENT"
+from ledgerline.session import new_run_dir
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -55,55 +53,67 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def schema_path(spark: SparkSession, schema: str) -> str:
-    """The lasting folder of a warehouse schema, the same in every run."""
-    return f"{work_root(spark)}/warehouse/{schema}"
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders inside ``path`` that a job has written to the end."""
+    fs, p, _ = _hadoop_fs(spark, f"{path}/*/_SUCCESS")
+    return [status.getPath().getParent().getName() for status in fs.globStatus(p) or []]
+
+
+def source_state(spark: SparkSession, paths: list[str]) -> str:
+    """Path, size, number of files and time of the last change of each source; any new load gives another text."""
+    found = []
+    for path in paths:
+        fs, p, _ = _hadoop_fs(spark, path)
+        summary = fs.getContentSummary(p)
+        found.append(f"{path} {summary.getLength()} {summary.getFileCount()} {fs.getFileStatus(p).getModificationTime()}")
+    return "; ".join(found)
+
 
+def ensure_schema(spark: SparkSession, schema: str) -> None:
+    """Create a warehouse schema in the shared work folder unless the catalog has it."""
+    if not spark.catalog.databaseExists(schema):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{new_run_dir(spark, schema)}'")
 
-def publish(spark: SparkSession, df: DataFrame, name: str, schema_dir: str | None = None,
-            mode: str = "overwrite") -> str:
-    """Publish ``df`` as table ``name`` under ``schema_dir``; returns the folder now current.
 
-    ``overwrite`` replaces the previous copy (a new folder becomes current);
-    ``append`` adds a new part folder next to the earlier ones.
+def publish(spark: SparkSession, df: DataFrame, table: str, source: str | None = None) -> DataFrame:
+    """Publish ``df`` as ``schema.name``, replacing the copy before, and return the table.
+
+    ``source`` tells what the table was computed from; see ``published_from``.
     """
-    schema_dir = (schema_dir or f"{work_root(spark)}/warehouse").rstrip("/")
-    table_dir = f"{schema_dir}/{name}"
-    version_dir = f"{table_dir}/v-{uuid.uuid4().hex}"
-    if mode == "append":
-        previous = read_text(spark, f"{table_dir}/{_POINTER}")
-        df.write.mode("errorifexists").parquet(version_dir)
-        paths = (previous.split("|") if previous else []) + [version_dir]
-        write_text(spark, f"{table_dir}/{_POINTER}", "|".join(paths))
-    else:
-        df.write.mode("errorifexists").parquet(version_dir)
-        write_text(spark, f"{table_dir}/{_POINTER}", version_dir)
-    return version_dir
-
-
-def read_published(spark: SparkSession, name: str, schema_dir: str | None = None) -> DataFrame:
-    """Read the current copy of a published table by name."""
-    schema_dir = (schema_dir or f"{work_root(spark)}/warehouse").rstrip("/")
-    current = read_text(spark, f"{schema_dir}/{name}/{_POINTER}")
-    if current is None:
-        raise FileNotFoundError(f"no published table {name} under {schema_dir}")
-    return spark.read.parquet(*current.split("|"))
-
-
-def publish_and_read(spark: SparkSession, df: DataFrame, name: str, schema_dir: str | None = None) -> DataFrame:
-    """Publish ``df`` under a fresh schema folder of this run and return the table read back."""
-    schema_dir = schema_dir or new_run_dir(spark, "warehouse")
-    publish(spark, df, name, schema_dir)
-    return read_published(spark, name, schema_dir)
-
-
-def publish_many(spark: SparkSession, tables: dict[str, DataFrame], schema_dir: str,
+    ensure_schema(spark, table.split(".")[0])
+    fresh = f"{table}_{uuid.uuid4().hex}"
+    df.write.saveAsTable(fresh)
+    if source is not None:
+        text = source.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {fresh} SET TBLPROPERTIES ('computed_from' = '{text}')")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    return spark.table(table)
+
+
+def published_from(spark: SparkSession, table: str, source: str) -> DataFrame | None:
+    """The published table if it was computed from just this ``source``, else None."""
+    if not spark.catalog.tableExists(table):
+        return None
+    found = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return spark.table(table) if found.get("computed_from") == source else None
+
+
+def publish_many(spark: SparkSession, tables: dict[str, DataFrame], schema: str,
                  parallel: int = 4) -> dict[str, DataFrame]:
-    """Publish independent tables concurrently (one Spark job each) and read each back by name.
+    """Publish independent tables side by side and return each by name.
 
-    The jobs share the cluster's executors; running them side by side keeps
-    executors busy while other jobs plan, write their last task or commit.
+    The jobs share the cluster's executors, which stay busy while other jobs
+    plan, write their last task or commit.
     """
+    ensure_schema(spark, schema)
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
-        list(pool.map(lambda item: publish(spark, item[1], item[0], schema_dir), tables.items()))
-    return {name: read_published(spark, name, schema_dir) for name in tables}
+        found = pool.map(lambda item: publish(spark, item[1], f"{schema}.{item[0]}"), tables.items())
+    return dict(zip(tables, found))
+
+
+def publish_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a folder of this run and return it read back."""
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,42 +1,73 @@
-"""Streaming ingestion of landed exchange trade pages.
-
-Landed pages are JSON-lines files of ``(symbol, requested_at, body)``. Each
-trade is appended once: a watermark on the trade time bounds the
-de-duplication state, the checkpoint carries the source offsets and that
-state across restarts, and trades older than the newest trade already
-stored are skipped (trades sharing that newest time are read again and
-de-duplicated).
+"""Exchange trades from landed replies, and their daily price candles.
+
+Replies overlap, come back later and correct trades. Each trade is stored once,
+as the newest reply gives it. The stored trades are split by ranges of trade
+ids: an arrival, however late, is compared with its own range only, and no
+state is kept in memory for trades that may still come.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgerline.operators.versioning import latest_per_key
+from ledgerline.sources.parts import merge_parts, read_parts
+from ledgerline.streaming.current import file_stream
+
+PRICE = "decimal(18,8)"
+TRADE = (f"symbol string, id long, mts long, amount {PRICE}, price {PRICE}, requested_at timestamp, response_id long, "
+         "place int")
+IDS_PER_PART = 1_000_000
+
+_NUMBER = r"\s*-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\s*"
+_NEWEST = ["requested_at DESC", "response_id DESC", "place DESC"]
+
 
-from ledgerline.sources.market import trades_from_pages
-from ledgerline.sources.warehouse import path_exists
+def trades(responses: DataFrame) -> DataFrame:
+    """One row per trade in every whole reply; entries that aren't four numbers are left out."""
+    usable = (F.col("endpoint") == "trades") & (F.col("status") == 200) & F.try_parse_json("body").isNotNull()
+    entries = (responses.filter(usable)
+               .select("symbol", "requested_at", "response_id", F.posexplode(F.from_json("body", "array<string>")).alias("place", "entry"))
+               .filter(F.col("entry").rlike(rf"^\s*\[{_NUMBER}(,{_NUMBER}){{3}}\]\s*$")))
+    values = F.split(F.translate("entry", "[] ", ""), ",")
+    kinds = (("id", "decimal(20,0)"), ("mts", "decimal(20,0)"), ("amount", PRICE), ("price", PRICE))
+    found = entries.select("symbol", "requested_at", "response_id", "place",
+                           *[F.get(values, i).try_cast(kind).alias(name) for i, (name, kind) in enumerate(kinds)])
+    return found.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}"
+                              for f in StructType.fromDDL(TRADE).fields])
 
-PAGE_SCHEMA = "symbol string, requested_at timestamp, body string"
 
+def store_trades(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Store the trades of all new replies; returns every trade stored so far.
 
-def stored_cursor(spark: SparkSession, sink_dir: str) -> int | None:
-    """The newest trade time (ms) already in the sink, if any."""
-    if not path_exists(spark, f"{sink_dir}/*.parquet"):
-        return None
-    return spark.read.parquet(sink_dir).agg(F.max("mts")).first()[0]
+    ``state_dir`` holds the trades and the checkpoint; a later call goes on from there.
+    """
+    def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(batch), ["symbol", "id"], _NEWEST)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        merge_parts(f"{state_dir}/trades", trades(batch), F.floor(F.col("id") / IDS_PER_PART), newest)
 
-def stream_trades(spark: SparkSession, pages_dir: str, sink_dir: str, checkpoint_dir: str,
-                  delay: str = "1 hour") -> DataFrame:
-    """Append each landed trade once to the sink; runs until the landed pages are consumed."""
-    cursor = stored_cursor(spark, sink_dir)
-    pages = spark.readStream.schema(PAGE_SCHEMA).json(pages_dir)
-    trades = trades_from_pages(pages).withColumn("trade_time", F.timestamp_millis("mts"))
-    if cursor is not None:
-        trades = trades.filter(F.col("mts") >= F.lit(cursor))
-    deduped = trades.withWatermark("trade_time", delay).dropDuplicatesWithinWatermark(["id"])
-    query = (deduped.writeStream.format("parquet").outputMode("append")
-             .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
+    query = (file_stream(spark, source, "exchange_responses", max_files_per_trigger).writeStream.foreachBatch(store)
+             .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(sink_dir).select("id", "mts", "amount", "price", "symbol", "trade_time")
+    return read_parts(spark, f"{state_dir}/trades", StructType.fromDDL(TRADE))
+
+
+def stream_trades(spark: SparkSession, source: str, state_dir: str, symbol: str) -> DataFrame:
+    """Every trade of one symbol, once, however late it arrived."""
+    return (store_trades(spark, source, state_dir).filter(F.col("symbol") == symbol)
+            .select("id", "mts", "amount", "price", "symbol", F.timestamp_millis("mts").alias("trade_time")))
+
+
+def candles(stored: DataFrame) -> DataFrame:
+    """One row per symbol and UTC day with trades."""
+    order, size = F.struct("mts", "id"), F.abs("amount")
+    day = F.to_date(F.timestamp_millis("mts")).alias("day")
+    sums = stored.groupBy("symbol", day).agg(
+        F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"), F.count(F.lit(1)).alias("trades"),
+        F.sum(size).cast("decimal(28,8)").alias("volume"), F.sum(size.cast("double") * F.col("price").cast("double")).alias("paid"))
+    return sums.withColumn("vwap", F.try_divide(F.col("paid"), F.nullif(F.col("volume").cast("double"), F.lit(0.0)))).drop("paid")

@@ -1,16 +1,24 @@
 """Surrogate keys, stream restarts and plan shapes."""
 
+import datetime as dt
+import glob
+import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import table, ts
 from ledgerline.operators import keys
 from ledgerline.operators.versioning import current_rows
+from ledgerline.plans import ledger as ledger_jobs
+from ledgerline.plans import lending
 from ledgerline.plans import warehouse as warehouse_jobs
-from ledgerline.sources import warehouse
-from ledgerline.streaming import current
+from ledgerline.session import local_path
+from ledgerline.sources import merge, warehouse
+from ledgerline.sources.tables import raw_schema, read_raw
+from ledgerline.streaming import chart, current, log, market
 
 
 def test_dense_keys_are_gapless_and_order_independent(spark):
@@ -45,25 +53,71 @@ def test_current_rows_trims_each_key_before_the_shuffle(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-def test_trade_stream_appends_each_trade_once_across_replays_and_restarts(spark):
-    import json
-
-    from ledgerline.streaming import market
-
-    base = tempfile.mkdtemp(prefix="trades-test-")
-    landed, sink, checkpoint = (os.path.join(base, p) for p in ("landed", "sink", "checkpoint"))
-
-    def land(name, pages):
-        rows = [("tBTCUSD", ts("2024-01-01 00:00:00"), json.dumps(p)) for p in pages]
-        spark.createDataFrame(rows, market.PAGE_SCHEMA).coalesce(1).write.json(os.path.join(landed, name))
-
-    # Exchange trade pages below are made up for the test: [id, mts, amount, price].
-    first = [[1, 1_700_000_000_000, 0.5, 42000.0], [2, 1_700_000_060_000, -0.1, 42010.0]]
-    land("p1", [first, first])
-    market.stream_trades(spark, os.path.join(landed, "*"), sink, checkpoint, delay="1 day")
-    land("p2", [[first[1], [3, 1_700_000_120_000, 0.2, 42020.0]]])
-    out = market.stream_trades(spark, os.path.join(landed, "*"), sink, checkpoint, delay="1 day")
-    assert sorted(r.id for r in out.collect()) == [1, 2, 3]
+def replies(spark, folder, *pages):
+    """Land made-up trade pages: (response_id, time of the reply, [[id, mts, amount, price], ...])."""
+    rows = [(i, "trades", "tBTCUSD", ts(at), 200, body if isinstance(body, str) else json.dumps(body), "1") for i, at, body in pages]
+    spark.createDataFrame(rows, raw_schema("exchange_responses")).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_trades_are_stored_once_however_late_they_come(spark, tmp_path):
+    landed, state = str(tmp_path / "landed"), str(tmp_path / "state")
+    day = 1_700_000_000_000
+    first = [[1, day, 0.5, 42000.0], [2, day + 60_000, -0.1, 42010.0]]
+    replies(spark, landed, (1, "2023-11-15 00:00:00", first), (2, "2023-11-15 01:00:00", first), (3, "2023-11-15 02:00:00", "[[7, 1"))
+    assert market.store_trades(spark, landed, state).count() == 2
+    late = [[1, day, 0.5, 43000.0], [3, day + 1000, 2, 41000], ["4", None, 1, 2], [5, 6, 7], "x"]
+    replies(spark, landed, (4, "2024-11-20 00:00:00", late), (5, "2023-11-14 00:00:00", [[2, day, -9, 1.0]]))
+    candle = market.candles(market.store_trades(spark, landed, state)).collect()
+    assert [(float(c["open"]), float(c["high"]), float(c["low"]), float(c["close"]), c["trades"], float(c["volume"]))
+            for c in candle] == [(43000, 43000, 41000, 42010, 3, 2.6)]
+    assert market.stream_trades(spark, landed, state, "tETHUSD").count() == 0
+
+
+def test_live_chart_balances_equal_the_batch_result_after_any_order(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(log, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(log.write_batch, "__defaults__", (2,))
+    history, members = (read_raw(spark, small_dir, name) for name in ("balance_history", "ledger_members"))
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    for part in (2, 0, 3, 1):  # newest snapshots of some accounts come first; one part is landed twice
+        rows = history.filter(F.pmod(F.xxhash64("_row_id"), F.lit(4)) == part)
+        for _ in range(1 + (part == 3)):
+            rows.coalesce(1).write.mode("append").parquet(source)
+        found = chart.stream_chart_balances(spark, source, members, state)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, ledger_jobs.chart_balances(spark, small_dir).collect()))
+    assert any(name.startswith("base=") for name in warehouse.finished_folders(spark, f"{state}/changes"))
+
+
+def test_a_compacted_log_reads_few_folders(spark, tmp_path):
+    path = str(tmp_path / "log")
+    for batch in range(12):
+        log.write_batch(spark.range(batch, batch + 1), path, batch, lambda rows: rows.coalesce(1), compact_every=5)
+    log.write_batch(spark.range(99), path, 11, lambda rows: rows)
+    found = log.read_log(spark, path, "id long")
+    assert sorted(r.id for r in found.collect()) == list(range(12))
+    assert len({os.path.dirname(file) for file in found.inputFiles()}) <= 5
+
+
+def test_a_merge_rewrites_only_the_parts_it_changes(spark, tmp_path):
+    path = str(tmp_path / "table")
+    facilities = table(spark, "facility_versions", [{"id": f"f{i}", "version": 1, "_row_id": f"r{i}"} for i in range(60)])
+    merge.merge_facility_state(spark, path, facilities, parts=8)
+    before = set(glob.glob(f"{path}/part=*/*.parquet"))
+    batch = table(spark, "facility_versions", [{"id": "f7", "version": 2, "_row_id": "new"}, {"id": "f8", "version": 0, "_row_id": "old"}])
+    merged = {r["id"]: r["_row_id"] for r in merge.merge_facility_state(spark, path, batch, parts=8).collect()}
+    assert merged == {f"f{i}": "new" if i == 7 else f"r{i}" for i in range(60)}
+    assert len(before - set(glob.glob(f"{path}/part=*/*.parquet"))) <= 2
+
+
+def test_lasting_keys_never_change(spark):
+    rows = [("set", f"s{i * 7 % 30:02d}", dt.date(2024, 1 + i % 4, 1)) for i in range(30)] + [("account", "a", dt.date(2024, 3, 1))]
+    ids = spark.createDataFrame(rows, "kind string, id string, first_month date")
+    known = None
+    for month in range(1, 5):
+        before = set(map(tuple, known.collect())) if known else set()
+        known = keys.extend_keys(known, ids.filter(F.month("first_month") <= month))
+        assert before <= set(map(tuple, known.collect()))
+    assert sorted(map(tuple, known.collect())) == sorted(map(tuple, keys.extend_keys(None, ids).collect()))
+    assert sorted(r.sk for r in known.filter("kind = 'set'").collect()) == list(range(1, 31))
 
 
 def test_streams_read_single_files_and_folders_alike(spark, small_dir, tmp_path):
@@ -78,7 +132,37 @@ def test_streams_read_single_files_and_folders_alike(spark, small_dir, tmp_path)
 
 def test_published_report_is_found_by_name_and_replaced(spark, small_dir):
     first = warehouse_jobs.publish_table(spark, small_dir)
-    again = warehouse_jobs.publish_table(spark, small_dir)
-    found = warehouse.read_published(spark, "loan_reserves", warehouse.schema_path(spark, "reports"))
-    assert found.inputFiles() == again.inputFiles() != first.inputFiles()
-    assert first.count() == found.count()
+    rows, files = sorted(map(tuple, first.collect())), first.inputFiles()
+    warehouse_jobs.publish_table(spark, small_dir)
+    found = spark.sql("SELECT * FROM reports.loan_reserves")
+    assert sorted(map(tuple, found.collect())) == rows
+    assert not any(os.path.exists(local_path(file)) for file in files)
+    assert [t.name for t in spark.catalog.listTables("reports") if t.name.startswith("loan_reserves")] == ["loan_reserves"]
+
+
+def test_a_table_may_be_published_from_itself(spark):
+    warehouse.publish(spark, spark.range(3), "reports.numbers")
+    warehouse.publish(spark, spark.table("reports.numbers").selectExpr("id + 1 AS id"), "reports.numbers")
+    assert sorted(r.id for r in spark.table("reports.numbers").collect()) == [1, 2, 3]
+
+
+def test_the_loan_book_is_computed_once_for_each_state_of_the_tables(spark, small_dir, tmp_path):
+    files = lending.loan_book(spark, small_dir).inputFiles()
+    assert lending.loan_book(spark, small_dir).inputFiles() == files
+    for name in lending.BOOK_TABLES:
+        read_raw(spark, small_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert lending.loan_book(spark, str(tmp_path)).count() == 0
+    assert lending.loan_book(spark, small_dir).count() > 0
+
+
+def test_each_month_of_the_history_equals_the_book_as_of_that_day(spark, small_dir):
+    history = lending.loan_book_history(spark, small_dir).cache()
+    last = history.agg(F.max("month_start").cast("string")).first()[0]
+    assert history.filter(F.col("month_start") == last).count() == lending.loan_book(spark, small_dir).count()
+    for day in ("2023-09-01", "2024-10-01", last):
+        past = lending.loan_book_as_of(spark, small_dir, day)
+        month = history.filter(F.col("month_start") == day).select(*[c for c in history.columns if c != "month_start"])
+        want = {r[0]: r for r in past.select(*month.columns).collect()}
+        found = {r[0]: r for r in month.collect()}
+        assert want.keys() == found.keys() != set()
+        assert all(found[i][:6] == want[i][:6] and found[i][6:] == pytest.approx(want[i][6:]) for i in want)

@@ -68,6 +68,17 @@ def test_closure_paths_and_depth(diamond):
     assert len(closure) == 7
 
 
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    publish = ledger.publish_and_read
+    monkeypatch.setattr(ledger, "publish_and_read", lambda *args: rounds.append(1) or publish(*args))
+    chain = spark.createDataFrame([(f"s{i:03d}", f"s{i + 1:03d}", "AccountSet") for i in range(100)] + [("s000", "s050", "AccountSet")],
+                                  "account_set_id string, member_id string, member_type string")
+    found = {(r[0], r[1]): r.depth for r in ledger.hierarchy_closure(chain).collect()}
+    assert found == {(f"s{i:03d}", f"s{j:03d}"): j - i for i in range(101) for j in range(i + 1, 101)}
+    assert len(rounds) <= 8
+
+
 def test_cycle_raises(spark):
     m = members(spark, [
         {"account_set_id": "A", "member_id": "B", "member_type": "AccountSet"},
