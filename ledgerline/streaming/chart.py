@@ -20,7 +20,7 @@ from ledgerline.streaming.current import file_stream
 from ledgerline.streaming.log import read_log, write_batch
 
 CHANGE = f"set_id string, balance {LEDGER}"
-ACCOUNT_PARTS = 64
+ACCOUNT_PARTS = 16
 
 
 def _sum(changes: DataFrame) -> DataFrame:
