@@ -34,8 +34,7 @@ _BUCKET_PIECES = 50_000
 _SLICE_SEQUENCES = 1000
 _MOST_SLICES = 64
 _MEMO_BYTES = 40_000_000
-_ENTRY_BYTES = 250
-_TOGETHER_BYTES = 2_000_000
+_TOGETHER_BYTES = 4_000_000
 
 
 def _lower(text: bytes) -> bytes:
@@ -60,8 +59,10 @@ class WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._ends = np.zeros(1 + max(vocabulary.values(), default=0), bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._known: dict[str, bytes] = {}
-        self._held = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def _encode(self, parts: set[str]) -> dict[str, bytes]:
         """Ids of each part, as little-endian unsigned 32-bit integers.
@@ -81,29 +82,32 @@ class WordTokenizer:
         found.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(rest, encoded))
         return found
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of each word; a final run of full stops and commas is tokenized apart."""
-        stems = [word.rstrip(".,") for word in words]
-        stems = [stem if stem.isalpha() else word for stem, word in zip(stems, words)]
-        ended = [(word, stem) for word, stem in zip(words, stems) if len(word) > len(stem)]
-        known = self._known
-        known.update(self._encode({*stems, *(word[len(stem):] for word, stem in ended)} - known.keys()))
-        known.update((word, known[stem] + known[word[len(stem):]]) for word, stem in ended)
-        self._held += sum(2 * _ENTRY_BYTES + 6 * len(word) for word in words)
+    def _learn(self, words: pa.Array) -> None:
+        """Remember the ids of each word; full stops and commas that end a word of letters are tokenized apart."""
+        stems, none = pc.utf8_rtrim(words, ".,"), pa.scalar("", pa.large_string())
+        letters = pc.utf8_is_alpha(stems)
+        ends = pc.if_else(letters, pc.replace_substring_regex(words, "^.*[^.,]", ""), none)
+        stems = pc.if_else(letters, stems, words)
+        coded = pa.concat_arrays([stems, ends]).dictionary_encode()
+        known = pc.index_in(coded.dictionary, self._words)
+        new = coded.dictionary.filter(known.is_null()).to_pylist()
+        found = self._encode(set(new) - {""}) | {"": b""}
+        ids = pc.replace_with_mask(self._ids.take(known), known.is_null(), pa.array([found[part] for part in new], pa.large_binary()))
+        ids = ids.take(coded.indices)
+        whole = pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", pa.large_binary()))
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, whole])
 
     def _encode_together(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text; every distinct word of them all is looked up once."""
         split = pc.ascii_split_whitespace(pa.array([_lower(text) for text in texts], pa.binary()).cast(pa.large_string()))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._held > _MEMO_BYTES:
-            self._known.clear()
-            self._held = 0
-        found = [self._known.get(word) for word in words]
-        if missing := [word for word, ids in zip(words, found) if ids is None]:
-            self._learn(missing)
-            found = [self._known[word] if ids is None else ids for word, ids in zip(words, found)]
-        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._forget()
+        known, before = pc.index_in(coded.dictionary, self._words), len(self._words)
+        if known.null_count:
+            self._learn(coded.dictionary.filter(known.is_null()))
+            known = pc.replace_with_mask(known, known.is_null(), pa.array(range(before, len(self._words)), pa.int32()))
+        ids = self._ids.take(known.take(coded.indices))
         _, places, data = ids.buffers()
         if not len(ids):
             yield from (b"" for _ in texts)
