@@ -235,7 +235,8 @@ def loan_portfolio(loans: DataFrame, delinquency: DataFrame, names: DataFrame, d
     base = (reserved.join(names, "customer_id", "left")
             .join(public_ids(disbursals, "disbursal_id", "loan_public_id"), "disbursal_id", "left")
             .join(public_ids(facilities, "facility_id", "facility_public_id"), "facility_id", "left")
-            .join(public_ids(customers, "customer_id", "customer_public_id"), "customer_id", "left"))
+            .join(public_ids(customers, "customer_id", "customer_public_id"), "customer_id", "left")
+            .join(delinquency.select("facility_id", "principal_days", "interest_days"), "facility_id", "left"))
     return base.select(
         "disbursal_id", "facility_id", "customer_id", "loan_public_id", "facility_public_id", "customer_public_id",
         "borrower_name", "effective", "maturity", "annual_rate", "disbursed_usd",
@@ -247,22 +248,42 @@ def loan_portfolio(loans: DataFrame, delinquency: DataFrame, names: DataFrame, d
         F.when(open_loan, F.col("net_risk_usd")).alias("net_risk_usd"),
         F.when(open_loan, F.col("reserve_usd")).alias("reserve_usd"),
         (try_ratio(F.col("collateral_usd"), F.col("balance_usd")) * 100).alias("percent_guaranteed"),
+        F.lit(PRODUCT_CODE).alias("product_code"), F.lit(PRODUCT).alias("product"),
+        F.col("annual_rate").alias("effective_rate"),
+        (F.col("interest_incurred_usd") - F.col("interest_paid_usd")).alias("interest_balance_usd"),
+        F.coalesce("principal_days", F.lit(0)).alias("principal_days_overdue"),
+        F.coalesce("interest_days", F.lit(0)).alias("interest_days_overdue"),
+        F.lit(CREDIT_TYPE).alias("credit_type"), F.lit(CATEGORY_ASSIGNMENT).alias("category_assignment"),
+        F.lit(STATUS_OLD_ACCOUNT).alias("capital_account"), F.lit(PORTFOLIO_INTEREST_ACCOUNT).alias("interest_account"),
     )
 
 
-def loan_status_report(portfolio: DataFrame, earlier: DataFrame) -> DataFrame:
+# Fixed values of the portfolio and status reports.
+PRODUCT_CODE = 1
+PRODUCT = "PRESTAMOS GARANTIZADOS CON BITCOIN"
+CREDIT_TYPE = "Privado"
+CATEGORY_ASSIGNMENT = "Automática"
+PORTFOLIO_INTEREST_ACCOUNT = "1141039901"
+STATUS_INTEREST_ACCOUNT = "915000"
+
+
+def loan_status_report(portfolio: DataFrame, earlier_loans: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each loan's status band with its status at an earlier date, ledger accounts and figures.
 
-    ``earlier`` is ``credit.facility_delinquency`` at that date, over the
-    obligations as they were known then.
+    ``earlier_loans`` is the loan book at that date and ``earlier`` is
+    ``credit.facility_delinquency``, over the obligations as they were known
+    then. A loan that was not in that book has no previous status.
     """
     (previous,) = band_lookup("_days_before", LOAN_STATUS_BANDS, "Canceled")
     before = earlier.select("facility_id", F.col("days_overdue").alias("_days_before"))
-    return (portfolio.join(before, "facility_id", "left")
+    held = earlier_loans.select("disbursal_id", F.lit(True).alias("_held"))
+    return (portfolio.join(before, "facility_id", "left").join(held, "disbursal_id", "left")
             .withColumn("_days_before", F.coalesce("_days_before", F.lit(0)))).select(
-        "disbursal_id", "facility_id", "customer_id", "borrower_name", "effective", "maturity", "disbursed_usd",
-        "balance_usd", "collateral_usd", "days_overdue", "instalments_overdue", "status",
-        previous.alias("previous_status"),
+        "disbursal_id", "facility_id", "customer_id", "product_code", "product", "borrower_name", "effective", "maturity",
+        "annual_rate", "effective_rate", "disbursed_usd", "balance_usd", "interest_balance_usd", "collateral_usd",
+        "days_overdue", "principal_days_overdue", "interest_days_overdue", "instalments_overdue", "status",
+        F.when(F.col("_held"), previous).alias("previous_status"), "credit_type", "category_assignment",
+        F.lit(STATUS_INTEREST_ACCOUNT).alias("new_interest_account"),
         F.lit(STATUS_OLD_ACCOUNT).alias("old_ledger_account"), F.lit(STATUS_NEW_ACCOUNT).alias("new_ledger_account"),
         "category", "net_risk_usd", "reserve_usd", "percent_guaranteed")
 
@@ -506,6 +527,30 @@ def large_transaction_filing(movements: DataFrame, names: DataFrame) -> DataFram
         F.col("amount_usd").alias("valormedioelectronicopb"), F.lit(None).cast("string").alias("bancocuentadestinatariapb"))
 
 
+# NRP-41 file 1 field layout.
+DEBTOR_REGISTER_LAYOUT = (
+    ("pais_residencia", "text", None), ("nacionalidad", "text", None), ("nit_persona", "text", 14), ("dui", "text", 9),
+    ("primer_apellido", "text", 25), ("segundo_apellido", "text", 25), ("apellido_casada", "text", 25),
+    ("primer_nombre", "text", 25), ("segundo_nombre", "text", 25), ("nombre_sociedad", "text", 100),
+    ("tipo_persona", "text", 1), ("tipo_relacion", "text", 1), ("tipo_identificador", "text", 1),
+    ("nit_desactualizado", "text", 14), ("residente", "text", 1), ("giro_persona", "text", 6),
+    ("tamano_empresa", "text", 2), ("tipo_empresa", "text", 1), ("reserva", "money", None), ("categoria_riesgo", "text", 2),
+    ("numero_cliente", "text", 17), ("id_alterno", "text", 20), ("tipo_id_alterno", "text", 2),
+    ("fecha_nacimiento", "text", 10), ("riesgo_consolidado", "money", None), ("sexo_persona", "text", 1),
+    ("ocupación", "text", 3), ("id_pais_origen", "text", 20), ("nit_anterior", "text", 14),
+    ("tipo_ident_anterior", "text", 1), ("distrito_residencia", "text", 4),
+)
+
+# UIF-07 field layout.
+LARGE_TRANSACTION_LAYOUT = (
+    ("numeroregistrobancario", "text", None), ("estacionservicio", "text", None), ("fechatransaccion", "date", None),
+    ("tipopersonaa", "text", None), ("detallespersonaa", "text", None), ("tipopersonab", "text", None),
+    ("detallespersonab", "text", None), ("numerocuentapo", "text", None), ("clasecuentapo", "text", None),
+    ("conceptotransaccionpo", "text", None), ("valorotrosmedioselectronicospo", "money", None),
+    ("numeroproductopb", "text", None), ("clasecuentapb", "text", None), ("montotransaccionpb", "money", None),
+    ("valormedioelectronicopb", "money", None), ("bancocuentadestinatariapb", "text", None),
+)
+
 # Deposit type code for cash deposits pledged as collateral.
 DEPOSIT_TYPE_CASH = "DE"
 

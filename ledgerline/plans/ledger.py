@@ -1,8 +1,9 @@
 """Ledger jobs over a folder of raw tables: closure, balances, chart figures and statements.
 
-The closure of the ledger tree is computed once per call and reused by
-the balance jobs; statements match chart balances to code lists given as
-DataFrames (by default the regulator layouts bundled with the package).
+The closure of the ledger tree and the chart balances are published once for each
+state of the raw tables, and every job reads those copies. Statements match chart
+balances to code lists given as DataFrames (by default the regulator layouts
+bundled with the package).
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import ledger, loads
 from ledgerline.plans import lookups
+from ledgerline.session import table_path
 from ledgerline.sources import seeds
 from ledgerline.sources.tables import read_raw
-from ledgerline.sources.warehouse import publish_and_read
+from ledgerline.sources.warehouse import publish_and_read, published_once
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +28,13 @@ def ledger_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.hierarchy_closure(ledger.ledger_edges(_members(spark, data_dir)))
+    """Every set with all below it, published as ``ledger.hierarchy_closure``."""
+    return published_once(spark, "ledger.hierarchy_closure", [table_path(data_dir, "ledger_members")],
+                          lambda: ledger.hierarchy_closure(ledger.ledger_edges(_members(spark, data_dir))))
 
 
 def hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    members = _members(spark, data_dir)
-    return ledger.hierarchy_paths(ledger.hierarchy_closure(ledger.ledger_edges(members)), members)
+    return ledger.hierarchy_paths(hierarchy_closure(spark, data_dir), _members(spark, data_dir))
 
 
 def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +42,15 @@ def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_balances(spark: SparkSession, data_dir: str, currency: str = "USD") -> DataFrame:
-    members = _members(spark, data_dir)
-    closure = ledger.hierarchy_closure(ledger.ledger_edges(members))
     balances = ledger.account_balances(read_raw(spark, data_dir, "balance_history"))
-    return ledger.member_balances(closure, members, balances, currency)
+    return ledger.member_balances(hierarchy_closure(spark, data_dir), _members(spark, data_dir), balances, currency)
 
 
 def chart_balances(spark: SparkSession, data_dir: str, currency: str = "USD") -> DataFrame:
-    members = _members(spark, data_dir)
-    return ledger.chart_balances(members, member_balances(spark, data_dir, currency))
+    """Balance of every coded account set, published as ``ledger.chart_balances_<currency>``."""
+    paths = [table_path(data_dir, name) for name in ("ledger_members", "balance_history")]
+    return published_once(spark, f"ledger.chart_balances_{currency.lower()}", paths, lambda: ledger.chart_balances(
+        _members(spark, data_dir), member_balances(spark, data_dir, currency)))
 
 
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +64,10 @@ def statement_lines(spark: SparkSession, data_dir: str, lines: DataFrame | None
 
 
 def _titled_statement(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
-    """Layout lines with the total of the chart balances in their code lists, by plain chart code."""
+    """Layout lines with the total of the chart balances in their code lists, which may write codes with spaces."""
     lines = lookups.statement_layout(spark, data_dir, layout)
-    members = _members(spark, data_dir)
-    closure = ledger.hierarchy_closure(ledger.ledger_edges(members))
-    balances = ledger.account_balances(read_raw(spark, data_dir, "balance_history"))
-    chart = ledger.chart_balances(members, ledger.member_balances(closure, members, balances))
-    totals = ledger.statement_lines(chart, lines)
+    plain = lines.withColumn("codes", F.transform("codes", lambda code: F.replace(code, F.lit(" "), F.lit(""))))
+    totals = ledger.statement_lines(chart_balances(spark, data_dir), plain)
     return (lines.select("line_no", "title").join(totals, "line_no", "left")
             .select("line_no", "title", "total").orderBy("line_no"))
 
@@ -78,7 +78,7 @@ def balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Income statement: layout lines matched on plain chart codes."""
+    """Income statement: layout lines matched on chart codes, plain or spaced as in ``6110 02 0100``."""
     return _titled_statement(spark, data_dir, "income_statement_layout")
 
 
@@ -149,8 +149,7 @@ def liquidity_reserve(spark: SparkSession, data_dir: str, lines: DataFrame | Non
 
 
 def chart_of_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    members = _members(spark, data_dir)
-    return ledger.chart_of_accounts(members, ledger.hierarchy_closure(ledger.ledger_edges(members)))
+    return ledger.chart_of_accounts(_members(spark, data_dir), hierarchy_closure(spark, data_dir))
 
 
 def current_load_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import credit, entities, history
 from ledgerline.session import table_path
 from ledgerline.sources.tables import read_raw
-from ledgerline.sources.warehouse import publish, published_from, source_state
+from ledgerline.sources.warehouse import published_once
 
 DEFAULT_AS_OF = "2026-01-01"
 
@@ -53,10 +53,8 @@ def loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     Every report reads this one copy. It is computed again only when a raw
     table it depends on has changed.
     """
-    source = source_state(spark, [table_path(data_dir, name) for name in BOOK_TABLES])
-    book = published_from(spark, "lending.loan_book", source)
-    return book if book is not None else publish(
-        spark, credit.loan_book(*_tables(spark, data_dir, *BOOK_TABLES)), "lending.loan_book", source)
+    return published_once(spark, "lending.loan_book", [table_path(data_dir, name) for name in BOOK_TABLES],
+                          lambda: credit.loan_book(*_tables(spark, data_dir, *BOOK_TABLES)))
 
 
 def loan_book_as_of(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:

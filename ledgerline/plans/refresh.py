@@ -1,74 +1,43 @@
-"""The hourly rebuild: every core model and report from the latest raw loads, as one run.
+"""The hourly rebuild: every model and report from the latest raw loads, as one run.
 
-Shared intermediates (loan book, delinquency, ledger closure, balances,
-chart balances, newest KYC documents) are published once and read back,
-so the models built on them reuse the stored result instead of
-recomputing it, and each step starts from a short plan.
+The loan book, the ledger closure and the chart balances are published first,
+since most models read them. All others are independent and are built side by
+side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import credit, deposits, entities, kyc, layout, ledger, reports
-from ledgerline.operators.versioning import top_version_rows
-from ledgerline.plans.lending import DEFAULT_AS_OF
-from ledgerline.sources.tables import VERSIONED_TABLES, read_raw
-from ledgerline.sources.warehouse import publish, publish_many
-
-
-def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                      schema: str = "models") -> DataFrame:
-    """Rebuild and publish the models; returns (model, row_count) for each published table."""
-    built: dict[str, DataFrame] = {}
-
-    def step(name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        built[name] = publish(spark, make(), f"{schema}.{name}")
-        return built[name]
-
-    def raw(name: str) -> DataFrame:
-        return read_raw(spark, data_dir, name)
-
-    built.update(publish_many(spark, {f"current_{name}": top_version_rows(raw(name)) for name in VERSIONED_TABLES},
-                              schema))
-
-    book = step("loan_book", lambda: credit.loan_book(raw("facility_versions"), raw("disbursal_versions"),
-                                                      raw("accrual_versions"), raw("allocation_versions")))
-    late = step("facility_delinquency", lambda: credit.facility_delinquency(raw("obligation_versions"), as_of))
-    step("loan_reserves", lambda: credit.loan_reserves(book, late, as_of))
-    flows = step("projected_cash_flows", lambda: credit.projected_cash_flows(book))
-    step("projected_balance", lambda: credit.projected_balance(flows, as_of))
-    step("facility_summary", lambda: credit.facility_summary(raw("facility_versions"), raw("disbursal_versions"),
-                                                             raw("accrual_versions"), raw("allocation_versions"),
-                                                             as_of))
-    step("obligation_aging", lambda: entities.obligation_aging(raw("obligation_versions"), as_of))
-    positions = reports.loan_positions(credit.reserve_positions(book, late, as_of), late, raw("facility_versions"),
-                                       raw("disbursal_versions"), raw("customer_versions"),
-                                       raw("allocation_versions"))
-    step("net_risk_report", lambda: reports.net_risk_report(positions))
-    step("credit_register", lambda: layout.apply_layout(reports.credit_register_frame(positions),
-                                                        reports.CREDIT_REGISTER_LAYOUT))
-
-    members = raw("ledger_members")
-    closure = step("hierarchy_closure", lambda: ledger.hierarchy_closure(ledger.ledger_edges(members)))
-    balances = step("account_balances", lambda: ledger.account_balances(raw("balance_history")))
-    by_member = step("member_balances", lambda: ledger.member_balances(closure, members, balances))
-    chart = step("chart_balances", lambda: ledger.chart_balances(members, by_member))
-    step("trial_balance", lambda: ledger.trial_balance(chart))
-
-    step("deposit_balances", lambda: deposits.deposit_balances(raw("deposit_versions"), raw("withdrawal_versions")))
-    step("large_transactions", lambda: deposits.large_transactions(
-        raw("deposit_versions"), raw("withdrawal_versions"), raw("deposit_account_versions"),
-        raw("customer_versions")))
-    flat = step("kyc_flatten", lambda: kyc.kyc_flatten(raw("kyc_applicants")))
-    step("customer_identities", lambda: kyc.customer_identities(flat))
-
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
-             for name, df in built.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+from ledgerline.plans import customers, deposits, ledger, lending, lookups, reports, warehouse
+from ledgerline.sources.warehouse import publish_many
+
+SHARED = (lending.loan_book, ledger.chart_balances)
+MODELS = (
+    lending.facility_history, lending.accrual_history, lending.disbursal_history, lending.obligation_aging,
+    lending.facility_summary, lending.facility_delinquency, lending.loan_reserves, lending.projected_cash_flows,
+    lending.projected_balance, lending.payment_summary, lending.payment_history, lending.active_loans,
+    lending.running_disbursed, lending.collateral_at_latest_price,
+    deposits.deposit_history, deposits.withdrawal_history, deposits.deposit_balances, deposits.threshold_confirmations,
+    deposits.large_transactions, deposits.account_holders,
+    customers.kyc_flatten, customers.customer_identities, customers.customer_documents,
+    ledger.hierarchy_paths, ledger.account_balances, ledger.member_balances, ledger.chart_of_accounts, ledger.trial_balance,
+    ledger.balance_sheet, ledger.income_statement, ledger.cash_flow_statement, ledger.equity_changes, ledger.liquidity_reserve,
+    warehouse.facility_accounts, warehouse.account_roles,
+    reports.guarantee_links, reports.pledged_collateral, reports.net_risk_report, reports.credit_register,
+    reports.loan_portfolio, reports.loan_status_report, reports.loan_statement, reports.facility_approvals,
+)
+#: These publish their own tables: current states, lookups and every filing in its export layout.
+SELF_PUBLISHED = (warehouse.current_state, lookups.load_seed, reports.apply_layout)
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str, schema: str = "models") -> DataFrame:
+    """Rebuild and publish everything; returns (model, row_count) for each job."""
+    built = {make.__name__: make(spark, data_dir) for make in SHARED}
+    built |= publish_many(spark, {make.__name__: partial(make, spark, data_dir) for make in MODELS}, schema, parallel=8)
+    built |= {make.__name__: make(spark, data_dir) for make in SELF_PUBLISHED}
+    return reduce(DataFrame.unionByName, [df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("model"), "row_count") for name, df in built.items()])

@@ -78,7 +78,8 @@ def loan_status_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     """Status of every loan at ``as_of`` and at the start of the month before it."""
     before = (dt.date.fromisoformat(as_of).replace(day=1) - dt.timedelta(days=1)).replace(day=1).isoformat()
     known = read_raw(spark, data_dir, "obligation_versions").filter(F.col("modified_at") < F.lit(before).cast("timestamp"))
-    return reports.loan_status_report(loan_portfolio(spark, data_dir, as_of), credit.facility_delinquency(known, before))
+    return reports.loan_status_report(loan_portfolio(spark, data_dir, as_of), lending.loan_book_as_of(spark, data_dir, before),
+                                      credit.facility_delinquency(known, before))
 
 
 def loan_statement(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -146,7 +147,7 @@ def apply_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     # Three filings read the loan positions: store them once and read the stored copy.
     positions = publish_and_read(spark, _Inputs(spark, data_dir).positions(), "loan_positions")
     filings = {
-        "nrp_41_01_persona": debtor_register(spark, data_dir),
+        "nrp_41_01_persona": layout.apply_layout(debtor_register(spark, data_dir), reports.DEBTOR_REGISTER_LAYOUT),
         "nrp_41_02_referencia": layout.apply_layout(reports.credit_register_frame(positions),
                                                     reports.CREDIT_REGISTER_LAYOUT),
         "nrp_41_03_referencia_garantia": layout.apply_layout(
@@ -156,11 +157,10 @@ def apply_layout(spark: SparkSession, data_dir: str) -> DataFrame:
             reports.PLEDGED_COLLATERAL_LAYOUT),
         "nrsf_03_01_cliente": insured_customers(spark, data_dir),
         "nrsf_03_02_depositos": layout.apply_layout(insured_deposits(spark, data_dir), reports.INSURED_DEPOSITS_LAYOUT),
-        "uif_07_otros_medios_electronicos": large_transaction_filing(spark, data_dir),
+        "uif_07_otros_medios_electronicos": layout.apply_layout(large_transaction_filing(spark, data_dir),
+                                                                reports.LARGE_TRANSACTION_LAYOUT),
     }
-    rendered = {name: df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-                for name, df in filings.items()}
-    published = publish_many(spark, rendered, "filings")
+    published = publish_many(spark, filings, "filings")
     parts = [published[name].agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("filing"), F.lit(len(filings[name].columns)).alias("field_count"), "row_count")
         for name in filings]

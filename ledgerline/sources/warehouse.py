@@ -11,7 +11,10 @@ it and reading it back cuts the lineage of long plans.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,16 +102,29 @@ def published_from(spark: SparkSession, table: str, source: str) -> DataFrame |
     return spark.table(table) if found.get("computed_from") == source else None
 
 
-def publish_many(spark: SparkSession, tables: dict[str, DataFrame], schema: str,
+#: One lock per table, so that jobs side by side compute a shared table once.
+_building: dict[str, Lock] = defaultdict(Lock)
+
+
+def published_once(spark: SparkSession, table: str, paths: list[str], make: Callable[[], DataFrame]) -> DataFrame:
+    """The published table, made anew only if the files at ``paths`` have changed since."""
+    source = source_state(spark, paths)
+    with _building[table]:
+        found = published_from(spark, table, source)
+        return found if found is not None else publish(spark, make(), table, source)
+
+
+def publish_many(spark: SparkSession, tables: dict[str, DataFrame | Callable[[], DataFrame]], schema: str,
                  parallel: int = 4) -> dict[str, DataFrame]:
-    """Publish independent tables side by side and return each by name.
+    """Publish independent tables, or what functions make, side by side and return each by name.
 
     The jobs share the cluster's executors, which stay busy while other jobs
     plan, write their last task or commit.
     """
     ensure_schema(spark, schema)
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
-        found = pool.map(lambda item: publish(spark, item[1], f"{schema}.{item[0]}"), tables.items())
+        found = pool.map(lambda item: publish(spark, item[1]() if callable(item[1]) else item[1], f"{schema}.{item[0]}"),
+                         tables.items())
     return dict(zip(tables, found))
 
 
