@@ -62,8 +62,8 @@ def kyc_latest(applicants: DataFrame) -> DataFrame:
     return docs.select("customer_id", "recorded_at", F.col("_c.id").alias("applicant_id"), "image_count")
 
 
-def flatten_documents(docs: DataFrame) -> DataFrame:
-    """Profile fields, identity documents and first-questionnaire answers of parsed documents."""
+def flatten_documents(docs: DataFrame, answers: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """Profile fields, identity documents and first-questionnaire answers (output column, item key) of usable documents."""
     c = docs.withColumn("_c", js.parse("content", js.KYC_CONTENT))
     info = "_c.info"
     items = F.get(F.col("_c.questionnaires"), 0).getField("sections").getField("personalInformation").getField(
@@ -80,7 +80,7 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
         F.col(f"{info}.country").alias("country"), F.col(f"{info}.nationality").alias("nationality"),
         F.get(F.col(f"{info}.addresses"), 0).getField("formattedAddress").alias("address"),
         id_docs.alias("id_docs"),
-        *[F.element_at(items, F.lit(key)).getField("value").alias(name) for name, key in QUESTIONNAIRE_FIELDS],
+        *[F.element_at(items, F.lit(key)).getField("value").alias(name) for name, key in answers or QUESTIONNAIRE_FIELDS],
     )
 
 
@@ -96,14 +96,8 @@ PROFILE_FIELDS: tuple[tuple[str, str], ...] = (
 
 def customer_profile(applicants: DataFrame) -> DataFrame:
     """The flattened document plus passport number and the further answers the filings use."""
-    docs = kyc_latest_documents(applicants)
-    flat = flatten_documents(docs)
-    items = (F.get(js.parse("content", js.KYC_CONTENT).getField("questionnaires"), 0)
-             .getField("sections").getField("personalInformation").getField("items"))
-    extra = docs.select("customer_id", *[F.element_at(items, F.lit(k)).getField("value").alias(n)
-                                         for n, k in PROFILE_FIELDS])
-    return (flat.join(extra, "customer_id", "left")
-            .withColumn("passport_number", F.get(F.col("id_docs"), 0).getField("number")))
+    flat = flatten_documents(kyc_latest_documents(applicants), QUESTIONNAIRE_FIELDS + PROFILE_FIELDS)
+    return flat.withColumn("passport_number", F.get(F.col("id_docs"), 0).getField("number"))
 
 
 def kyc_flatten(applicants: DataFrame) -> DataFrame:
