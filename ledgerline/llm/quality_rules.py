@@ -38,7 +38,6 @@ RULES = {
     "symbol_share": ("high", 0.03),
     "mark_share": ("high", 0.05),
     "upper_share": ("high", 0.15),
-    "repeat_share": ("high", 0.15),
     "dup_line_share": ("high", 0.6),
 }
 _BIN_WIDTH = float(np.log(1.05))
@@ -84,7 +83,7 @@ def _share(part: str, whole: str) -> Column:
 def _values() -> dict[str, Column]:
     return {"word_length": _share("word_chars", "n_words"), "symbol_share": _share("n_symbols", "word_chars"),
             "mark_share": _share("n_marks", "word_chars"), "upper_share": _share("n_upper", "word_chars"),
-            "repeat_share": _share("n_repeat_words", "n_words"), "dup_line_share": _share("n_dup_lines", "n_lines")}
+            "dup_line_share": _share("n_dup_lines", "n_lines")}
 
 
 def sketches(measured: DataFrame) -> DataFrame:
