@@ -18,6 +18,8 @@ empty table gives an empty result. Only doc_id and text are read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -84,28 +86,27 @@ def score(docs: DataFrame, training: Column, order: int = 3, prior: float = 20.0
     blocks = counts.block_count(docs)
     blocked = counts.in_blocks(docs, blocks).withColumn("training", F.coalesce(training, F.lit(False)))
 
+    def runs(tokens: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: the tokens that end a run of it, the distinct runs, and the place of each token's run."""
+        for size, grams in enumerate(_grams(tokens, order)):
+            whole = place >= size
+            yield whole, *np.unique(counts.short(grams[whole], blocks) if size else grams[whole], return_inverse=True)
+
     def report(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         tokens, place = _tokens(rows["text"].to_pylist())
         starts = np.flatnonzero(place == 0)
         learn = np.repeat(rows["training"].to_numpy(), np.diff(np.append(starts, len(tokens))))
-        found = {}
-        for size, grams in enumerate(_grams(tokens, order)):
-            whole = place >= size
-            items, inverse = np.unique(grams[whole], return_inverse=True)
-            found[size] = items, np.bincount(inverse, weights=learn[whole], minlength=len(items))
-        return found
+        return {size: (items, np.bincount(inverse, weights=learn[whole], minlength=len(items)))
+                for size, (whole, items, inverse) in enumerate(runs(tokens, place))}
 
     def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, place = _tokens(rows["text"].to_pylist())
-        seen, sums = [], None
-        for size, grams in enumerate(_grams(tokens, order)):
-            whole = place >= size
-            items, inverse = np.unique(grams[whole], return_inverse=True)
-            known, found = counts.answered(answers, size, items, blocks)
-            sums = sums or found
+        seen = []
+        for size, (whole, items, inverse) in enumerate(runs(tokens, place)):
             at = np.zeros(len(tokens), np.int64)
-            at[whole] = known[inverse]
+            at[whole] = counts.answered(answers, size, items, blocks)[inverse]
             seen.append(at)
+        sums = tuple(answers[name][0].as_py() for name in counts.SUMS)
         starts = np.flatnonzero(place == 0)
         total, distinct, _ = sums
         base = np.log10((seen[0] + 0.1) / (total + 0.1 * (distinct + 1)))
@@ -116,5 +117,6 @@ def score(docs: DataFrame, training: Column, order: int = 3, prior: float = 20.0
             "base_score": pa.array(np.add.reduceat(base, starts)),
             "score": pa.array(np.add.reduceat(traverse(seen, place, sums, prior), starts))})
 
-    answers = counts.totals(blocked, blocks, report)
+    reports = counts.reported(blocked, blocks, report)
+    answers = counts.totals(reports, blocks).crossJoin(F.broadcast(counts.sums(reports, blocks)))
     return blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, _SCORES)

@@ -63,14 +63,15 @@ def shingle_sets(docs: DataFrame, copies: DataFrame, size: int, percent: int) ->
     blocked = counts.in_blocks(docs, blocks)
 
     def report(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        return {0: np.unique(np.concatenate([shingles(t, size) for t in rows["text"].to_pylist()]), return_counts=True)}
+        found = np.concatenate([shingles(t, size) for t in rows["text"].to_pylist()])
+        return {0: np.unique(counts.short(found, blocks), return_counts=True)}
 
     def described(rows: pa.Table, answers: pa.Table) -> pa.Table:
         sets = [shingles(t, size) for t in rows["text"].to_pylist()]
-        items, inverse = np.unique(np.concatenate(sets), return_inverse=True)
+        items, inverse = np.unique(counts.short(np.concatenate(sets), blocks), return_inverse=True)
         kept = [r["totals"] for r in answers.to_pylist() if r["kind"] == 1]
         copied = set(np.frombuffer(b"".join(kept), np.int64).tolist())
-        known, _ = counts.answered(answers, 0, items, blocks)
+        known = counts.answered(answers, 0, items, blocks)
         out, start = [], 0
         for doc_id, own in zip(rows["doc_id"].to_pylist(), sets):
             spread, n = known[inverse[start:start + len(own)]], len(own)
@@ -89,10 +90,9 @@ def shingle_sets(docs: DataFrame, copies: DataFrame, size: int, percent: int) ->
     def listed(rows: pa.Table) -> pa.Table:
         ids = rows["doc_id"].to_numpy().astype(np.int64).tobytes()
         return pa.table({"block": rows["block"][:1], "kind": pa.array([1], pa.int32()), "bucket": pa.array([0], pa.int32()),
-                         "totals": pa.array([ids], pa.binary()), "all_items": pa.array([0], pa.int64()),
-                         "distinct_items": pa.array([0], pa.int64()), "single_items": pa.array([0], pa.int64())})
+                         "totals": pa.array([ids], pa.binary())})
 
-    answers = counts.totals(blocked, blocks, report)
+    answers = counts.totals(counts.reported(blocked, blocks, report), blocks)
     named = copies.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
     answers = answers.union(named.groupBy("block").applyInArrow(listed, answers.schema))
     return blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(described, _SETS)
