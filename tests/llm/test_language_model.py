@@ -9,28 +9,30 @@ from ledgerline.llm.language_model import score
 ROWS = [(1, "the cat sat on the mat"), (2, "The cat ran"), (3, "a dog sat"), (4, "the cat sat"), (5, "zebra the"), (6, None)]
 
 
-def expected(prior):
+def expected(order, prior):
     """The same model from plain dictionaries; ids up to 3 are the training part."""
-    texts = {d: [*(t or "").lower().split(), "</s>"] for d, t in ROWS}
-    ones = Counter(w for d in texts if d <= 3 for w in texts[d])
-    twos = Counter(p for d in texts if d <= 3 for p in zip(texts[d], texts[d][1:]))
-    total, single = sum(ones.values()), sum(c == 1 for c in ones.values())
+    texts = {d: (*(t or "").lower().split(), "</s>") for d, t in ROWS}
+    seen = Counter(texts[d][at:at + size] for d in texts if d <= 3
+                   for size in range(1, order + 1) for at in range(len(texts[d]) - size + 1))
+    words = {run: n for run, n in seen.items() if len(run) == 1}
+    total, single = sum(words.values()), sum(n == 1 for n in words.values())
     out = {}
-    for d, words in texts.items():
-        value, before = 0.0, None
-        for word in words:
-            chance = (ones[word] or single + 1) / (total + single + 1)
-            if before is not None:
-                chance = (twos[before, word] + prior * chance) / (ones[before] + prior)
-            value, before = value + math.log10(chance), word
-        base = sum(math.log10((ones[w] + 0.1) / (total + 0.1 * (len(ones) + 1))) for w in words)
-        out[d] = (len(words), sum(ones[w] > 0 for w in words), total, base, value)
+    for d, text in texts.items():
+        value = 0.0
+        for at in range(len(text)):
+            chance = (seen[text[at:at + 1]] or single + 1) / (total + single + 1)
+            for start in range(at - 1, max(at - order, -1), -1):
+                chance = (seen[text[start:at + 1]] + prior * chance) / (seen[text[start:at]] + prior)
+            value += math.log10(chance)
+        base = sum(math.log10((seen[w,] + 0.1) / (total + 0.1 * (len(words) + 1))) for w in text)
+        out[d] = (len(text), sum(seen[w,] > 0 for w in text), total, base, value)
     return out
 
 
-def test_scores_equal_a_model_of_dictionaries(documents):
-    found = {r["doc_id"]: tuple(r)[1:] for r in score(documents(ROWS), F.col("doc_id") <= 3, 2, 2.0).collect()}
-    for doc_id, values in expected(2.0).items():
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_equal_a_model_of_dictionaries(documents, order):
+    found = {r["doc_id"]: tuple(r)[1:] for r in score(documents(ROWS), F.col("doc_id") <= 3, order, 2.0).collect()}
+    for doc_id, values in expected(order, 2.0).items():
         assert found[doc_id] == pytest.approx(values)
 
 
