@@ -14,7 +14,8 @@ def components(links: DataFrame) -> DataFrame:
     Every round turns each id's neighbourhood into a star around its smallest
     member, first over the larger neighbours and then over the smaller ones,
     until nothing changes; the number of rounds grows with the logarithm of
-    the longest chain. The links never leave the executors.
+    the longest chain. The links never leave the executors: merge joins keep
+    Spark from broadcasting tables that are small only while compressed.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .filter("a <> b").distinct(), "links")
@@ -27,9 +28,9 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = (both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = (both.join(least.hint("merge"), "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .filter("a <> b").distinct())
         least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b")
+        small = (large.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b")
                  .union(least.select("a", "low")).distinct())
         edges = stored(small, "links")

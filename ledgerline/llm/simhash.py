@@ -172,8 +172,8 @@ def near_duplicates(docs: DataFrame, size: int = 4, distance: int = 4) -> DataFr
     marked = stored(fingerprints(docs, size), "fingerprints")
     marks = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("members")), "marks")
     parts = stored(components(close_pairs(marks.select("bits"), distance)).withColumnRenamed("id", "bits"), "parts")
-    named = marks.join(parts, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    named = marks.join(parts.hint("merge"), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = stored(named.join(least, "component").select("bits", "members", "component_id"), "groups")
+    found = stored(named.join(least.hint("merge"), "component").select("bits", "members", "component_id"), "groups")
     return (looked_up(marked, found, "bits", "members")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))

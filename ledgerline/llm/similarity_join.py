@@ -148,13 +148,13 @@ def _open_pairs(postings: DataFrame, parts: DataFrame, sets: DataFrame, percent:
     Groups are cut into cells of about 2,048 documents and compared cell by
     cell, so that a group of any size is spread over many tasks.
     """
-    named = (postings.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    named = (postings.join(parts.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left")
              .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = (named.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                           F.count(F.lit(1)).alias("members"))
              .filter("low < high").select("shingle", F.ceil(F.col("members") / _CELL).cast("int").alias("cells")))
     own = F.pmod(F.xxhash64("doc_id"), F.col("cells")).cast("int")
-    rows = (named.join(mixed, "shingle").withColumn("own", own)
+    rows = (named.join(mixed.hint("merge"), "shingle").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
             .withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other"))
             .withColumn("side", F.when(F.col("x") == F.col("y"), 0).when(F.col("own") == F.col("x"), 1).otherwise(2))
@@ -176,7 +176,7 @@ def _open_pairs(postings: DataFrame, parts: DataFrame, sets: DataFrame, percent:
 def _contracted(links: DataFrame, parts: DataFrame) -> DataFrame:
     """The links between parts of the graph, one for each two parts however many documents link them."""
     for end in ("a", "b"):
-        links = (links.join(parts.select(F.col("id").alias(end), "component"), end, "left")
+        links = (links.join(parts.select(F.col("id").alias(end), "component").hint("merge"), end, "left")
                  .withColumn(end, F.coalesce("component", end)).drop("component"))
     return links.distinct()
 
@@ -194,10 +194,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     more = verified(_open_pairs(postings, parts, sets, percent), sets, percent)
     whole = components(_contracted(more, parts))
     found = (parts.withColumnRenamed("component", "part")
-             .join(whole.withColumnRenamed("id", "part"), "part", "full")
+             .join(whole.withColumnRenamed("id", "part").hint("merge"), "part", "full")
              .select(F.coalesce("id", "part").alias("first"), F.coalesce("component", "part").alias("component")))
-    return (described.select("doc_id", "n").join(copies, "doc_id", "left")
-            .withColumn("first", F.coalesce("first", "doc_id")).join(found, "first", "left")
+    return (described.select("doc_id", "n").join(copies.hint("merge"), "doc_id", "left")
+            .withColumn("first", F.coalesce("first", "doc_id")).join(found.hint("merge"), "first", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "first"))
                     .alias("component_id")))
