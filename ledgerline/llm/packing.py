@@ -15,6 +15,8 @@ the table has.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,18 +25,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerline.llm.alignment import byte_alphabet
 from ledgerline.llm.store import stored
 
 _PIECES = "array<struct<piece int, start long, length long, ids_crc32 long>>"
 _BUCKET_PIECES = 50_000
 _SLICE_SEQUENCES = 1000
 _MOST_SLICES = 64
-_MEMO_BYTES = 40_000_000
 _TOGETHER_BYTES = 4_000_000
+_END = "</w>"
+_SIGNS = "".join(c for c in string.punctuation if c != "'")
+#: Lower-case Latin, Greek and Cyrillic letters, which no normalization changes, and any ASCII signs but apostrophes behind.
+_PLAIN = f"^[a-zß-öø-ÿąćčďęěğıłńňőœřśşšťůűźżžά-ώа-џ]+[{re.escape(_SIGNS)}]*$"
+_SIGN_RUN = re.compile(f"[{re.escape(_SIGNS)}]+")
 
 
 def _lower(text: bytes) -> bytes:
@@ -47,71 +55,55 @@ def _lower(text: bytes) -> bytes:
 class WordTokenizer:
     """Token ids of texts under a lower-casing tokenizer that never joins across white space.
 
-    Each distinct word is tokenized once and remembered, which is several
-    times faster than tokenizing running text. The memory is emptied when it
-    takes more than ``_MEMO_BYTES``. Only words with ``<|`` keep their capitals:
-    a special token is one in lower case alone.
+    Texts are handled some megabytes at a time, and each distinct word of them
+    is tokenized once. Words of common lower-case letters, with or without
+    signs behind, are tokenized together by merge ranks alone; a space stands
+    for the mark that ends a word. All other words take the tokenizer's own,
+    slower way. Nothing is kept from one part to the next. Only words with
+    ``<|`` keep their capitals: a special token is one in lower case alone.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends = np.zeros(1 + max(vocabulary.values(), default=0), bool)
-        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-
-    def _encode(self, parts: set[str]) -> dict[str, bytes]:
-        """Ids of each part, as little-endian unsigned 32-bit integers.
-
-        Words of letters alone are tokenized as one text, cut after the tokens
-        that end a word, which costs half as much as one call a word.
-        """
-        letters = [part for part in parts if part.isalpha()]
-        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
-        ends = (4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()
-        found = {}
-        if len(ends) == len(letters):
-            raw = ids.tobytes()
-            found = {part: raw[start:end] for part, start, end in zip(letters, [0] + ends, ends)}
-        rest = [part for part in parts if part not in found]
-        encoded = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        found.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(rest, encoded))
-        return found
-
-    def _learn(self, words: pa.Array) -> None:
-        """Remember the ids of each word; full stops and commas that end a word of letters are tokenized apart."""
-        stems, none = pc.utf8_rtrim(words, ".,"), pa.scalar("", pa.large_string())
-        letters = pc.utf8_is_alpha(stems)
-        ends = pc.if_else(letters, pc.replace_substring_regex(words, "^.*[^.,]", ""), none)
-        stems = pc.if_else(letters, stems, words)
-        coded = pa.concat_arrays([stems, ends]).dictionary_encode()
-        known = pc.index_in(coded.dictionary, self._words)
-        new = coded.dictionary.filter(known.is_null()).to_pylist()
-        found = self._encode(set(new) - {""}) | {"": b""}
-        ids = pc.replace_with_mask(self._ids.take(known), known.is_null(), pa.array([found[part] for part in new], pa.large_binary()))
-        ids = ids.take(coded.indices)
-        whole = pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", pa.large_binary()))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, whole])
+        alphabet, vocabulary = byte_alphabet(), self._tokenizer.get_vocab(with_added_tokens=False)
+        endings = {token: len(token) > len(_END) and token.endswith(_END) for token in vocabulary}
+        ranks = {bytes(alphabet[c] for c in token.removesuffix(_END if ends else "")) + b" " * ends: vocabulary[token]
+                 for token, ends in endings.items()}
+        self._ranked = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self._ends = np.zeros(1 + max(vocabulary.values()), bool)
+        self._ends[[vocabulary[token] for token, ends in endings.items() if ends]] = True
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Ids of words that match ``_PLAIN``."""
+        joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(words)], words), pa.scalar(" ", words.type))[0].as_py()
+        text = _SIGN_RUN.sub(r" \g<0>", joined) + " "
+        ids = self._ranked.encode_to_numpy(text).astype("<u4", copy=False)
+        signed = pc.not_equal(words, pc.ascii_rtrim(words, _SIGNS)).to_numpy(zero_copy_only=False)
+        ends = np.flatnonzero(self._ends[ids])[np.cumsum(1 + signed) - 1] + 1
+        places = np.concatenate([[0], 4 * ends]).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(places), pa.py_buffer(ids)])
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        """Ids of each word, as little-endian unsigned 32-bit integers."""
+        plain = pc.match_substring_regex(words, _PLAIN)
+        known, rest = words.filter(plain), words.filter(pc.invert(plain))
+        encoded = self._tokenizer.encode_batch_fast(rest.to_pylist(), add_special_tokens=False)
+        parts = [pa.array([np.array(e.ids, "<u4").tobytes() for e in encoded], pa.large_binary())]
+        if len(known):
+            parts.append(self._encode_plain(known))
+        plain = plain.to_numpy(zero_copy_only=False)
+        return pa.concat_arrays(parts).take(pa.array(np.where(plain, len(rest) + np.cumsum(plain), np.cumsum(~plain)) - 1))
 
     def _encode_together(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Ids of each text; every distinct word of them all is looked up once."""
+        """Ids of each text; every distinct word of them all is tokenized once."""
         split = pc.ascii_split_whitespace(pa.array([_lower(text) for text in texts], pa.binary()).cast(pa.large_string()))
         coded = split.flatten().dictionary_encode()
-        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        known, before = pc.index_in(coded.dictionary, self._words), len(self._words)
-        if known.null_count:
-            self._learn(coded.dictionary.filter(known.is_null()))
-            known = pc.replace_with_mask(known, known.is_null(), pa.array(range(before, len(self._words)), pa.int32()))
-        ids = self._ids.take(known.take(coded.indices))
-        _, places, data = ids.buffers()
-        if not len(ids):
+        if not len(coded):
             yield from (b"" for _ in texts)
             return
+        ids = self._encode(coded.dictionary).take(coded.indices)
+        _, places, data = ids.buffers()
         bounds = np.frombuffer(places, np.int64)[split.offsets.to_numpy()].tolist()
         for start, end in zip(bounds, bounds[1:]):
             yield data[start:end].to_pybytes()
@@ -128,7 +120,7 @@ class WordTokenizer:
         yield from self._encode_together(together)
 
 
-#: One tokenizer per worker process, so that its memory of words outlives a task.
+#: One tokenizer per worker process, as it takes long to load.
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
@@ -156,6 +148,8 @@ def pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int =
                             for k, part in enumerate(ids[at:at + 4 * max_length]
                                                      for at in range(0, len(ids), 4 * max_length))])
             yield pd.Series(out)
+        # The process goes on to other work, which needs the memory that Arrow would keep for itself.
+        pa.default_memory_pool().release_unused()
 
     found = docs.select("doc_id", *keep, cut(F.col("text").cast("binary")).alias("pieces"))
     return (found.select(*found.columns[:-1], F.explode("pieces").alias("p"))

@@ -1,7 +1,9 @@
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,6 +35,22 @@ def test_pieces_hold_exactly_the_tokens_of_each_text(documents, odd_rows, tokeni
     assert packing.pack(documents([]), tokenizer_path).collect() == []
 
 
+def test_words_of_every_kind_get_the_tokenizers_ids_and_leave_no_memory(tokenizer_path):
+    rng, tokenizer = random.Random(3), Tokenizer.from_file(tokenizer_path)
+    letters = "aeiounrstl" * 3 + "bcdfghjkmpqvwxyzßàéîñöøÿąčěğıłńőœřśşšťůűźżžάέςσώабвжяёіџ"
+    others = "AÉΣЖ0123456789'-_.,;:!?()\"“”…—€\u0301\u00ad\u00a0\u2003中文かな한عहि\U0001f600"
+    words = ["".join(rng.choices(letters, k=rng.randrange(1, 14))) + rng.choice(("", "", ".", ",", "..", ",$$", "!?", "<|", "\\]^-"))
+             for _ in range(20_000)]
+    words += ["".join(rng.choices(letters + others * 2, k=rng.randrange(1, 9))) for _ in range(20_000)]
+    texts = [" ".join(words[i:i + 100]) for i in range(0, len(words), 100)]
+    with open(tokenizer_path, encoding="utf-8") as file:
+        ours = packing.WordTokenizer(file.read())
+    before = pa.total_allocated_bytes()
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in ours.encode_all([text.encode() for text in texts])]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert pa.total_allocated_bytes() == before
+
+
 def test_early_documents_lie_in_early_sequences(documents, tokenizer_path):
     rows = documents([(i, "word " * (i * 7 % 40)) for i in range(2000)])
     found = packing.pack(rows, tokenizer_path, 100, (F.floor(F.col("doc_id") / 50), F.col("doc_id")), 10).collect()
