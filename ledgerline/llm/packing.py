@@ -152,7 +152,8 @@ def pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int =
         pa.default_memory_pool().release_unused()
 
     found = docs.select("doc_id", *keep, cut(F.col("text").cast("binary")).alias("pieces"))
-    return (found.select(*found.columns[:-1], F.explode("pieces").alias("p"))
+    # Every document has a piece. A plain explode would filter for that first, and so tokenize every text twice.
+    return (found.select(*found.columns[:-1], F.explode_outer("pieces").alias("p"))
             .select(*found.columns[:-1], "p.piece", "p.start", "p.length", "p.ids_crc32"))
 
 

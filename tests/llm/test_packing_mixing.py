@@ -35,6 +35,11 @@ def test_pieces_hold_exactly_the_tokens_of_each_text(documents, odd_rows, tokeni
     assert packing.pack(documents([]), tokenizer_path).collect() == []
 
 
+def test_each_text_is_tokenized_once(documents, tokenizer_path):
+    plan = packing.pieces(documents([(1, "two words")]), tokenizer_path, 64)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_words_of_every_kind_get_the_tokenizers_ids_and_leave_no_memory(tokenizer_path):
     rng, tokenizer = random.Random(3), Tokenizer.from_file(tokenizer_path)
     letters = "aeiounrstl" * 3 + "bcdfghjkmpqvwxyzßàéîñöøÿąčěğıłńőœřśşšťůűźżžάέςσώабвжяёіџ"
