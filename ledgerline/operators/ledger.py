@@ -117,9 +117,10 @@ def balance_snapshots(balance_history: DataFrame) -> DataFrame:
 
     Rows whose JSON does not parse or names no account are dropped.
     """
-    v = balance_history.withColumn("_v", js.parse("values", js.BALANCE_VALUES)).filter(
-        F.col("_v.account_id").isNotNull())
-    return v.select(
+    # Spark would move a filter on a plain column below it and parse every row twice; it can't pass an explode.
+    parsed = balance_history.select("version", "recorded_at", "_row_id",
+                                    F.explode_outer(F.array(js.parse("values", js.BALANCE_VALUES))).alias("_v"))
+    return parsed.filter(F.col("_v.account_id").isNotNull()).select(
         F.col("_v.account_id").alias("account_id"), F.col("_v.currency").alias("currency"),
         F.col("_v.settled.dr_balance").cast(LEDGER).alias("dr_balance"),
         F.col("_v.settled.cr_balance").cast(LEDGER).alias("cr_balance"),

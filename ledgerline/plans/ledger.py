@@ -1,7 +1,8 @@
 """Ledger jobs over a folder of raw tables: closure, balances, chart figures and statements.
 
-The closure of the ledger tree and the chart balances are published once for each
-state of the raw tables, and every job reads those copies. Statements match chart
+The closure of the ledger tree, the newest balances of the accounts and the chart
+balances are published once for each state of the raw tables, and every job reads
+those copies. Statements match chart
 balances to code lists given as DataFrames (by default the regulator layouts
 bundled with the package).
 """
@@ -38,12 +39,14 @@ def hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.account_balances(read_raw(spark, data_dir, "balance_history"))
+    """Newest balance of every account and currency, published as ``ledger.account_balances``."""
+    return published_once(spark, "ledger.account_balances", [table_path(data_dir, "balance_history")],
+                          lambda: ledger.account_balances(read_raw(spark, data_dir, "balance_history")))
 
 
 def member_balances(spark: SparkSession, data_dir: str, currency: str = "USD") -> DataFrame:
-    balances = ledger.account_balances(read_raw(spark, data_dir, "balance_history"))
-    return ledger.member_balances(hierarchy_closure(spark, data_dir), _members(spark, data_dir), balances, currency)
+    return ledger.member_balances(hierarchy_closure(spark, data_dir), _members(spark, data_dir),
+                                  account_balances(spark, data_dir), currency)
 
 
 def chart_balances(spark: SparkSession, data_dir: str, currency: str = "USD") -> DataFrame:

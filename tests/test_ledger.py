@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from builders import table, ts
 from ledgerline.operators import ledger
+from ledgerline.plans import ledger as jobs
 
 
 def members(spark, rows):
@@ -147,3 +148,20 @@ def test_lookup_lines_keep_quotes_commas_and_spaces(spark, tmp_path):
         str(tmp_path / "lookup_lines.parquet"))
     found = [tuple(r) for r in lookups.statement_layout(spark, str(tmp_path), "equity_layout").orderBy("line_no").collect()]
     assert found == [(100, '  A "b", c', ["011", "12"]), (200, " d", [])]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_snapshot_is_parsed_once(diamond):
+    assert _plan(ledger.account_balances(diamond[1])).count("from_json(") == 1
+
+
+def test_newest_balances_are_computed_once_for_all_jobs(spark, diamond, tmp_path):
+    for name, rows in zip(("ledger_members", "balance_history"), diamond):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = jobs.member_balances(spark, str(tmp_path))
+    assert "from_json(" not in _plan(found)
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in ledger.member_balances(
+        ledger.hierarchy_closure(ledger.ledger_edges(diamond[0])), diamond[0], ledger.account_balances(diamond[1])).collect()}
