@@ -183,7 +183,8 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 50, count_as: str
     repeated = stored(repeated_windows(docs.select("doc_id", F.col("text").cast("binary").alias("text"), row), least_words),
                       "repeated_windows")
     text = F.col("document.text")
-    change = F.pandas_udf(cut, "text binary, lines int")(
+    # Spark repeats a deterministic function for a filter on its result, and so would cut every text twice.
+    change = F.pandas_udf(cut, "text binary, lines int").asNondeterministic()(
         F.when(F.col("firsts").isNotNull(), text.cast("binary")), F.col("firsts"))
     left = F.when(F.col("firsts").isNull(), text).otherwise(F.col("cut.text").cast("string"))
     kept = [name for name in docs.columns if name != count_as]

@@ -34,6 +34,8 @@ from ledgerline.llm.alignment import byte_alphabet
 from ledgerline.llm.store import stored
 
 _PIECES = "array<struct<piece int, start long, length long, ids_crc32 long>>"
+_SLOTS = pa.schema([("slice", pa.int32()), ("length", pa.int64()), ("rank_from", pa.int64()), ("rank_to", pa.int64()),
+                    ("shift", pa.int64()), ("offset", pa.int64())])
 _BUCKET_PIECES = 50_000
 _SLICE_SEQUENCES = 1000
 _MOST_SLICES = 64
@@ -238,7 +240,8 @@ def pack(docs: DataFrame, tokenizer_path: str, max_length: int = 2048,
         runs += [(number, length, rank, rank + count, first + sequence - rank, offset)
                  for length, rank, count, sequence, offset in planned]
         first += max(sequence + count for _, _, count, sequence, _ in planned)
-    slots = spark.createDataFrame(runs, "slice int, length long, rank_from long, rank_to long, shift long, offset long")
+    # From an Arrow table, Spark reads the plan without Python processes on the executors.
+    slots = spark.createDataFrame(pa.Table.from_pylist([dict(zip(_SLOTS.names, run)) for run in runs], _SLOTS))
     return (ranked.join(F.broadcast(slots), (ranked["slice"] == slots["slice"]) & (ranked["length"] == slots["length"])
                         & (ranked["rank"] >= slots.rank_from) & (ranked["rank"] < slots.rank_to))
             .select("doc_id", "piece", "start", ranked["length"], "ids_crc32",

@@ -61,6 +61,13 @@ def test_deleted_words_equal_a_comparison_of_all_windows(documents):
     assert found == expected
 
 
+def test_texts_are_cut_once_whatever_is_filtered_afterwards(documents):
+    found = line_dedup.drop_repeated_passages(documents([(1, PASSAGE + SECOND), (2, PASSAGE + SECOND), (3, "other")]))
+    kept = found.filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3}
+
+
 def test_line_dedup_odd_rows(documents, odd_rows):
     found = line_dedup.drop_repeated_passages(documents(odd_rows)).collect()
     kept = {8: " ".join(f"w{i}" for i in range(977))}  # the long text says the same 977 words again and again
